@@ -16,14 +16,25 @@ from fieldbook.operators.stats import null_safe_condition
 
 
 def ordinal_encode(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Number the distinct values of ``col`` 1..n in ascending order, NULL first.
+    """Add ``out``: the position 1..n of ``col``'s value among its distinct values, NULL first.
 
-    Returns one row per distinct value (NULL included) with its ordinal.
-    The window runs over the distinct values only.
+    Values are ordered by code point (Spark's binary string order).  The
+    numbering runs over the distinct values only and is joined back to the
+    rows NULL-safely; when ``df`` already has one row per value the join is
+    skipped by calling :func:`number_distinct` directly.
+    """
+    numbered = number_distinct(df.select(col).distinct(), col, out).withColumnRenamed(col, "_ordinal_key")
+    joined = df.join(numbered, df[col].eqNullSafe(numbered["_ordinal_key"]))
+    return joined.drop("_ordinal_key")
+
+
+def number_distinct(distinct_df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out`` = dense rank of ``col`` ascending, NULL first, to a table of distinct keys.
+
+    The single ordered pass sees one row per key, never fact rows.
     """
-    distinct = df.select(col).distinct()
     w = Window.orderBy(F.col(col).asc_nulls_first())
-    return distinct.select(col, F.dense_rank().over(w).cast("int").alias(out))
+    return distinct_df.withColumn(out, F.dense_rank().over(w).cast("int"))
 
 
 def dense_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
