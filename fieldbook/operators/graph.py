@@ -3,7 +3,7 @@
 Both operators work on an *aggregated* edge table (one row per distinct
 directed pair, with a weight), so repeated facts cost nothing per iteration.
 Each iteration is a join and an aggregation planned by Spark; the iteration
-state is checkpointed to the reliable checkpoint folder so lineage stays short
+state is written to the shared folder and read back, so lineage stays short
 and a lost executor recomputes at most one iteration.  The driver only reads
 one small scalar per iteration (frontier size or rank change).
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.session import ensure_checkpoint_dir
+from fieldbook.operators.materialize import materialize
 
 
 def weighted_edges(facts: DataFrame, src: str, dst: str) -> DataFrame:
@@ -29,10 +29,9 @@ def reachable(edges: DataFrame, start: str, max_hops: int | None = None) -> Data
     every node enters the frontier once.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     pairs = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
-    pairs = pairs.checkpoint(eager=True)
-    reached = spark.createDataFrame([(start, 0)], "node string, hops int").checkpoint(eager=True)
+    pairs = materialize(pairs, "reach_edges")
+    reached = spark.createDataFrame([(start, 0)], "node string, hops int")
     frontier = reached
     hops = 0
     while max_hops is None or hops < max_hops:
@@ -40,58 +39,70 @@ def reachable(edges: DataFrame, start: str, max_hops: int | None = None) -> Data
         step = (frontier.join(pairs, frontier["node"] == pairs["src"])
                 .select(F.col("dst").alias("node")).distinct()
                 .join(reached, "node", "left_anti")
-                .select("node", F.lit(hops).alias("hops"))
-                .checkpoint(eager=True))
+                .select("node", F.lit(hops).alias("hops")))
+        step = materialize(step, "reach_step")
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint(eager=True)
+        reached = materialize(reached.unionByName(step), "reach_all")
         frontier = step
     return reached
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 200) -> DataFrame:
-    """Weighted PageRank with uniform teleport and dangling mass spread evenly.
+# Largest node count for which the rank vector is broadcast to every task.
+BROADCAST_NODE_LIMIT = 2_000_000
 
-    ``edges`` has ``src``, ``dst`` and a positive weight ``w``.  Nodes are all
-    endpoints.  The update for every node v is
 
-        r'(v) = d * sum_a r(a) * w(a, v) / W(a) + (1 - d * S) / N
+def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max_iter: int = 500,
+             check_every: int = 4) -> DataFrame:
+    """Weighted PageRank with uniform teleport and dangling rank spread evenly over all nodes.
 
-    where S is the rank held by nodes with outgoing edges; this equals the
-    usual form with teleport (1 - d) / N and dangling rank spread over all N
-    nodes, and keeps the ranks summing to 1.  Iterates until the L1 change is
-    below ``tol`` or ``max_iter`` rounds.
+    ``edges`` has ``src``, ``dst`` and a positive weight ``w``; nodes are all
+    endpoints.  The ranks r solve
+
+        r(v) = (1 - d) / N + d * (sum_a r(a) * w(a, v) / W(a) + D / N)
+
+    with D the rank held by nodes without outgoing edges.  The dangling term
+    only rescales the solution, so the iteration runs without it,
+
+        x'(v) = (1 - d) / N + d * sum_a x(a) * w(a, v) / W(a),
+
+    and the result is normalised once at the end: r = x / sum(x).  Each
+    iteration is one job whose result is written and read back, so plans and
+    lineage stay one iteration deep.  Every ``check_every`` iterations the L1 change is
+    read; iteration stops when it guarantees a relative error below
+    ``rel_tol`` for every node.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    out_weight = e.groupBy("src").agg(F.sum("w").alias("W"))
+    out_weight = e.groupBy("src").agg(F.sum("w").alias("_out_w"))
     norm = (e.join(out_weight, "src")
-            .select("src", "dst", (F.col("w") / F.col("W")).alias("p"))
-            .checkpoint(eager=True))
-    nodes = (e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-             .join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-             .checkpoint(eager=True))
+            .select("src", "dst", (F.col("w") / F.col("_out_w")).alias("p")))
+    norm = materialize(norm, "pagerank_edges")
+    nodes = materialize(e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct(),
+                        "pagerank_nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    held = ranks.where("has_out").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
-        contrib = (ranks.where("has_out").join(norm, ranks["node"] == norm["src"])
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        base = (1.0 - damping * held) / n
-        new = (ranks.join(contrib, "node", "left")
-               .select("node", "has_out",
-                       (F.lit(damping) * F.coalesce("c", F.lit(0.0)) + F.lit(base)).alias("rank"),
-                       F.col("rank").alias("_prev"))
-               .checkpoint(eager=True))
-        change, held = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_prev"))),
-            F.coalesce(F.sum(F.when(F.col("has_out"), F.col("rank"))), F.lit(0.0)),
-        ).first()
-        ranks = new.drop("_prev")
-        if change < tol:
-            break
-    return ranks.select("node", "rank")
+    teleport = (1.0 - damping) / n
+    # Every x(v) is at least the teleport share, and the error left after an
+    # iteration with L1 change c is at most c * d / (1 - d).
+    tol = rel_tol * teleport * (1.0 - damping) / damping
+    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    # The rank vector has one row per node; with the node count known and
+    # bounded it is broadcast, leaving one shuffle (the sum per target) per step.
+    small = n <= BROADCAST_NODE_LIMIT
+    for step in range(1, max_iter + 1):
+        xs = F.broadcast(x) if small else x
+        contrib = (norm.join(xs, xs["node"] == norm["src"])
+                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("c")))
+        new = (x.join(F.broadcast(contrib) if small else contrib, "node", "left")
+               .select("node", (F.lit(damping) * F.coalesce("c", F.lit(0.0)) + F.lit(teleport)).alias("x"),
+                       F.col("x").alias("_prev")))
+        new = materialize(new, "pagerank_iteration")
+        x = new.select("node", "x")
+        if step % check_every == 0:
+            change = new.agg(F.sum(F.abs(F.col("x") - F.col("_prev")))).first()[0]
+            if change < tol:
+                break
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

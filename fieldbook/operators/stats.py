@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbook.session import ensure_checkpoint_dir
+from fieldbook.operators.materialize import materialize
 
 
 def median_small_domain(col: Column | str) -> Column:
@@ -61,7 +61,6 @@ def grouped_exact_median(df: DataFrame, keys: Sequence[str], value: str,
     that keeps at most two rows per group.
     """
     keys = list(keys)
-    ensure_checkpoint_dir(df.sparkSession)
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).alias("_v"))
@@ -70,11 +69,8 @@ def grouped_exact_median(df: DataFrame, keys: Sequence[str], value: str,
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
     # Materialise the partition number with the rows, so every later use sees
     # the same assignment of contiguous (group, value) ranges to partitions.
-    ranged = (
-        counts.repartitionByRange(*order)
-        .withColumn("_p", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = materialize(counts.repartitionByRange(*order).withColumn("_p", F.spark_partition_id()),
+                         "median_ranges")
     per_part = ranged.groupBy(*keys, "_p").agg(F.sum("_c").alias("_pc"))
     by_group = Window.partitionBy(*keys)
     offsets = per_part.select(

@@ -51,6 +51,6 @@ def catalog_listing(spark: SparkSession, database: str) -> DataFrame:
     for table in spark.catalog.listTables(database):
         if table.isTemporary:
             continue
-        for column in spark.catalog.listColumns(table.name, database):
+        for column in spark.catalog.listColumns(f"{database}.{table.name}"):
             rows.append((table.name, column.name, column.dataType))
     return spark.createDataFrame(rows, LISTING_SCHEMA)
