@@ -272,11 +272,12 @@ def calls_delay_features(calls: DataFrame) -> DataFrame:
     )
 
 
-def fit_delay_model(train: DataFrame, max_iter: int = 50, reg: float = 0.01):
-    """Fit a regularised linear regression of delay on one-hot call features and the hour of day.
+def fit_delay_model(train: DataFrame, max_iter: int = 50, reg: float = 0.1):
+    """Fit a regularised linear regression of log(1 + delay) on one-hot call features and the hour.
 
-    The hour enters as a categorical feature so the model can learn a
-    non-linear daily profile.
+    Delays have a long tail, so the model works on the log scale, where a few
+    extreme waits do not dominate the fit.  The hour enters as a categorical
+    feature so the model can learn a non-linear daily profile.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -288,15 +289,21 @@ def fit_delay_model(train: DataFrame, max_iter: int = 50, reg: float = 0.01):
                             outputCols=[f"{c}_oh" for c in FEATURE_TEXT] + ["hour_oh"], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in FEATURE_TEXT] + ["hour_oh", "priority"],
                                 outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="Delay", predictionCol="predicted_delay",
+    model = LinearRegression(featuresCol="features", labelCol="log_delay", predictionCol="predicted_log_delay",
                              maxIter=max_iter, regParam=reg, elasticNetParam=0.0)
     pipeline = Pipeline(stages=[*indexers, hour_ix, encoder, assembler, model])
-    return pipeline.fit(train.withColumn("hour_text", F.col("hour").cast("string")))
+    return pipeline.fit(_model_input(train))
+
+
+def _model_input(features: DataFrame) -> DataFrame:
+    return (features.withColumn("hour_text", F.col("hour").cast("string"))
+            .withColumn("log_delay", F.log1p("Delay")))
 
 
 def score_delays(model, features: DataFrame) -> DataFrame:
-    scored = model.transform(features.withColumn("hour_text", F.col("hour").cast("string")))
-    return scored.select("RowID", *FEATURE_TEXT, "priority", "hour", "Delay", "predicted_delay")
+    """Predictions for every row of ``features``: log scale and minutes."""
+    scored = model.transform(_model_input(features))
+    return scored.withColumn("predicted_delay", F.expm1("predicted_log_delay"))
 
 
 def calls_delay_regression(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2,
@@ -312,8 +319,9 @@ def calls_delay_regression(spark: SparkSession, tables_dir: str, test_fraction:
     features = features.withColumn("held_out", bucket < int(test_fraction * 1000))
     train = features.where(F.col("Delay").isNotNull() & ~F.col("held_out"))
     model = fit_delay_model(train)
-    scored = model.transform(features.withColumn("hour_text", F.col("hour").cast("string")))
-    return scored.select("RowID", *FEATURE_TEXT, "priority", "hour", "Delay", "predicted_delay", "held_out")
+    scored = score_delays(model, features)
+    return scored.select("RowID", *FEATURE_TEXT, "priority", "hour", "Delay", "predicted_delay",
+                         "predicted_log_delay", "held_out")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
