@@ -53,7 +53,7 @@ BROADCAST_NODE_LIMIT = 2_000_000
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max_iter: int = 500,
-             check_every: int = 4) -> DataFrame:
+             steps_per_job: int = 2) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling rank spread evenly over all nodes.
 
     ``edges`` has ``src``, ``dst`` and a positive weight ``w``; nodes are all
@@ -66,10 +66,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max
 
         x'(v) = (1 - d) / N + d * sum_a x(a) * w(a, v) / W(a),
 
-    and the result is normalised once at the end: r = x / sum(x).  Each
-    iteration is one job whose result is written and read back, so plans and
-    lineage stay one iteration deep.  Every ``check_every`` iterations the L1 change is
-    read; iteration stops when it guarantees a relative error below
+    and the result is normalised once at the end: r = x / sum(x).  Every
+    ``steps_per_job`` steps run as one job whose result is written and read
+    back, so plans and lineage stay short; the L1 change of the last step is
+    then read, and iteration stops when it guarantees a relative error below
     ``rel_tol`` for every node.
     """
     spark = edges.sparkSession
@@ -91,18 +91,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max
     # The rank vector has one row per node; with the node count known and
     # bounded it is broadcast, leaving one shuffle (the sum per target) per step.
     small = n <= BROADCAST_NODE_LIMIT
-    for step in range(1, max_iter + 1):
-        xs = F.broadcast(x) if small else x
-        contrib = (norm.join(xs, xs["node"] == norm["src"])
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("c")))
-        new = (x.join(F.broadcast(contrib) if small else contrib, "node", "left")
-               .select("node", (F.lit(damping) * F.coalesce("c", F.lit(0.0)) + F.lit(teleport)).alias("x"),
-                       F.col("x").alias("_prev")))
+    step = 0
+    while step < max_iter:
+        # A few steps are planned together (the plan repeats the state once
+        # per step, so blocks stay short), then written and read back.
+        for _ in range(steps_per_job):
+            xs = F.broadcast(x) if small else x
+            contrib = (norm.join(xs, xs["node"] == norm["src"])
+                       .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("c")))
+            new = (x.join(F.broadcast(contrib) if small else contrib, "node", "left")
+                   .select("node", (F.lit(damping) * F.coalesce("c", F.lit(0.0)) + F.lit(teleport)).alias("x"),
+                           F.col("x").alias("_prev")))
+            x = new.select("node", "x")
+            step += 1
         new = materialize(new, "pagerank_iteration")
         x = new.select("node", "x")
-        if step % check_every == 0:
-            change = new.agg(F.sum(F.abs(F.col("x") - F.col("_prev")))).first()[0]
-            if change < tol:
-                break
+        change = new.agg(F.sum(F.abs(F.col("x") - F.col("_prev")))).first()[0]
+        if change < tol:
+            break
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
