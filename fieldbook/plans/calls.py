@@ -434,3 +434,12 @@ SELECT RowID, CAST(epoch(AvailableDtTm) AS BIGINT) AS available_epoch,
        strftime(AvailableDtTm, '%Y-%m-%d %H:%M:%S') AS available_text
 FROM c
 """
+
+CALLS_SAVE_ANSWERS_SQL = f"""
+SELECT 'calls_types' AS answer, count(*) AS rows FROM ({CALLS_TYPES_SQL}) a
+UNION ALL SELECT 'calls_by_month', count(*) FROM ({CALLS_BY_MONTH_SQL}) b
+UNION ALL SELECT 'calls_top_neighborhood', count(*) FROM ({CALLS_TOP_NEIGHBORHOOD_SQL}) c
+UNION ALL SELECT 'calls_delay_by_neighborhood', count(*) FROM ({CALLS_DELAY_BY_NEIGHBORHOOD_SQL}) d
+UNION ALL SELECT 'calls_top_week', count(*) FROM ({CALLS_TOP_WEEK_SQL}) e
+UNION ALL SELECT 'calls_correlation', count(*) FROM ({CALLS_CORRELATION_SQL}) f
+"""

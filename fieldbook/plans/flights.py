@@ -473,3 +473,13 @@ walk(airport, hops) AS (
 )
 SELECT airport, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY 1
 """
+
+EXPORT_SQL = """
+SELECT f.format, (SELECT count(*) FROM departure_delays) AS row_count
+FROM (VALUES ('json'), ('json_snappy'), ('parquet')) f(format)
+"""
+
+ORIGIN_EXTRACT_SQL = """
+SELECT try_strptime('2000' || date, '%Y%m%d%H%M') AS date, delay, distance, origin, destination
+FROM departure_delays WHERE origin = 'ORD'
+"""

@@ -581,3 +581,27 @@ DEDUP_OBSERVATIONS_SQL = f"""
 WITH obs AS ({OBSERVATIONS_SQL})
 SELECT {OBSERVATION_LIST_SQL}, count(*) AS copies FROM obs GROUP BY ALL
 """
+
+EXPORT_FORMATS_SQL = """
+SELECT f.format, (SELECT count(*) FROM weather_lines WHERE source_file = '30.txt') AS row_count
+FROM (VALUES ('parquet'), ('json'), ('csv'), ('csv_lz4'), ('csv_single')) f(format)
+"""
+
+DECADE_CONVERT_SQL = """
+SELECT source_file, f.format, count(*) AS row_count
+FROM weather_lines, (VALUES ('csv'), ('parquet')) f(format)
+GROUP BY source_file, f.format
+"""
+
+JDBC_ROUNDTRIP_SQL = f"""
+WITH obs AS ({OBSERVATIONS_SQL})
+SELECT {OBSERVATION_LIST_SQL} FROM obs WHERE source_file = '30.txt'
+"""
+
+SAVE_ANSWERS_SQL = f"""
+WITH s AS ({MONTH_STATS_SQL})
+SELECT 'NumberRecords' AS statistic, CAST(NumberRecords AS DOUBLE) AS value FROM s
+UNION ALL SELECT 'AverageAirTemperature', AverageAirTemperature FROM s
+UNION ALL SELECT 'MedianAirTemperature', MedianAirTemperature FROM s
+UNION ALL SELECT 'StandardDeviationAirTemperature', StandardDeviationAirTemperature FROM s
+"""
