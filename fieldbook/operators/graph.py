@@ -48,12 +48,8 @@ def reachable(edges: DataFrame, start: str, max_hops: int | None = None) -> Data
     return reached
 
 
-# Largest node count for which the rank vector is broadcast to every task.
-BROADCAST_NODE_LIMIT = 2_000_000
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max_iter: int = 500,
-             steps_per_job: int = 2) -> DataFrame:
+             steps_per_job: int = 16) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling rank spread evenly over all nodes.
 
     ``edges`` has ``src``, ``dst`` and a positive weight ``w``; nodes are all
@@ -88,25 +84,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max
     # iteration with L1 change c is at most c * d / (1 - d).
     tol = rel_tol * teleport * (1.0 - damping) / damping
     x = nodes.select("node", F.lit(1.0 / n).alias("x"))
-    # The rank vector has one row per node; with the node count known and
-    # bounded it is broadcast, leaving one shuffle (the sum per target) per step.
-    small = n <= BROADCAST_NODE_LIMIT
+
+    def advance(state: DataFrame) -> DataFrame:
+        """One step: spread each node's rank over its out-edges and add the teleport share.
+
+        Joins are left to the planner: adaptive execution turns them into
+        broadcasts while the rank vector is small and keeps shuffle joins when
+        the graph is large.
+        """
+        contrib = (norm.join(state, state["node"] == norm["src"])
+                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("c")))
+        return (nodes.join(contrib, "node", "left")
+                .select("node", (F.lit(damping) * F.coalesce("c", F.lit(0.0)) + F.lit(teleport)).alias("x")))
+
     step = 0
     while step < max_iter:
-        # A few steps are planned together (the plan repeats the state once
-        # per step, so blocks stay short), then written and read back.
+        # Several steps are planned as one job; each step reads the state once,
+        # so the plan grows linearly with the steps.
         for _ in range(steps_per_job):
-            xs = F.broadcast(x) if small else x
-            contrib = (norm.join(xs, xs["node"] == norm["src"])
-                       .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("c")))
-            new = (x.join(F.broadcast(contrib) if small else contrib, "node", "left")
-                   .select("node", (F.lit(damping) * F.coalesce("c", F.lit(0.0)) + F.lit(teleport)).alias("x"),
-                           F.col("x").alias("_prev")))
-            x = new.select("node", "x")
-            step += 1
-        new = materialize(new, "pagerank_iteration")
-        x = new.select("node", "x")
-        change = new.agg(F.sum(F.abs(F.col("x") - F.col("_prev")))).first()[0]
+            x = advance(x)
+        step += steps_per_job
+        x = materialize(x, "pagerank_iteration")
+        # The change of one further step, against the stored state.
+        change = (advance(x).withColumnRenamed("x", "_next").join(x, "node")
+                  .agg(F.sum(F.abs(F.col("_next") - F.col("x")))).first()[0])
         if change < tol:
             break
     total = x.agg(F.sum("x")).first()[0]
