@@ -49,7 +49,7 @@ def reachable(edges: DataFrame, start: str, max_hops: int | None = None) -> Data
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max_iter: int = 500,
-             steps_per_job: int = 16) -> DataFrame:
+             steps_per_job: int = 6) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling rank spread evenly over all nodes.
 
     ``edges`` has ``src``, ``dst`` and a positive weight ``w``; nodes are all
