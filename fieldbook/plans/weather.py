@@ -139,6 +139,18 @@ def weather_ingest(spark: SparkSession, tables_dir: str, out: str | None = None)
     return spark.read.schema(OBSERVATION_SCHEMA).parquet(path)
 
 
+def ingest_text_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Read raw weather text files line by line, save the typed observations as Parquet.
+
+    ``path`` is a file, folder or glob of the delivered text files.  Lines are
+    read as whole text rows (never as CSV, so commas in the free-form tail do
+    not cut a record).  Returns the saved table.
+    """
+    lines = files.text_lines(spark, path, with_source=False)
+    sinks.parquet_sink(parse_observations(lines), out)
+    return spark.read.schema(OBSERVATION_SCHEMA).parquet(out)
+
+
 def weather_invalid_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine lines that cannot give a dated observation; save the rest parsed.
 

@@ -100,3 +100,13 @@ def test_s3a_settings_keep_tls_on_by_default():
     assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
     assert conf["spark.hadoop.fs.s3a.access.key"] == "test-access"
     assert conf["spark.hadoop.fs.s3a.secret.key"] == "test-secret"
+
+
+def test_text_files_ingest_equals_table_ingest(spark, odd, tmp_path):
+    lines = spark.read.parquet(f"{odd}/weather_lines.parquet")
+    text = str(tmp_path / "text")
+    lines.write.partitionBy("source_file").text(text)
+    back = files.text_lines(spark, text)
+    assert spark_rows(back.select("line", "source_file")) == spark_rows(lines)
+    typed = weather.ingest_text_files(spark, text, str(tmp_path / "typed"))
+    assert spark_rows(typed) == spark_rows(weather.observations(spark, odd))
