@@ -18,7 +18,7 @@ from fieldbook.operators.ranking import dense_rank_desc, number_distinct, top_wi
 from fieldbook.operators.sketches import approx_distinct, approx_quantiles
 from fieldbook.operators.stats import grouped_exact_median, pearson
 from fieldbook.session import work_dir
-from fieldbook.sources import sinks
+from fieldbook.sources import files, sinks
 from fieldbook.sources.tables import read_table
 
 # Text patterns of the call export.
@@ -56,6 +56,33 @@ def parse_calls(raw: DataFrame) -> DataFrame:
     return raw.select(*[parsed.get(c, F.col(c)).alias(c) for c in CALL_COLUMNS])
 
 
+# Declared schema of the typed call table, used to read the CSV export directly.
+CALL_SCHEMA_DDL = (
+    "CallNumber BIGINT, UnitID STRING, IncidentNumber BIGINT, CallType STRING, CallDate DATE, WatchDate DATE, "
+    "CallFinalDisposition STRING, AvailableDtTm TIMESTAMP_NTZ, Address STRING, City STRING, Zipcode INT, "
+    "Battalion STRING, StationArea INT, Box INT, OriginalPriority INT, Priority INT, FinalPriority INT, "
+    "ALSUnit BOOLEAN, CallTypeGroup STRING, NumAlarms INT, UnitType STRING, UnitSequenceInCallDispatch INT, "
+    "FirePreventionDistrict INT, SupervisorDistrict INT, Neighborhood STRING, Location STRING, RowID STRING, "
+    "Delay DOUBLE"
+)
+
+
+def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read the call export (CSV with a header) under the declared schema and its patterns.
+
+    Values that do not parse (a letter priority code, an impossible date)
+    become NULL and the row is kept.
+    """
+    return files.csv_typed(spark, path, CALL_SCHEMA_DDL, date_format=DATE_PATTERN,
+                           timestamp_format=TIMESTAMP_PATTERN)
+
+
+def ingest_csv_export(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Read the CSV call export under the declared schema and save it as Parquet."""
+    sinks.parquet_sink(read_csv_export(spark, path), out)
+    return spark.read.parquet(out)
+
+
 def typed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_calls(raw_calls(spark, tables_dir))
 

@@ -110,3 +110,11 @@ def test_text_files_ingest_equals_table_ingest(spark, odd, tmp_path):
     assert spark_rows(back.select("line", "source_file")) == spark_rows(lines)
     typed = weather.ingest_text_files(spark, text, str(tmp_path / "typed"))
     assert spark_rows(typed) == spark_rows(weather.observations(spark, odd))
+
+
+def test_call_csv_export_reads_like_the_table(spark, odd, tmp_path):
+    path = str(tmp_path / "calls_csv")
+    spark.read.parquet(f"{odd}/fire_calls.parquet").write.options(**files.CSV_ROUND_TRIP).csv(path)
+    saved = calls.ingest_csv_export(spark, path, str(tmp_path / "typed"))
+    assert saved.dtypes == calls.typed_calls(spark, odd).dtypes
+    assert spark_rows(saved) == spark_rows(calls.typed_calls(spark, odd))
