@@ -9,8 +9,11 @@ no update is applied twice.  :func:`current_counts` reads the latest count of
 every key: the update with the highest batch id.
 
 No watermark is set: rows that arrive late still add to their own key, and
-state holds one entry per key ever seen.  For very many keys configure the
-RocksDB state store provider on the session.
+state holds one entry per key ever seen.  State therefore grows with the key
+count, so queries use the RocksDB state store (state on local disk of each
+executor, snapshots in the checkpoint folder) unless the session names a
+provider already.  A restarted query keeps the provider recorded in its
+checkpoint.
 """
 
 from __future__ import annotations
@@ -21,11 +24,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store unless the session already chose a non-default one."""
+    current = spark.conf.get(STATE_PROVIDER_CONF, DEFAULT_PROVIDER)
+    if current == DEFAULT_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
 
 def start_running_counts(stream: DataFrame, keys: Sequence[str], count_name: str, out_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
     """Start a query that keeps ``count(*)`` per ``keys`` of ``stream`` up to date under ``out_dir``."""
+    use_disk_backed_state(stream.sparkSession)
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
 
     def write_updates(batch, batch_id: int) -> None:
