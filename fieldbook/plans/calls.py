@@ -470,3 +470,21 @@ UNION ALL SELECT 'calls_delay_by_neighborhood', count(*) FROM ({CALLS_DELAY_BY_N
 UNION ALL SELECT 'calls_top_week', count(*) FROM ({CALLS_TOP_WEEK_SQL}) e
 UNION ALL SELECT 'calls_correlation', count(*) FROM ({CALLS_CORRELATION_SQL}) f
 """
+
+
+def calls_watch_date_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose watch date is neither the call date nor the day before it.
+
+    The watch date should equal the call date, or the previous day for calls
+    before the 08:00 shift change; other values point to a broken export.
+    """
+    typed = typed_calls(spark, tables_dir).where(F.col("CallDate").isNotNull() & F.col("WatchDate").isNotNull())
+    lag = F.datediff("CallDate", "WatchDate")
+    return typed.where(~lag.isin(0, 1)).select("RowID", "CallDate", "WatchDate", lag.alias("days_apart"))
+
+
+CALLS_WATCH_DATE_CHECK_SQL = f"""
+WITH c AS ({TYPED_CALLS_SQL})
+SELECT RowID, CallDate, WatchDate, CAST(CallDate - WatchDate AS INTEGER) AS days_apart
+FROM c WHERE CallDate IS NOT NULL AND WatchDate IS NOT NULL AND (CallDate - WatchDate) NOT IN (0, 1)
+"""

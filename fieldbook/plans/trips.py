@@ -173,3 +173,23 @@ n AS (SELECT station_id, name, count(*) AS c FROM e GROUP BY 1, 2)
 SELECT station_id, list(name ORDER BY name) AS names, list(c ORDER BY name) AS trips_per_name
 FROM n GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+def trips_duration_mismatch(spark: SparkSession, tables_dir: str, tolerance: int = 60) -> DataFrame:
+    """Trips whose recorded duration differs from stop minus start time by more than ``tolerance`` seconds.
+
+    Start and stop times are recorded to the minute, so up to a minute of
+    difference is expected.
+    """
+    typed = typed_trips(spark, tables_dir).where(F.col("starttime").isNotNull() & F.col("stoptime").isNotNull())
+    elapsed = (F.unix_timestamp("stoptime") - F.unix_timestamp("starttime"))
+    return typed.where(F.abs(F.col("tripduration") - elapsed) > tolerance).select(
+        "trip_id", "starttime", "stoptime", "tripduration", elapsed.alias("elapsed_seconds"))
+
+
+DURATION_MISMATCH_SQL = f"""
+WITH t AS ({TYPED_TRIPS_SQL})
+SELECT trip_id, starttime, stoptime, tripduration, CAST(epoch(stoptime) - epoch(starttime) AS BIGINT) AS elapsed_seconds
+FROM t WHERE starttime IS NOT NULL AND stoptime IS NOT NULL
+  AND abs(tripduration - (epoch(stoptime) - epoch(starttime))) > 60
+"""

@@ -617,3 +617,33 @@ UNION ALL SELECT 'AverageAirTemperature', AverageAirTemperature FROM s
 UNION ALL SELECT 'MedianAirTemperature', MedianAirTemperature FROM s
 UNION ALL SELECT 'StandardDeviationAirTemperature', StandardDeviationAirTemperature FROM s
 """
+
+
+def weather_station_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station site: distinct reported positions (latitude, longitude, elevation) and date span.
+
+    A site whose position count is above 1 has moved or reports inconsistent
+    coordinates.  Rows with any NULL coordinate or date are left out.
+    """
+    obs = observations(spark, tables_dir).where(
+        F.col("ObservationDate").isNotNull() & F.col("Latitude").isNotNull()
+        & F.col("Longitude").isNotNull() & F.col("Elevation").isNotNull())
+    per_position = obs.groupBy("WeatherStation", "WBAN", "Latitude", "Longitude", "Elevation").agg(
+        F.min("ObservationDate").alias("_first"), F.max("ObservationDate").alias("_last"),
+        F.count(F.lit(1)).alias("_n"))
+    return per_position.groupBy("WeatherStation", "WBAN").agg(
+        F.count(F.lit(1)).alias("Positions"),
+        F.min("_first").alias("FirstDate"),
+        F.max("_last").alias("LastDate"),
+        F.sum("_n").alias("Observations"),
+    )
+
+
+STATION_POSITIONS_SQL = f"""
+WITH obs AS ({OBSERVATIONS_SQL})
+SELECT WeatherStation, WBAN, count(DISTINCT (Latitude, Longitude, Elevation)) AS Positions,
+       min(ObservationDate) AS FirstDate, max(ObservationDate) AS LastDate, count(*) AS Observations
+FROM obs WHERE ObservationDate IS NOT NULL AND Latitude IS NOT NULL AND Longitude IS NOT NULL
+  AND Elevation IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -68,6 +68,9 @@ CASES = [
     (trips.trips_hourly_counts, trips.HOURLY_COUNTS_SQL),
     (trips.trips_top_routes, trips.TOP_ROUTES_SQL),
     (trips.trips_station_name_changes, trips.STATION_NAME_CHANGES_SQL),
+    (weather.weather_station_positions, weather.STATION_POSITIONS_SQL),
+    (calls.calls_watch_date_check, calls.CALLS_WATCH_DATE_CHECK_SQL),
+    (trips.trips_duration_mismatch, trips.DURATION_MISMATCH_SQL),
 ]
 
 
