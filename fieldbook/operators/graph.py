@@ -64,9 +64,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max
 
     and the result is normalised once at the end: r = x / sum(x).  Every
     ``steps_per_job`` steps run as one job whose result is written and read
-    back, so plans and lineage stay short; the L1 change of the last step is
-    then read, and iteration stops when it guarantees a relative error below
-    ``rel_tol`` for every node.
+    back, so plans and lineage stay short.  The L1 change of one further step
+    (the residual) then bounds the error of the stored state; iteration stops
+    when that bound is below ``rel_tol`` for every node.  Between checks the
+    ratio of successive residuals estimates the convergence rate, and the state
+    jumps ahead along the last step (vector extrapolation), which cuts the
+    number of steps several-fold on typical graphs.
     """
     spark = edges.sparkSession
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
@@ -80,9 +83,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     teleport = (1.0 - damping) / n
-    # Every x(v) is at least the teleport share, and the error left after an
-    # iteration with L1 change c is at most c * d / (1 - d).
-    tol = rel_tol * teleport * (1.0 - damping) / damping
+    # Every x*(v) is at least the teleport share, and for any estimate x the
+    # error is at most |advance(x) - x| / (1 - d) (the iteration contracts by d).
+    tol = rel_tol * teleport * (1.0 - damping)
     x = nodes.select("node", F.lit(1.0 / n).alias("x"))
 
     def advance(state: DataFrame) -> DataFrame:
@@ -98,17 +101,34 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max
                 .select("node", (F.lit(damping) * F.coalesce("c", F.lit(0.0)) + F.lit(teleport)).alias("x")))
 
     step = 0
+    previous_change = None
     while step < max_iter:
         # Several steps are planned as one job; each step reads the state once,
         # so the plan grows linearly with the steps.
         for _ in range(steps_per_job):
             x = advance(x)
-        step += steps_per_job
         x = materialize(x, "pagerank_iteration")
-        # The change of one further step, against the stored state.
-        change = (advance(x).withColumnRenamed("x", "_next").join(x, "node")
+        following = advance(x)
+        step += steps_per_job + 1
+        change = (following.withColumnRenamed("x", "_next").join(x, "node")
                   .agg(F.sum(F.abs(F.col("_next") - F.col("x")))).first()[0])
         if change < tol:
             break
+        rate = None
+        if previous_change:
+            rate = (change / previous_change) ** (1.0 / (steps_per_job + 1))
+        if rate is not None and 0.0 < rate < 1.0:
+            # The error shrinks by about ``rate`` per step along one direction:
+            # jump ahead along the last step.  The jump is only a better start;
+            # the stopping test above still certifies the result.
+            jump = rate / (1.0 - rate)
+            x = materialize(
+                following.withColumnRenamed("x", "_next").join(x, "node").select(
+                    "node", (F.col("_next") + F.lit(jump) * (F.col("_next") - F.col("x"))).alias("x")),
+                "pagerank_extrapolated")
+            previous_change = None
+        else:
+            x = following
+            previous_change = change
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
