@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DateType, DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType,
+    DateType, DoubleType, FloatType, IntegerType, StringType, StructField, StructType,
 )
 
 from fieldbook.functions.fixed_width import Field, cut, record_length
@@ -23,7 +23,7 @@ from fieldbook.operators.dedup import count_copies
 from fieldbook.operators.ranking import top_k
 from fieldbook.operators.sketches import approx_distinct, approx_median, distinct_key
 from fieldbook.operators.stats import median_small_domain, pearson
-from fieldbook.session import unique_name, work_dir
+from fieldbook.session import work_dir
 from fieldbook.sources import files, jdbc, sinks
 from fieldbook.sources.tables import read_table
 
