@@ -23,8 +23,14 @@ def to_date(col: Column | str, pattern: str) -> Column:
 
 
 def to_wall_clock(col: Column | str, pattern: str) -> Column:
-    """Text to a zone-less timestamp (``timestamp_ntz``) with a datetime pattern."""
-    return F.try_to_timestamp(col, F.lit(pattern)).cast("timestamp_ntz")
+    """Text to a zone-less timestamp (``timestamp_ntz``) with a datetime pattern; bad text gives NULL.
+
+    The text is parsed straight into ``timestamp_ntz``, so the written time is
+    kept even in a session time zone where it falls into a daylight-saving
+    gap.  The lenient parse only decides whether the text is a real time.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(F.try_to_timestamp(c, F.lit(pattern)).isNotNull(), F.to_timestamp_ntz(c, F.lit(pattern)))
 
 
 def year_range(col: Column | str, year: int) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions.bands import band
+from fieldbook.functions.parse import to_wall_clock
 from fieldbook.operators.graph import pagerank, reachable, weighted_edges
 from fieldbook.operators.joins import bounded_broadcast, role_join
 from fieldbook.operators.ranking import top_k
@@ -43,7 +44,7 @@ def raw_airports(spark: SparkSession, tables_dir: str, airports_tsv: str | None
 
 def departure_time(date: Column, year: int) -> Column:
     """The wall-clock departure time of ``MMddHHmm`` text in ``year`` (NULL if not a real time)."""
-    return F.try_to_timestamp(F.concat(F.lit(f"{year:04d}"), date), F.lit("yyyyMMddHHmm")).cast("timestamp_ntz")
+    return to_wall_clock(F.concat(F.lit(f"{year:04d}"), date), "yyyyMMddHHmm")
 
 
 def with_time_parts(flights: DataFrame, year: int) -> DataFrame:

@@ -57,3 +57,17 @@ def test_csv_readers(spark, tmp_path):
     tsv.write_text("City\tIATA\nSpringfield \tSPF\n")
     assert files.tsv_untyped(spark, str(tsv)).collect()[0].City == "Springfield "
     assert dict(files.tsv_inferred(spark, str(tsv)).dtypes) == {"City": "string", "IATA": "string"}
+
+
+def test_wall_clock_survives_a_daylight_saving_gap(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("03/11/2018 02:30:00 AM",), ("02/30/2018 01:00:00 PM",)], "t string")
+        got = [r[0] for r in df.select(calls.to_wall_clock("t", calls.TIMESTAMP_PATTERN)).collect()]
+        flight = spark.createDataFrame([("03111430",)], "date string").select(
+            flights.departure_time(F.col("date"), 2018)).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [datetime.datetime(2018, 3, 11, 2, 30), None]
+    assert flight == datetime.datetime(2018, 3, 11, 14, 30)
