@@ -53,3 +53,14 @@ def test_lookup_is_broadcast_and_no_python_runs(spark, small):
     for job in (weather.weather_month_stats, calls.calls_correlation, flights.flights_delay_by_origin):
         text = plan_text(job(spark, small))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_exact_median_never_orders_a_whole_group_in_one_window(spark):
+    from fieldbook.operators.stats import grouped_exact_median
+    df = spark.createDataFrame([("hot", float(i)) for i in range(500)] + [("cold", 1.0)], "k string, v double")
+    text = plan_text(grouped_exact_median(df, ["k"], "v"))
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    ordered = [w for w in windows if "ORDER BY" in w.upper() or "_v" in w]
+    # Every window that orders values is partitioned by the group and the
+    # range partition, so a hot group is split across tasks.
+    assert ordered and all("_p" in w for w in ordered)
