@@ -43,7 +43,9 @@ def reachable(edges: DataFrame, start: str, max_hops: int | None = None) -> Data
         step = materialize(step, "reach_step")
         if step.isEmpty():
             break
-        reached = materialize(reached.unionByName(step), "reach_all")
+        # The reached set is a union of stored rounds: its plan grows by one
+        # scan per round and nothing is rewritten.
+        reached = reached.unionByName(step)
         frontier = step
     return reached
 
