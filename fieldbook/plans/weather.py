@@ -24,7 +24,7 @@ from fieldbook.operators.ranking import top_k
 from fieldbook.operators.sketches import approx_distinct, approx_median, distinct_key
 from fieldbook.operators.stats import median_small_domain, pearson
 from fieldbook.session import work_dir
-from fieldbook.sources import files, jdbc, sinks
+from fieldbook.sources import files, jdbc, object_store, sinks
 from fieldbook.sources.tables import read_table
 
 # Fixed-width layout of one observation record: column, 1-based start, width,
@@ -195,7 +195,8 @@ def weather_export_formats(spark: SparkSession, tables_dir: str, source_file: st
     return result
 
 
-def weather_decade_convert(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def weather_decade_convert(spark: SparkSession, tables_dir: str, out: str | None = None,
+                           storage_settings: dict[str, str] | None = None) -> DataFrame:
     """Convert each decade file into its own CSV folder and Parquet folder.
 
     One write per format covers all decades: rows are written partitioned by
@@ -203,7 +204,13 @@ def weather_decade_convert(spark: SparkSession, tables_dir: str, out: str | None
     (``parquet/source_file=30.txt``, ``csv/source_file=30.txt``) without a
     separate scan per decade.  The text is cut once; the CSV copy is written
     from the Parquet copy.  Returns the row count each folder reads back.
+
+    ``out`` may be an ``s3a://`` location; ``storage_settings`` (see
+    :func:`fieldbook.sources.object_store.s3a_settings`) then supplies the
+    endpoint and credentials.
     """
+    if storage_settings:
+        object_store.apply_s3a_settings(spark, storage_settings)
     base = _output(spark, out, "weather_decades")
     parsed = parse_observations(raw_lines(spark, tables_dir), keep=("source_file",))
     sinks.parquet_sink(parsed, f"{base}/parquet", partition_by=["source_file"])

@@ -117,3 +117,12 @@ def test_call_csv_export_reads_like_the_table(spark, odd, tmp_path):
     saved = calls.ingest_csv_export(spark, path, str(tmp_path / "typed"))
     assert saved.dtypes == calls.typed_calls(spark, odd).dtypes
     assert spark_rows(saved) == spark_rows(calls.typed_calls(spark, odd))
+
+
+def test_storage_settings_reach_the_hadoop_configuration(spark, small):
+    # Made-up endpoint and credentials for the test; the output stays local.
+    conf = s3a_settings("https://store.example:9000", "test-access", "test-secret")
+    weather.weather_decade_convert(spark, small, storage_settings=conf).collect()
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    assert hadoop.get("fs.s3a.endpoint") == "https://store.example:9000"
+    assert hadoop.get("fs.s3a.connection.ssl.enabled") == "true"
