@@ -89,11 +89,33 @@ def parse_observations(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return lines.select(*cut(F.col("line"), WEATHER_LAYOUT), *keep)
 
 
-def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed observations of every raw line, duplicates kept."""
+def observations(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
+    """Observations of every raw line, duplicates kept.
+
+    Parsed from the raw lines of ``tables_dir``, or, when ``typed_dir`` is
+    given, read from a typed table written by :func:`save_typed_observations`.
+    The typed table is partitioned by year and month, so month and year
+    filters prune folders and value filters reach the Parquet scan.
+    """
+    if typed_dir:
+        return spark.read.parquet(typed_dir)
     return parse_observations(raw_lines(spark, tables_dir))
 
 
+def save_typed_observations(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Parse every raw line once and store the observations partitioned by year and month.
+
+    Analyses then read the typed table (``typed_dir=out``) instead of cutting
+    text again.  Rows without a date go to the default partition.
+    """
+    parsed = observations(spark, tables_dir).withColumns({
+        "ObservationYear": F.year("ObservationDate"),
+        "ObservationMonth": F.month("ObservationDate"),
+    })
+    parsed.write.mode("overwrite").partitionBy("ObservationYear", "ObservationMonth").parquet(out)
+    return spark.read.parquet(out)
+
+
 def valid_temperature(col: Column | str = "AirTemperature", lo: float = TEMPERATURE_LOW,
                       hi: float = TEMPERATURE_HIGH) -> Column:
     c = F.col(col) if isinstance(col, str) else col
@@ -115,8 +137,14 @@ def temperature_stats(value: str = "AirTemperature") -> list[Column]:
 
 
 def month_temperatures(obs: DataFrame, month: int, lo: float, hi: float) -> DataFrame:
-    """Rows dated in ``month`` of any year with a valid air temperature."""
-    return obs.where((F.month("ObservationDate") == month) & valid_temperature("AirTemperature", lo, hi))
+    """Rows dated in ``month`` of any year with a valid air temperature.
+
+    On a typed table partitioned by month the month test is a partition
+    filter; the temperature range is pushed to the Parquet scan.
+    """
+    in_month = (F.col("ObservationMonth") == month if "ObservationMonth" in obs.columns
+                else F.month("ObservationDate") == month)
+    return obs.where(in_month & valid_temperature("AirTemperature", lo, hi))
 
 
 def bad_line_reason() -> Column:
@@ -164,9 +192,9 @@ def weather_invalid_lines(spark: SparkSession, tables_dir: str, out: str | None
     return spark.read.parquet(f"{base}/quarantine").select("line", "source_file", "reason")
 
 
-def weather_dedup_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weather_dedup_observations(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """One row per distinct parsed observation with the number of copies delivered."""
-    return count_copies(observations(spark, tables_dir), OBSERVATION_COLUMNS, "copies")
+    return count_copies(observations(spark, tables_dir, typed_dir), OBSERVATION_COLUMNS, "copies")
 
 
 EXPORT_FORMATS = ("parquet", "json", "csv", "csv_lz4", "csv_single")
@@ -263,9 +291,9 @@ def weather_jdbc_roundtrip(spark: SparkSession, tables_dir: str, source_file: st
 # ---------------------------------------------------------------- temperature statistics
 
 def weather_month_stats(spark: SparkSession, tables_dir: str, month: int = 2,
-                        lo: float = TEMPERATURE_LOW, hi: float = TEMPERATURE_HIGH) -> DataFrame:
+                        lo: float = TEMPERATURE_LOW, hi: float = TEMPERATURE_HIGH, typed_dir: str | None = None) -> DataFrame:
     """One row: count, mean, exact median and population deviation of a month's valid temperatures."""
-    rows = month_temperatures(observations(spark, tables_dir), month, lo, hi)
+    rows = month_temperatures(observations(spark, tables_dir, typed_dir), month, lo, hi)
     return rows.agg(*temperature_stats())
 
 
@@ -291,31 +319,31 @@ def weather_save_answers(spark: SparkSession, tables_dir: str, out: str | None =
 
 
 def weather_month_stats_by_year(spark: SparkSession, tables_dir: str, month: int = 2,
-                                lo: float = TEMPERATURE_LOW, hi: float = TEMPERATURE_HIGH) -> DataFrame:
+                                lo: float = TEMPERATURE_LOW, hi: float = TEMPERATURE_HIGH, typed_dir: str | None = None) -> DataFrame:
     """The month statistics separately for every observation year."""
-    rows = month_temperatures(observations(spark, tables_dir), month, lo, hi)
+    rows = month_temperatures(observations(spark, tables_dir, typed_dir), month, lo, hi)
     return rows.groupBy(F.year("ObservationDate").alias("ObservationYear")).agg(*temperature_stats())
 
 
-def weather_monthly_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weather_monthly_climatology(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Temperature statistics for each calendar month over all years."""
-    obs = observations(spark, tables_dir)
+    obs = observations(spark, tables_dir, typed_dir)
     rows = obs.where(F.col("ObservationDate").isNotNull() & valid_temperature())
     return rows.groupBy(F.month("ObservationDate").alias("ObservationMonth")).agg(*temperature_stats())
 
 
-def weather_station_mean(spark: SparkSession, tables_dir: str, month: int = 2) -> DataFrame:
+def weather_station_mean(spark: SparkSession, tables_dir: str, month: int = 2, typed_dir: str | None = None) -> DataFrame:
     """Mean valid temperature of a month per station id (the placeholder id is one group)."""
-    rows = month_temperatures(observations(spark, tables_dir), month, TEMPERATURE_LOW, TEMPERATURE_HIGH)
+    rows = month_temperatures(observations(spark, tables_dir, typed_dir), month, TEMPERATURE_LOW, TEMPERATURE_HIGH)
     return rows.groupBy("WeatherStation").agg(
         F.count("AirTemperature").alias("Observations"),
         F.avg("AirTemperature").alias("AverageAirTemperature"),
     )
 
 
-def weather_hourly_profile(spark: SparkSession, tables_dir: str, month: int = 2) -> DataFrame:
+def weather_hourly_profile(spark: SparkSession, tables_dir: str, month: int = 2, typed_dir: str | None = None) -> DataFrame:
     """Mean valid temperature of a month by hour of day over all years and stations."""
-    rows = month_temperatures(observations(spark, tables_dir), month, TEMPERATURE_LOW, TEMPERATURE_HIGH)
+    rows = month_temperatures(observations(spark, tables_dir, typed_dir), month, TEMPERATURE_LOW, TEMPERATURE_HIGH)
     rows = rows.where(F.col("ObservationHour").isNotNull())
     return rows.groupBy(F.floor(F.col("ObservationHour") / 100).cast("int").alias("Hour")).agg(
         F.count(F.lit(1)).alias("Observations"),
@@ -323,9 +351,9 @@ def weather_hourly_profile(spark: SparkSession, tables_dir: str, month: int = 2)
     )
 
 
-def weather_station_year_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weather_station_year_median(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Exact median of valid temperature per station id and year."""
-    obs = observations(spark, tables_dir)
+    obs = observations(spark, tables_dir, typed_dir)
     rows = obs.where(F.col("ObservationDate").isNotNull() & valid_temperature())
     return rows.groupBy("WeatherStation", F.year("ObservationDate").alias("ObservationYear")).agg(
         F.count(F.lit(1)).alias("Observations"),
@@ -333,18 +361,18 @@ def weather_station_year_median(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def weather_hottest_observations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def weather_hottest_observations(spark: SparkSession, tables_dir: str, k: int = 10, typed_dir: str | None = None) -> DataFrame:
     """The ``k`` hottest valid observations of the whole data set."""
-    rows = observations(spark, tables_dir).where(valid_temperature()).select(
+    rows = observations(spark, tables_dir, typed_dir).where(valid_temperature()).select(
         "WeatherStation", "WBAN", "ObservationDate", "ObservationHour", "AirTemperature")
     order = [F.col("AirTemperature").desc()] + [
         F.col(c).asc_nulls_first() for c in ("WeatherStation", "WBAN", "ObservationDate", "ObservationHour")]
     return top_k(rows, order, k)
 
 
-def weather_temp_pressure_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weather_temp_pressure_corr(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Pearson correlation of valid temperature and valid sea-level pressure per station site."""
-    obs = observations(spark, tables_dir)
+    obs = observations(spark, tables_dir, typed_dir)
     rows = obs.where(valid_temperature() & F.col("AtmosphericPressure").isNotNull()
                      & (F.col("AtmosphericPressure") != 9999.9))
     return rows.groupBy("WeatherStation", "WBAN").agg(
@@ -355,22 +383,22 @@ def weather_temp_pressure_corr(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- stations and days
 
-def weather_low_visibility_days(spark: SparkSession, tables_dir: str, limit: int = 200) -> DataFrame:
+def weather_low_visibility_days(spark: SparkSession, tables_dir: str, limit: int = 200, typed_dir: str | None = None) -> DataFrame:
     """Distinct days with visibility strictly below ``limit`` per station id and year.
 
     Distinct (station, date) pairs are formed first, so repeated readings of
     one day collapse map-side before the per-year count.
     """
-    obs = observations(spark, tables_dir)
+    obs = observations(spark, tables_dir, typed_dir)
     days = (obs.where(F.col("ObservationDate").isNotNull() & (F.col("VisibilityDistance") < limit))
             .select("WeatherStation", "ObservationDate").distinct())
     return days.groupBy("WeatherStation", F.year("ObservationDate").alias("ObservationYear")).agg(
         F.count(F.lit(1)).alias("LowVisibilityDays"))
 
 
-def weather_station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weather_station_inventory(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Per station site: first and last date, observations and distinct observed days."""
-    obs = observations(spark, tables_dir).where(F.col("ObservationDate").isNotNull())
+    obs = observations(spark, tables_dir, typed_dir).where(F.col("ObservationDate").isNotNull())
     per_day = obs.groupBy("WeatherStation", "WBAN", "ObservationDate").agg(F.count(F.lit(1)).alias("_n"))
     return per_day.groupBy("WeatherStation", "WBAN").agg(
         F.min("ObservationDate").alias("FirstDate"),
@@ -380,9 +408,9 @@ def weather_station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def weather_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weather_daily_summary(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Daily min, max and mean valid temperature per station site."""
-    obs = observations(spark, tables_dir).where(F.col("ObservationDate").isNotNull())
+    obs = observations(spark, tables_dir, typed_dir).where(F.col("ObservationDate").isNotNull())
     valid = F.when(valid_temperature(), F.col("AirTemperature"))
     return obs.groupBy("WeatherStation", "WBAN", "ObservationDate").agg(
         F.count(F.lit(1)).alias("Observations"),
@@ -393,9 +421,9 @@ def weather_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def weather_daily_temperature_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weather_daily_temperature_list(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Each site's valid temperatures of a day as one ascending list, repeats kept."""
-    obs = observations(spark, tables_dir)
+    obs = observations(spark, tables_dir, typed_dir)
     rows = obs.where(F.col("ObservationDate").isNotNull() & valid_temperature())
     return rows.groupBy("WeatherStation", "WBAN", "ObservationDate").agg(
         F.sort_array(F.collect_list("AirTemperature")).alias("Temperatures"))
@@ -418,17 +446,17 @@ def weather_missing_marker_report(spark: SparkSession, tables_dir: str) -> DataF
 
 # ---------------------------------------------------------------- sketches
 
-def weather_approx_station_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weather_approx_station_count(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Estimated distinct station sites (station id and WBAN) reporting in each year."""
-    obs = observations(spark, tables_dir).where(
+    obs = observations(spark, tables_dir, typed_dir).where(
         F.col("ObservationDate").isNotNull() & F.col("WeatherStation").isNotNull())
     return obs.groupBy(F.year("ObservationDate").alias("ObservationYear")).agg(
         approx_distinct(distinct_key(F.col("WeatherStation"), F.col("WBAN"))).alias("ApproxStations"))
 
 
-def weather_approx_median_by_station(spark: SparkSession, tables_dir: str, month: int = 2) -> DataFrame:
+def weather_approx_median_by_station(spark: SparkSession, tables_dir: str, month: int = 2, typed_dir: str | None = None) -> DataFrame:
     """Approximate median valid temperature of a month per station id (rank error 1/10,000)."""
-    rows = month_temperatures(observations(spark, tables_dir), month, TEMPERATURE_LOW, TEMPERATURE_HIGH)
+    rows = month_temperatures(observations(spark, tables_dir, typed_dir), month, TEMPERATURE_LOW, TEMPERATURE_HIGH)
     return rows.groupBy("WeatherStation").agg(
         F.count(F.lit(1)).alias("Observations"),
         approx_median(F.col("AirTemperature")).alias("ApproxMedianAirTemperature"),
@@ -626,13 +654,13 @@ UNION ALL SELECT 'StandardDeviationAirTemperature', StandardDeviationAirTemperat
 """
 
 
-def weather_station_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weather_station_positions(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Per station site: distinct reported positions (latitude, longitude, elevation) and date span.
 
     A site whose position count is above 1 has moved or reports inconsistent
     coordinates.  Rows with any NULL coordinate or date are left out.
     """
-    obs = observations(spark, tables_dir).where(
+    obs = observations(spark, tables_dir, typed_dir).where(
         F.col("ObservationDate").isNotNull() & F.col("Latitude").isNotNull()
         & F.col("Longitude").isNotNull() & F.col("Elevation").isNotNull())
     per_position = obs.groupBy("WeatherStation", "WBAN", "Latitude", "Longitude", "Elevation").agg(
