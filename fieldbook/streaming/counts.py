@@ -38,13 +38,20 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 
 def start_running_counts(stream: DataFrame, keys: Sequence[str], count_name: str, out_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
-    """Start a query that keeps ``count(*)`` per ``keys`` of ``stream`` up to date under ``out_dir``."""
+                         processing_time: str | None = None, compact_every: int = 50) -> StreamingQuery:
+    """Start a query that keeps ``count(*)`` per ``keys`` of ``stream`` up to date under ``out_dir``.
+
+    Every ``compact_every`` micro-batches the updates so far are folded into
+    a snapshot, so reading the current counts never has to merge more than
+    one snapshot and ``compact_every`` update folders.
+    """
     use_disk_backed_state(stream.sparkSession)
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
 
     def write_updates(batch, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_counts(batch.sparkSession, out_dir, keys, count_name, batch_id)
 
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(write_updates)
@@ -56,7 +63,43 @@ def start_running_counts(stream: DataFrame, keys: Sequence[str], count_name: str
     return writer.start()
 
 
-def current_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], count_name: str) -> DataFrame:
-    """The latest count of every key written by :func:`start_running_counts`."""
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """Batch id of the newest snapshot under ``out_dir`` (folder listing only)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/snapshots")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+           if st.isDirectory() and st.getPath().getName().startswith("upto=")
+           and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max(ids) if ids else None
+
+
+def current_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], count_name: str,
+                   upto: int | None = None) -> DataFrame:
+    """The latest count of every key written by :func:`start_running_counts`.
+
+    Reads the newest snapshot and the update folders after it (older update
+    folders are pruned by their batch number); with ``upto`` only batches up
+    to that id are considered.
+    """
+    snapshot = _latest_snapshot(spark, out_dir)
+    if snapshot is not None and upto is not None and snapshot > upto:
+        snapshot = None
     updates = spark.read.parquet(f"{out_dir}/updates")
-    return updates.groupBy(*keys).agg(F.max_by(count_name, "batch").alias(count_name))
+    if snapshot is not None:
+        updates = updates.where(F.col("batch") > snapshot)
+    if upto is not None:
+        updates = updates.where(F.col("batch") <= upto)
+    parts = updates.select(*keys, count_name, "batch")
+    if snapshot is not None:
+        base = spark.read.parquet(f"{out_dir}/snapshots/upto={snapshot}")
+        parts = base.select(*keys, count_name, F.lit(snapshot).alias("batch")).unionByName(parts)
+    return parts.groupBy(*keys).agg(F.max_by(count_name, "batch").alias(count_name))
+
+
+def compact_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], count_name: str, upto: int) -> None:
+    """Write the counts as of batch ``upto`` as a snapshot; replaying a batch rewrites the same snapshot."""
+    current = current_counts(spark, out_dir, keys, count_name, upto=upto)
+    current.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={upto}")

@@ -43,3 +43,21 @@ def test_batch_streams_match_batch_counts(spark, odd, tmp_path):
                                   dep.schema).awaitTermination()
     assert spark_rows(jobs.flight_band_counts(spark, str(tmp_path / "fo"))) == \
         spark_rows(flights.flights_delay_band_counts(spark, odd))
+
+
+def test_counts_are_compacted_into_snapshots(spark, odd, tmp_path):
+    dep = spark.read.parquet(f"{odd}/departure_delays.parquet")
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+    for i in range(5):
+        dep.where(F.abs(F.hash("date", "origin")) % 5 == i).write.parquet(f"{landing}/b{i}")
+        jobs.start_flight_band_counts(spark, f"{landing}/*", out, ckpt, dep.schema).awaitTermination()
+    from fieldbook.streaming.counts import _latest_snapshot
+    assert _latest_snapshot(spark, out) is None
+    from fieldbook.streaming.counts import start_running_counts
+    assert spark_rows(jobs.flight_band_counts(spark, out)) == spark_rows(flights.flights_delay_band_counts(spark, odd))
+    out2, ckpt2 = str(tmp_path / "out2"), str(tmp_path / "ckpt2")
+    stream = spark.readStream.schema(dep.schema).option("maxFilesPerTrigger", "1").parquet(f"{landing}/*")
+    keyed = stream.select("origin", flights.delay_band().alias("Flight_Delays"))
+    start_running_counts(keyed, jobs.FLIGHT_BAND_KEYS, "flights", out2, ckpt2, compact_every=2).awaitTermination()
+    assert _latest_snapshot(spark, out2) is not None
+    assert spark_rows(jobs.flight_band_counts(spark, out2)) == spark_rows(flights.flights_delay_band_counts(spark, odd))
