@@ -72,11 +72,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/fieldbook/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    shared_root(spark)
-
-
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for per-run databases and views."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
