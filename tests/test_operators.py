@@ -2,6 +2,9 @@ import random
 import statistics
 
 import numpy as np
+import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fieldbook.operators.dedup import count_copies
@@ -95,3 +98,22 @@ def test_sketches_are_exact_for_small_sets_and_within_rank_error(spark):
         for q, got in zip((0.5, 0.9), r.q):
             rank = vals.index(got) + 1
             assert abs(rank - int(np.ceil(q * len(vals)))) <= max(1, 0.01 * len(vals))
+
+
+groups = st.sampled_from(["hot", "hot", "hot", "a", "b", None])
+values = st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(groups, values), min_size=1, max_size=300), parts=st.integers(1, 7))
+def test_grouped_exact_median_on_random_rows(spark, rows, parts):
+    df = spark.createDataFrame(rows, "k string, v double").repartition(parts)
+    got = {r.k: (r.n, r.m) for r in grouped_exact_median(df, ["k"], "v", "m", "n").collect()}
+    expected = {}
+    for k, v in rows:
+        if v is not None:
+            expected.setdefault(k, []).append(v)
+    assert set(got) == set(expected)
+    for k, vals in expected.items():
+        assert got[k][0] == len(vals)
+        assert got[k][1] == pytest.approx(statistics.median(vals), rel=1e-12, abs=1e-12)
