@@ -224,14 +224,15 @@ def weather_export_formats(spark: SparkSession, tables_dir: str, source_file: st
 
 
 def weather_decade_convert(spark: SparkSession, tables_dir: str, out: str | None = None,
-                           storage_settings: dict[str, str] | None = None) -> DataFrame:
-    """Convert each decade file into its own CSV folder and Parquet folder.
+                           storage_settings: dict[str, str] | None = None, layout: str = "named") -> DataFrame:
+    """Convert each decade file into its own CSV folder and Parquet folder; count each read back.
 
-    One write per format covers all decades: rows are written partitioned by
-    ``source_file``, so each decade lands in its own folder
-    (``parquet/source_file=30.txt``, ``csv/source_file=30.txt``) without a
-    separate scan per decade.  The text is cut once; the CSV copy is written
-    from the Parquet copy.  Returns the row count each folder reads back.
+    The text is cut once: all lines are parsed in one scan and written
+    partitioned by ``source_file``.  With ``layout="named"`` (the default)
+    each decade is then copied from its own partition (a pruned read) to
+    ``<decade>-parquet`` and ``<decade>-csv`` (``30.txt`` gives ``30-parquet``
+    and ``30-csv``).  With ``layout="partitioned"`` the partitioned Parquet
+    folder and one partitioned CSV folder are the output, which saves a copy.
 
     ``out`` may be an ``s3a://`` location; ``storage_settings`` (see
     :func:`fieldbook.sources.object_store.s3a_settings`) then supplies the
@@ -241,16 +242,51 @@ def weather_decade_convert(spark: SparkSession, tables_dir: str, out: str | None
         object_store.apply_s3a_settings(spark, storage_settings)
     base = _output(spark, out, "weather_decades")
     parsed = parse_observations(raw_lines(spark, tables_dir), keep=("source_file",))
-    sinks.parquet_sink(parsed, f"{base}/parquet", partition_by=["source_file"])
+    by_decade = f"{base}/parquet" if layout == "partitioned" else f"{base}/_by_decade"
+    sinks.parquet_sink(parsed, by_decade, partition_by=["source_file"])
     schema = StructType(OBSERVATION_SCHEMA.fields + [StructField("source_file", StringType(), True)])
-    typed = spark.read.schema(schema).parquet(f"{base}/parquet")
-    sinks.csv_sink(typed, f"{base}/csv", partition_by=["source_file"])
+    if layout == "partitioned":
+        typed = spark.read.schema(schema).parquet(by_decade)
+        sinks.csv_sink(typed, f"{base}/csv", partition_by=["source_file"])
+        counts = []
+        for fmt in ("csv", "parquet"):
+            back = files.read_copy(spark, f"{base}/{fmt}", fmt, schema)
+            counts.append(back.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
+                          .select("source_file", F.lit(fmt).alias("format"), "row_count"))
+        return counts[0].unionByName(counts[1])
+    if layout != "named":
+        raise ValueError(f"unknown layout {layout!r}")
     counts = []
-    for fmt in ("csv", "parquet"):
-        back = files.read_copy(spark, f"{base}/{fmt}", fmt, schema)
-        counts.append(back.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
-                      .select("source_file", F.lit(fmt).alias("format"), "row_count"))
-    return counts[0].unionByName(counts[1])
+    for folder, decade in _partition_folders(spark, by_decade, "source_file"):
+        stem = decade.removesuffix(".txt")
+        part = spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{by_decade}/{folder}")
+        sinks.parquet_sink(part, f"{base}/{stem}-parquet")
+        sinks.csv_sink(spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{base}/{stem}-parquet"), f"{base}/{stem}-csv")
+        for fmt in ("csv", "parquet"):
+            back = files.read_copy(spark, f"{base}/{stem}-{fmt}", fmt, OBSERVATION_SCHEMA)
+            counts.append(back.agg(F.lit(decade).alias("source_file"), F.lit(fmt).alias("format"),
+                                   F.count(F.lit(1)).alias("row_count")))
+    if not counts:
+        return spark.createDataFrame([], "source_file string, format string, row_count bigint")
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+def _partition_folders(spark: SparkSession, path: str, column: str) -> list[tuple[str, str]]:
+    """(folder name, value) of each ``column=value`` partition folder under ``path`` (a listing only)."""
+    from urllib.parse import unquote
+
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{column}="):
+            found.append((name, unquote(name.split("=", 1)[1])))
+    return sorted(found)
 
 
 def weather_read_back(spark: SparkSession, tables_dir: str, fmt: str = "parquet",

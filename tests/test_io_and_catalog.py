@@ -21,12 +21,16 @@ def test_export_formats_read_back_whole(spark, odd):
     assert glob.glob(f"{local}/csv_lz4/part-*.lz4")
 
 
-def test_decade_convert_counts_every_line(spark, odd):
+def test_decade_convert_counts_every_line(spark, odd, tmp_path):
     lines = spark.read.parquet(f"{odd}/weather_lines.parquet")
     expected = {r.source_file: r["count"] for r in lines.groupBy("source_file").count().collect()}
-    got = weather.weather_decade_convert(spark, odd).collect()
-    assert {(r.source_file, r.format): r.row_count for r in got} == {
-        (s, f): n for s, n in expected.items() for f in ("csv", "parquet")}
+    want = {(s, f): n for s, n in expected.items() for f in ("csv", "parquet")}
+    named = str(tmp_path / "named")
+    got = weather.weather_decade_convert(spark, odd, out=named).collect()
+    assert {(r.source_file, r.format): r.row_count for r in got} == want
+    assert (tmp_path / "named" / "30-csv").is_dir() and (tmp_path / "named" / "90-parquet").is_dir()
+    got = weather.weather_decade_convert(spark, odd, layout="partitioned").collect()
+    assert {(r.source_file, r.format): r.row_count for r in got} == want
 
 
 def test_jdbc_round_trip_replaces_rows(spark, odd):
