@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.operators.materialize import materialize
+from fieldbook.operators.materialize import IterationStore, materialize
 
 
 def weighted_edges(facts: DataFrame, src: str, dst: str) -> DataFrame:
@@ -102,6 +102,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max
         return (nodes.join(contrib, "node", "left")
                 .select("node", (F.lit(damping) * F.coalesce("c", F.lit(0.0)) + F.lit(teleport)).alias("x")))
 
+    store = IterationStore(spark, "pagerank_iteration")
     step = 0
     previous_change = None
     while step < max_iter:
@@ -109,7 +110,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max
         # so the plan grows linearly with the steps.
         for _ in range(steps_per_job):
             x = advance(x)
-        x = materialize(x, "pagerank_iteration")
+        x = store.write(x)
+        store.drop_older()
         following = advance(x)
         step += steps_per_job + 1
         change = (following.withColumnRenamed("x", "_next").join(x, "node")
@@ -124,10 +126,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max
             # jump ahead along the last step.  The jump is only a better start;
             # the stopping test above still certifies the result.
             jump = rate / (1.0 - rate)
-            x = materialize(
+            x = store.write(
                 following.withColumnRenamed("x", "_next").join(x, "node").select(
-                    "node", (F.col("_next") + F.lit(jump) * (F.col("_next") - F.col("x"))).alias("x")),
-                "pagerank_extrapolated")
+                    "node", (F.col("_next") + F.lit(jump) * (F.col("_next") - F.col("x"))).alias("x")))
+            store.drop_older()
             previous_change = None
         else:
             x = following

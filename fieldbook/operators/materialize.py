@@ -9,7 +9,7 @@ checkpoint would recompute its input in a second job).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.session import work_dir
 
@@ -19,3 +19,31 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class IterationStore:
+    """Folders holding successive states of one iterative job run.
+
+    :meth:`write` stores a state and returns it read back;
+    :meth:`drop_older` removes the folders of states before the newest one.
+    Only folders written through this object in the same run are removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        self.paths: list[str] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = work_dir(self.spark, self.name)
+        df.write.mode("errorifexists").parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop_older(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths[:-1]:
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+        self.paths = self.paths[-1:]
