@@ -83,12 +83,19 @@ def ingest_csv_export(spark: SparkSession, path: str, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def typed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+def typed_calls(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
+    """Typed calls: parsed from the raw export, or read from a saved typed table (``typed_dir``).
+
+    On the saved table the year filters are date ranges on a stored date
+    column, so they reach the Parquet scan and skip row groups.
+    """
+    if typed_dir:
+        return spark.read.parquet(typed_dir)
     return parse_calls(raw_calls(spark, tables_dir))
 
 
-def in_year(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
-    return typed_calls(spark, tables_dir).where(year_range("CallDate", year))
+def in_year(spark: SparkSession, tables_dir: str, year: int, typed_dir: str | None = None) -> DataFrame:
+    return typed_calls(spark, tables_dir, typed_dir).where(year_range("CallDate", year))
 
 
 # ---------------------------------------------------------------- ingest
@@ -100,14 +107,14 @@ def calls_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -
     return spark.read.parquet(path)
 
 
-def calls_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calls_distinct_rows(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """One row per distinct typed row (all 28 columns) with the number of copies received."""
-    return count_copies(typed_calls(spark, tables_dir), CALL_COLUMNS, "copies")
+    return count_copies(typed_calls(spark, tables_dir, typed_dir), CALL_COLUMNS, "copies")
 
 
-def calls_available_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calls_available_epoch(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """The unit's available time as epoch seconds (wall clock read as UTC) and as ISO text."""
-    calls = typed_calls(spark, tables_dir)
+    calls = typed_calls(spark, tables_dir, typed_dir)
     return calls.select(
         "RowID",
         epoch_seconds_utc(F.col("AvailableDtTm")).alias("available_epoch"),
@@ -117,49 +124,49 @@ def calls_available_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the six questions
 
-def calls_types(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def calls_types(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, typed_dir: str | None = None) -> DataFrame:
     """Distinct call types of one year."""
-    return in_year(spark, tables_dir, year).select("CallType").distinct()
+    return in_year(spark, tables_dir, year, typed_dir).select("CallType").distinct()
 
 
-def calls_by_month(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def calls_by_month(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, typed_dir: str | None = None) -> DataFrame:
     """Dispatch rows per month of one year, busiest first."""
-    rows = in_year(spark, tables_dir, year)
+    rows = in_year(spark, tables_dir, year, typed_dir)
     counts = rows.groupBy(F.month("CallDate").cast("int").alias("CallDateMonth")).agg(
         F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.col("count").desc(), F.col("CallDateMonth").asc())
 
 
 def calls_top_neighborhood(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
-                           cities: tuple[str, ...] = CITY_PROPER) -> DataFrame:
+                           cities: tuple[str, ...] = CITY_PROPER, typed_dir: str | None = None) -> DataFrame:
     """Neighbourhood(s) with the most dispatch rows of a year in the city proper, ties kept."""
-    rows = in_year(spark, tables_dir, year).where(F.col("City").isin(*cities))
+    rows = in_year(spark, tables_dir, year, typed_dir).where(F.col("City").isin(*cities))
     counts = rows.groupBy("Neighborhood").agg(F.count(F.lit(1)).alias("count"))
     return top_with_ties(counts, "count")
 
 
-def calls_delay_by_neighborhood(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def calls_delay_by_neighborhood(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, typed_dir: str | None = None) -> DataFrame:
     """Total response delay per neighbourhood of one year, largest first."""
-    rows = in_year(spark, tables_dir, year)
+    rows = in_year(spark, tables_dir, year, typed_dir)
     sums = rows.groupBy("Neighborhood").agg(F.sum("Delay").alias("sumDelay"))
     return sums.orderBy(F.col("sumDelay").desc_nulls_last(), F.col("Neighborhood").asc_nulls_first())
 
 
-def calls_top_week(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def calls_top_week(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, typed_dir: str | None = None) -> DataFrame:
     """ISO week(s) of one calendar year with the most dispatch rows, with the count."""
-    rows = in_year(spark, tables_dir, year)
+    rows = in_year(spark, tables_dir, year, typed_dir)
     counts = rows.groupBy(F.weekofyear("CallDate").cast("int").alias("CallDateWeekOfYear")).agg(
         F.count(F.lit(1)).alias("count"))
     return top_with_ties(counts, "count")
 
 
-def calls_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calls_correlation(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Pearson r of neighbourhood ordinal and of zip code against call volume, in one row.
 
     Both inputs are small grouped tables; they are stacked with a tag and
     reduced by one aggregate, so no join of one-row frames is needed.
     """
-    calls = typed_calls(spark, tables_dir)
+    calls = typed_calls(spark, tables_dir, typed_dir)
     by_hood = calls.groupBy("Neighborhood").agg(F.count(F.lit(1)).alias("n"))
     hood = number_distinct(by_hood, "Neighborhood", "ordinal").select(
         F.lit("hood").alias("kind"), F.col("ordinal").cast("double").alias("x"), F.col("n").cast("double").alias("y"))
@@ -200,19 +207,19 @@ def calls_save_answers(spark: SparkSession, tables_dir: str, out: str | None = N
 
 # ---------------------------------------------------------------- more call reports
 
-def calls_neighborhood_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calls_neighborhood_ordinal(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Each neighbourhood's ordinal (ascending, NULL first) and its call count."""
-    counts = typed_calls(spark, tables_dir).groupBy("Neighborhood").agg(F.count(F.lit(1)).alias("calls"))
+    counts = typed_calls(spark, tables_dir, typed_dir).groupBy("Neighborhood").agg(F.count(F.lit(1)).alias("calls"))
     return number_distinct(counts, "Neighborhood", "ordinal").select("Neighborhood", "ordinal", "calls")
 
 
-def calls_delay_stats_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calls_delay_stats_by_type(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Per call type: rows, delays, mean, exact median and population deviation of delay.
 
     Delays are continuous, so the median uses the distributed exact median,
     which never holds one call type's values in a single task.
     """
-    calls = typed_calls(spark, tables_dir).select("CallType", "Delay")
+    calls = typed_calls(spark, tables_dir, typed_dir).select("CallType", "Delay")
     stats = calls.groupBy("CallType").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("Delay").alias("delays"),
@@ -246,9 +253,9 @@ def calls_zip_counts_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_rank_desc(counts, "count", "rank").select("Zipcode", "count", "rank")
 
 
-def calls_multi_alarm_incidents(spark: SparkSession, tables_dir: str, min_alarms: int = 2) -> DataFrame:
+def calls_multi_alarm_incidents(spark: SparkSession, tables_dir: str, min_alarms: int = 2, typed_dir: str | None = None) -> DataFrame:
     """Incidents whose largest alarm level reached ``min_alarms``, with calls, units and first date."""
-    calls = typed_calls(spark, tables_dir)
+    calls = typed_calls(spark, tables_dir, typed_dir)
     return (calls.groupBy("IncidentNumber").agg(
         F.max("NumAlarms").alias("max_alarms"),
         F.count_distinct("CallNumber").alias("calls"),
@@ -257,25 +264,25 @@ def calls_multi_alarm_incidents(spark: SparkSession, tables_dir: str, min_alarms
     ).where(F.col("max_alarms") >= min_alarms))
 
 
-def calls_year_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calls_year_type_counts(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Distinct calls and dispatch rows per year and call type."""
-    calls = typed_calls(spark, tables_dir).where(F.col("CallDate").isNotNull())
+    calls = typed_calls(spark, tables_dir, typed_dir).where(F.col("CallDate").isNotNull())
     per_call = calls.groupBy(F.year("CallDate").alias("CallYear"), "CallType", "CallNumber").agg(
         F.count(F.lit(1)).alias("_rows"))
     return per_call.groupBy("CallYear", "CallType").agg(
         F.count(F.lit(1)).alias("calls"), F.sum("_rows").alias("dispatch_rows"))
 
 
-def calls_approx_distinct_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calls_approx_distinct_incidents(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Estimated distinct incidents per year from a mergeable HyperLogLog sketch."""
-    calls = typed_calls(spark, tables_dir).where(F.col("CallDate").isNotNull())
+    calls = typed_calls(spark, tables_dir, typed_dir).where(F.col("CallDate").isNotNull())
     return calls.groupBy(F.year("CallDate").alias("CallYear")).agg(
         approx_distinct(F.col("IncidentNumber")).alias("approx_incidents"))
 
 
-def calls_approx_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calls_approx_delay_percentiles(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Approximate 50th, 90th and 99th delay percentiles per call type (rank error 1/10,000)."""
-    calls = typed_calls(spark, tables_dir).where(F.col("Delay").isNotNull())
+    calls = typed_calls(spark, tables_dir, typed_dir).where(F.col("Delay").isNotNull())
     q = calls.groupBy("CallType").agg(
         F.count(F.lit(1)).alias("delays"),
         approx_quantiles(F.col("Delay"), [0.5, 0.9, 0.99]).alias("_q"),
@@ -472,13 +479,13 @@ UNION ALL SELECT 'calls_correlation', count(*) FROM ({CALLS_CORRELATION_SQL}) f
 """
 
 
-def calls_watch_date_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calls_watch_date_check(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Rows whose watch date is neither the call date nor the day before it.
 
     The watch date should equal the call date, or the previous day for calls
     before the 08:00 shift change; other values point to a broken export.
     """
-    typed = typed_calls(spark, tables_dir).where(F.col("CallDate").isNotNull() & F.col("WatchDate").isNotNull())
+    typed = typed_calls(spark, tables_dir, typed_dir).where(F.col("CallDate").isNotNull() & F.col("WatchDate").isNotNull())
     lag = F.datediff("CallDate", "WatchDate")
     return typed.where(~lag.isin(0, 1)).select("RowID", "CallDate", "WatchDate", lag.alias("days_apart"))
 
