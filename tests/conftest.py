@@ -17,8 +17,6 @@ def small(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     path = f"{data_root}/odd"
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd-rows table folder next to the scale folders")
     return path
