@@ -396,6 +396,7 @@ SELECT * FROM g WHERE count = (SELECT max(count) FROM g)
 CALLS_DELAY_BY_NEIGHBORHOOD_SQL = f"""
 WITH c AS ({TYPED_CALLS_SQL})
 SELECT Neighborhood, sum(Delay) AS sumDelay FROM c WHERE year(CallDate) = 2018 GROUP BY 1
+ORDER BY sumDelay DESC NULLS LAST, Neighborhood ASC NULLS FIRST
 """
 
 CALLS_TOP_WEEK_SQL = f"""

@@ -57,9 +57,15 @@ def candy_state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-TOTALS_SQL = "SELECT State, Color, sum(Count) AS total FROM candy_counts GROUP BY 1, 2"
+TOTALS_SQL = """
+SELECT State, Color, sum(Count) AS total FROM candy_counts GROUP BY 1, 2
+ORDER BY total DESC NULLS LAST, State ASC NULLS FIRST, Color ASC
+"""
 
-STATE_TOTALS_SQL = "SELECT State, Color, sum(Count) AS total FROM candy_counts WHERE State = 'CA' GROUP BY 1, 2"
+STATE_TOTALS_SQL = """
+SELECT State, Color, sum(Count) AS total FROM candy_counts WHERE State = 'CA' GROUP BY 1, 2
+ORDER BY total DESC NULLS LAST, State ASC NULLS FIRST, Color ASC
+"""
 
 COLOR_SHARE_SQL = """
 WITH g AS (SELECT State, Color, sum(Count) AS total FROM candy_counts
