@@ -7,7 +7,10 @@ runs of nines that survive ingest as values; analyses keep only valid air
 temperatures through :func:`valid_temperature`.
 
 Every job parses the raw lines inside its own plan, so Catalyst prunes the
-fields a job does not use and the work grows with the input.
+fields a job does not use.  Analyses also accept ``typed_dir``: a typed table
+written once by :func:`save_typed_observations`, partitioned by year and
+month, which they read with partition pruning and pushed filters instead of
+cutting the text again.
 """
 
 from __future__ import annotations
