@@ -1,8 +1,8 @@
 """Ranking, ordinal numbering and top-k operators.
 
 Global rankings are computed on *aggregated* keys (distinct values or
-distinct counts), never on fact rows, so the single ordered pass a global
-rank needs sees a table whose size is bounded by the key domain.
+distinct counts), never on fact rows, and even those are numbered range
+partition by range partition, so no task has to order all keys.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldbook.operators.materialize import materialize
 from fieldbook.operators.stats import null_safe_condition
 
 
@@ -28,25 +29,35 @@ def ordinal_encode(df: DataFrame, col: str, out: str) -> DataFrame:
     return joined.drop("_ordinal_key")
 
 
-def number_distinct(distinct_df: DataFrame, col: str, out: str) -> DataFrame:
-    """Add ``out`` = dense rank of ``col`` ascending, NULL first, to a table of distinct keys.
+def number_distinct(distinct_df: DataFrame, col: str, out: str, descending: bool = False) -> DataFrame:
+    """Add ``out`` = position 1..n of ``col`` in a table with one row per value.
 
-    The single ordered pass sees one row per key, never fact rows.
+    Ascending order puts NULL first; descending order puts it last.  The
+    table is range-partitioned on the value, numbered inside each partition,
+    and shifted by the number of rows in earlier partitions (a table with one
+    row per partition, broadcast), so no single task orders all values.
     """
-    w = Window.orderBy(F.col(col).asc_nulls_first())
-    return distinct_df.withColumn(out, F.dense_rank().over(w).cast("int"))
+    order = F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_first()
+    ranged = materialize(distinct_df.repartitionByRange(order).withColumn("_p", F.spark_partition_id()),
+                         "rank_ranges")
+    sizes = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_p", (F.sum("_size").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, 0))
+               - F.col("_size")).alias("_offset"))
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_p").orderBy(order)))
+    numbered = local.join(F.broadcast(offsets), "_p")
+    return numbered.select(*distinct_df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(out))
 
 
 def dense_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add ``out``: 1 plus the number of distinct ``value``s larger than this row's.
 
-    Ranks are computed on the distinct values (for counts of disjoint groups
-    at most about sqrt(2 x rows) of them) and joined back with a broadcast-free
-    equi-join on the value.
+    Ranks are numbered on the distinct values (for counts of disjoint groups
+    at most about sqrt(2 x rows) of them) and joined back on the value.
     """
-    values = df.select(value).distinct()
-    ranks = values.select(value, F.dense_rank().over(Window.orderBy(F.col(value).desc_nulls_last())).cast("int").alias(out))
-    return df.join(ranks, df[value].eqNullSafe(ranks[value])).drop(ranks[value])
+    ranks = number_distinct(df.select(value).distinct(), value, out, descending=True)
+    ranks = ranks.withColumnRenamed(value, "_rank_value")
+    return df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"])).drop("_rank_value")
 
 
 def top_with_ties(df: DataFrame, value: str) -> DataFrame:
