@@ -39,6 +39,7 @@ def test_sample_record(spark):
 
 
 def test_short_empty_letters_and_impossible_dates(spark):
+    # Deliberately damaged copies of the sample record, made up for the test.
     letters = SAMPLE[:63] + "X" + SAMPLE[64:]
     feb30 = SAMPLE[:15] + "19500230" + SAMPLE[23:]
     zeros = SAMPLE[:4] + "012345" + SAMPLE[10:]
@@ -54,6 +55,7 @@ def test_short_empty_letters_and_impossible_dates(spark):
 
 
 def test_bad_line_reasons(spark):
+    # Cut and misdated copies of the sample record, made up for the test.
     feb30 = SAMPLE[:15] + "19500230" + SAMPLE[23:]
     df = spark.createDataFrame([(SAMPLE,), (SAMPLE[:104],), ("",), (feb30,)], "line string")
     reasons = [r[0] for r in df.select(weather.bad_line_reason()).collect()]
