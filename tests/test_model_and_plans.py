@@ -10,6 +10,7 @@ def plan_text(df):
 def test_delay_model_learns_a_real_signal(spark):
     import random
     rnd = random.Random(11)
+    # Made-up calls whose delay depends on call type and hour.
     rows = []
     for i in range(3000):
         ctype = rnd.choice(["Alarm", "Medical", "Fire"])
