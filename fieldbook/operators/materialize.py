@@ -21,6 +21,42 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class Workspace:
+    """Named intermediate tables of one job run, under one new folder.
+
+    :meth:`save` writes a table once and returns it read back; :meth:`drop`
+    removes tables whose readers are done; :meth:`close` removes all of them.
+    A job that returns a DataFrame over a saved table leaves that table for its
+    caller.  Only folders written through this object are removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = work_dir(spark, name)
+        self.names: list[str] = []
+
+    def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        if name in self.names:
+            raise ValueError(f"{name} is already saved in this workspace")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{name}")
+        self.names.append(name)
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self.names.remove(name)
+            _delete(self.spark, f"{self.root}/{name}")
+
+    def close(self) -> None:
+        self.drop(*list(self.names))
+
+
 class IterationStore:
     """Folders holding successive states of one iterative job run.
 
@@ -41,9 +77,12 @@ class IterationStore:
         return self.spark.read.parquet(path)
 
     def drop_older(self) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in self.paths[:-1]:
-            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-            hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+            _delete(self.spark, path)
         self.paths = self.paths[-1:]
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
