@@ -27,3 +27,9 @@ def band(col: Column, bands=DELAY_BANDS, default: str = DELAY_BAND_DEFAULT) -> C
         cond = col >= low if high is None else col.between(low, high)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr.otherwise(default)
+
+
+def band_sql(name: str, bands=DELAY_BANDS, default: str = DELAY_BAND_DEFAULT) -> str:
+    """:func:`band` as SQL text over the column ``name``."""
+    cases = [f"WHEN {name} >= {low}{'' if high is None else f' AND {name} <= {high}'} THEN '{label}'" for label, low, high in bands]
+    return f"CASE {' '.join(cases)} ELSE '{default}' END"

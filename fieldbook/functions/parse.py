@@ -51,5 +51,5 @@ def epoch_seconds_utc(ts: Column) -> Column:
 
 
 def iso_text(ts: Column) -> Column:
-    """A ``timestamp_ntz`` written back as ``yyyy-MM-dd HH:mm:ss`` (24-hour clock)."""
-    return F.date_format(ts.cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss")
+    """A ``timestamp_ntz`` of whole seconds written back as ``yyyy-MM-dd HH:mm:ss`` (24-hour clock)."""
+    return ts.cast("timestamp_ntz").cast("string")

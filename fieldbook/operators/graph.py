@@ -71,10 +71,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max
     when that bound is below ``rel_tol`` for every node.  Between checks the
     ratio of successive residuals estimates the convergence rate, and the state
     jumps ahead along the last step (vector extrapolation), which cuts the
-    number of steps several-fold on typical graphs.
+    number of steps several-fold on typical graphs.  If ``max_iter`` steps don't
+    reach that bound, an error is raised.
     """
     spark = edges.sparkSession
-    e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    e = materialize(edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()), "pagerank_weights")
     out_weight = e.groupBy("src").agg(F.sum("w").alias("_out_w"))
     norm = (e.join(out_weight, "src")
             .select("src", "dst", (F.col("w") / F.col("_out_w")).alias("p")))
@@ -97,10 +98,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max
         broadcasts while the rank vector is small and keeps shuffle joins when
         the graph is large.
         """
-        contrib = (norm.join(state, state["node"] == norm["src"])
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("c")))
-        return (nodes.join(contrib, "node", "left")
-                .select("node", (F.lit(damping) * F.coalesce("c", F.lit(0.0)) + F.lit(teleport)).alias("x")))
+        received = norm.join(state, state["node"] == norm["src"]).select(F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("c"))
+        return (received.unionByName(nodes.select("node", F.lit(0.0).alias("c"))).groupBy("node")
+                .agg((F.lit(damping) * F.sum("c") + F.lit(teleport)).alias("x")))
 
     store = IterationStore(spark, "pagerank_iteration")
     step = 0
@@ -134,5 +134,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5, max
         else:
             x = following
             previous_change = change
+    else:
+        raise RuntimeError(f"ranks are not within {rel_tol} after {max_iter} steps; allow more with max_iter")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

@@ -1,9 +1,8 @@
 """Dimension joins.
 
 :func:`lookup_join` joins a fact table to a dimension on one key and prefixes
-the dimension's columns.  The dimension is broadcast only when its size has
-been checked against a bound; otherwise Spark plans a shuffle join and adaptive
-execution may still switch to a broadcast at run time from real statistics.
+the dimension's columns.  Spark chooses the join by the dimension's size in
+bytes, at planning time or from real statistics at run time.
 """
 
 from __future__ import annotations
@@ -13,31 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast without further checks.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    The check runs a count over ``dim`` bounded by ``limit(max_rows + 1)``,
-    so it stops early on a large table.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                columns: Sequence[str], prefix: str, broadcast_dim: DataFrame | None = None) -> DataFrame:
+                columns: Sequence[str], prefix: str) -> DataFrame:
     """Inner equi-join adding ``prefix + column`` for each dimension column.
 
     Unmatched or NULL fact keys drop the row; a dimension key listed twice
     multiplies it.  Only the key and the requested columns are read from the
-    dimension.  Pass ``broadcast_dim`` (from :func:`bounded_broadcast`) to reuse
-    one size check across several joins.
+    dimension.
     """
-    side = broadcast_dim if broadcast_dim is not None else dim
-    renamed = side.select(
+    renamed = dim.select(
         F.col(dim_key).alias(f"_{prefix}key"),
         *[F.col(c).alias(f"{prefix}{c.lower()}") for c in columns],
     ).where(F.col(f"_{prefix}key").isNotNull())
@@ -48,8 +32,7 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
 def role_join(fact: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str, str],
               columns: Sequence[str]) -> DataFrame:
     """Join ``dim`` once per role; ``roles`` maps a fact key column to a prefix."""
-    side = bounded_broadcast(dim.select(dim_key, *columns))
     out = fact
     for fact_key, prefix in roles.items():
-        out = lookup_join(out, dim, fact_key, dim_key, columns, prefix, broadcast_dim=side)
+        out = lookup_join(out, dim, fact_key, dim_key, columns, prefix)
     return out

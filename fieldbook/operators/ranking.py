@@ -77,11 +77,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     rows and only those reach the final merge.
     """
     return df.orderBy(*order).limit(k)
-
-
-def lookup_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Inner join on ``cols`` with NULL matching NULL, keeping ``left``'s key columns."""
-    joined = left.join(right, null_safe_condition(left, right, cols))
-    for c in cols:
-        joined = joined.drop(right[c])
-    return joined

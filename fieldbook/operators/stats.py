@@ -38,7 +38,9 @@ def pearson(x: Column, y: Column) -> Column:
     xs = F.when(both, x)
     ys = F.when(both, y)
     r = F.try_divide(F.covar_pop(xs, ys), F.stddev_pop(xs) * F.stddev_pop(ys))
-    return F.when(F.count(xs) >= 2, r)
+    # Merged partial deviations of a constant side can differ from zero by rounding.
+    varies = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    return F.when(varies, r)
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:

@@ -38,12 +38,13 @@ def candy_color_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each colour's share of all sweets counted in its state.
 
     State totals come from the grouped (state, colour) rows with a window
-    partitioned by state, so no fact row is re-read or joined.
+    partitioned by state, so no fact row is re-read or joined.  The share is
+    NULL where a state's counts add up to zero.
     """
     rows = raw_candy(spark, tables_dir).where(F.col("State").isNotNull() & F.col("Count").isNotNull())
     grouped = rows.groupBy("State", "Color").agg(F.sum("Count").alias("total"))
     state_total = F.sum("total").over(Window.partitionBy("State"))
-    return grouped.select("State", "Color", "total", (F.col("total") / state_total).alias("share"))
+    return grouped.select("State", "Color", "total", F.try_divide("total", state_total).alias("share"))
 
 
 def candy_state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from fieldbook.functions.parse import to_wall_clock
+from fieldbook.operators.materialize import materialize
 from fieldbook.operators.ranking import top_k
 from fieldbook.operators.stats import grouped_exact_median, null_safe_condition
 from fieldbook.session import work_dir
@@ -116,11 +117,12 @@ def trips_top_routes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     """
     trips = raw_trips(spark, tables_dir).select("from_station_id", "to_station_id", "tripduration")
     routes = trips.groupBy("from_station_id", "to_station_id").agg(F.count(F.lit(1)).alias("trips"))
-    top = top_k(routes, [F.col("trips").desc(), F.col("from_station_id").asc(), F.col("to_station_id").asc()], k)
+    order = [F.col("trips").desc(), F.col("from_station_id").asc(), F.col("to_station_id").asc()]
+    top = materialize(top_k(routes, order, k), "top_routes")
     keys = ["from_station_id", "to_station_id"]
     chosen = trips.join(F.broadcast(top.select(*keys)), keys, "left_semi")
     medians = grouped_exact_median(chosen, keys, "tripduration", "median_duration")
-    return top.join(medians, keys, "left").select(*keys, "trips", "median_duration")
+    return top.join(medians, keys, "left").select(*keys, "trips", "median_duration").orderBy(*order)
 
 
 def trips_station_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

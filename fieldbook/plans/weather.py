@@ -315,6 +315,8 @@ def weather_jdbc_roundtrip(spark: SparkSession, tables_dir: str, source_file: st
     Predicates are not pushed to Derby, which stores text as CLOB.
     """
     if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("pass the url of a database that all executors reach")
         url = jdbc.embedded_derby_url("fieldbook")
         properties = {**jdbc.DERBY_PROPERTIES, **(properties or {})}
         push = False

@@ -24,7 +24,7 @@ TRIP_HOUR_KEYS = ["start_date", "start_hour"]
 
 
 def start_weather_ingest(spark: SparkSession, landing: str, table_dir: str, checkpoint_dir: str,
-                         max_files: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append typed observations of newly landed weather text files to a Parquet table.
 
     The file sink records every committed file in its own log, so readers of
@@ -45,7 +45,7 @@ def weather_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def start_weather_daily_counts(spark: SparkSession, landing: str, out_dir: str, checkpoint_dir: str,
-                               max_files: int | None = 1) -> StreamingQuery:
+                               max_files: int | None = None) -> StreamingQuery:
     """Running observations per station id and day from newly landed weather text files."""
     parsed = weather.parse_observations(text_stream(spark, landing, max_files)).where(
         F.col("WeatherStation").isNotNull() & F.col("ObservationDate").isNotNull())
@@ -57,7 +57,7 @@ def weather_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_call_month_counts(spark: SparkSession, landing: str, out_dir: str, checkpoint_dir: str,
-                            raw_schema, max_files: int | None = 1) -> StreamingQuery:
+                            raw_schema, max_files: int | None = None) -> StreamingQuery:
     """Running dispatch rows per year and month from newly landed batches of the call export."""
     typed = calls.parse_calls(parquet_stream(spark, landing, raw_schema, max_files)).where(
         F.col("CallDate").isNotNull())
@@ -70,7 +70,7 @@ def call_month_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_flight_band_counts(spark: SparkSession, landing: str, out_dir: str, checkpoint_dir: str,
-                             raw_schema, max_files: int | None = 1) -> StreamingQuery:
+                             raw_schema, max_files: int | None = None) -> StreamingQuery:
     """Running flights per origin and delay band from newly landed batches of departures."""
     rows = parquet_stream(spark, landing, raw_schema, max_files)
     keyed = rows.select("origin", flights.delay_band().alias("Flight_Delays"))
@@ -82,7 +82,7 @@ def flight_band_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_trip_hourly_counts(spark: SparkSession, landing: str, out_dir: str, checkpoint_dir: str,
-                             raw_schema, max_files: int | None = 1) -> StreamingQuery:
+                             raw_schema, max_files: int | None = None) -> StreamingQuery:
     """Running trips per start date and hour from newly landed batches of the trip export."""
     typed = trips.parse_trips(parquet_stream(spark, landing, raw_schema, max_files)).where(
         F.col("starttime").isNotNull())
