@@ -65,7 +65,7 @@ class Shingler:
     def shingles(self, words: list[bytes]) -> np.ndarray:
         if len(self.known) > self.most_words:
             self.known.clear()
-        for word in set(words) - self.known.keys():
+        for word in [w for w in set(words) if w not in self.known]:
             self.known[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         codes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
         width = min(WIDTH, len(words))
@@ -213,14 +213,15 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, salts:
         tests = open_entries.join(led, "bucket").where("doc > leader and class <> leader_class")
         pairs = tests.select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
         found = work.save(_verified(pairs, shingles, similarity), f"links-{turn}")
-        links = found if links is None else links.unionByName(found)
-        classes = work.save(_connected(links, work, f"classes-{turn}"), f"classes-{turn}")
+        if classes is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            classes = work.save(_connected(links, work, f"classes-{turn}"), f"classes-{turn}")
         # Leaders are done; a bucket whose other documents are all of one class is, too.
         left = open_entries.join(led.select("bucket", F.col("leader").alias("doc")), ["bucket", "doc"], "left_anti").select("bucket", "doc")
         left = left.join(classes, "doc", "left").select("bucket", "doc", F.coalesce("class", "doc").alias("class"))
         mixed = left.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
         open_entries = work.save(left.join(mixed, "bucket"), f"entries-{turn}")
-        leaders *= 4
+        leaders *= 8
     if classes is None:
         return copies.select(F.col("doc").alias("doc_id"), F.col("first").alias("class_id"))
     moved = classes.select(F.col("doc").alias("first"), "class")
