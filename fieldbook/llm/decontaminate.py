@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.llm.common import UPPER, table
+from fieldbook.operators.materialize import materialize
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The same classes before A-Z is lower-cased.
-RAW_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+RAW_NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
@@ -86,13 +87,13 @@ def find_hits(documents: DataFrame, benchmark: DataFrame, width: int = 10, broad
 
 def contamination(documents: DataFrame, benchmark: DataFrame, width: int = 10, broadcast_windows: int = 2_000_000) -> DataFrame:
     """Per document: doc_id, n_words, n_hit and the sorted list ``item_ids`` (as text) of items found in it."""
-    hits = find_hits(documents, benchmark, width, broadcast_windows)
+    hits = materialize(find_hits(documents, benchmark, width, broadcast_windows), "benchmark-hits")  # read twice below
     covered = hits.select("doc_id", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)).alias("at")).distinct()
     counted = covered.groupBy("doc_id").agg(F.count("*").alias("n_hit"))
     named = hits.select("doc_id", F.explode("items").alias("item")).distinct().groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.col("item").cast("string"))).alias("item_ids"))
     found = counted.join(named, "doc_id", "left")
-    sizes = documents.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(RAW_WORD)), F.lit(0)).cast("bigint").alias("n_words"))
+    sizes = documents.select("doc_id", F.size(F.filter(F.split(F.coalesce("text", F.lit("")), RAW_NOT_WORD), lambda w: w != "")).cast("bigint").alias("n_words"))
     return sizes.join(found, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
