@@ -13,10 +13,11 @@ least ``similarity``.
 2. Texts with the same words are folded into one representative.
 3. Signatures are cut into bands.  Representatives that agree in a band are
    tested against a few leaders of that band's bucket by their exact multisets.
-4. Links join classes.  Buckets that still hold several classes go on with new
-   leaders, more in every round, until each pair of different classes in a bucket
-   has been tested.  A large group of copies is one class after the first rounds,
-   so its pairs are never listed.
+4. Links join documents into classes, a few steps in every round; whole
+   components are formed once, from all links, at the end.  Buckets that still
+   hold several classes go on with new leaders, more in every round, until each
+   pair of different classes in a bucket has been tested.  A large group of copies
+   is one class after the first rounds, so its pairs are never listed.
 
 Defined cases: NULL and empty texts stand alone; texts without a word are copies
 only if they are equal; texts of fewer words than a shingle are one shingle;
@@ -151,6 +152,13 @@ def _described(batches: Iterator[pd.DataFrame], most: int = 400_000) -> Iterator
         yield finished(rows)
 
 
+def _joined(links: DataFrame) -> DataFrame:
+    """(doc, class) of every linked document; the class is the smallest document found in two steps along the links."""
+    both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(links.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return least.join(least.select(F.col("u").alias("m"), F.col("m").alias("class")), "m").select(F.col("u").alias("doc"), "class")
+
+
 def _connected(links: DataFrame, work: Workspace, name: str) -> DataFrame:
     """(doc, class) of every linked document; the class is the smallest doc of its component.
 
@@ -215,7 +223,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, salts:
         found = work.save(_verified(pairs, shingles, similarity), f"links-{turn}")
         if classes is None or not found.isEmpty():
             links = found if links is None else links.unionByName(found)
-            classes = work.save(_connected(links, work, f"classes-{turn}"), f"classes-{turn}")
+            known = links if classes is None else links.unionByName(classes.select(F.col("class").alias("a"), F.col("doc").alias("b")))
+            classes = work.save(_joined(known), f"classes-{turn}")
         # Leaders are done; a bucket whose other documents are all of one class is, too.
         left = open_entries.join(led.select("bucket", F.col("leader").alias("doc")), ["bucket", "doc"], "left_anti").select("bucket", "doc")
         left = left.join(classes, "doc", "left").select("bucket", "doc", F.coalesce("class", "doc").alias("class"))
@@ -224,7 +233,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, salts:
         leaders *= 8
     if classes is None:
         return copies.select(F.col("doc").alias("doc_id"), F.col("first").alias("class_id"))
-    moved = classes.select(F.col("doc").alias("first"), "class")
+    moved = _connected(links, work, "connected").select(F.col("doc").alias("first"), "class")
     return copies.join(moved, "first", "left").select(F.col("doc").alias("doc_id"), F.coalesce("class", "first").alias("class_id"))
 
 
