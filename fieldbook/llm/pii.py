@@ -2,16 +2,19 @@
 
 Strict patterns with checks (Luhn sum, octet range, number of digits) give the
 base spans, which always stay.  Beyond them, high-recall generators propose
-overlapping spans: every run of neighbouring digit groups that could be a card,
-phone or IP number, and spelled-out e-mail addresses.  Gradient boosted trees
+overlapping spans: every run of one or more neighbouring digit groups that could
+be a card, phone or IP number, and spelled-out e-mail addresses.  Gradient boosted trees
 judge each proposal by its format and context, and a threshold for each kind,
 calibrated on held-out proposals for precision, selects further redactions.
 So a phone number that directly follows a card number is found although the
 strict pattern reads both as one overlong number.
 
 The trees learn from the corpus itself: proposals that satisfy the strict rule
-of their kind are positive, also with their country prefix removed; other
-proposals that don't overlap one of those are negative.
+of their kind are positive, also with their country prefix removed.  Each such
+phone and card number is shown again in forms that the strict rules don't read:
+phones as people write them at home after a word such as "call", cards with
+dots.  Other proposals that don't overlap a positive one are negative, except
+numbers after a word that announces a phone or card: those may well be one.
 
 Defined cases: NULL is the empty text and has no spans; repeated rows are
 scanned each; extra columns are ignored; with no positive or no negative
@@ -113,9 +116,9 @@ def proposals(text: str) -> list[Span]:
                     continue
                 if j == i + 3 and text.count(".", start, end) == 3:
                     out.append((start, IP, end))
-                elif digits >= 13 and text[start] not in "+(" and j - i < 5:
+                if digits >= 13 and text[start] not in "+(" and j - i < 5:
                     out.append((start, CARD, end))
-                if 9 <= digits <= 15 and j > i:
+                if 9 <= digits <= 15:
                     out.append((start, PHONE, end))
     return out
 
@@ -128,13 +131,18 @@ def holds(text: str, kind: int) -> bool:
     return bool(pattern.fullmatch(text) and check(text))
 
 
+def cues(text: str, start: int) -> set[int]:
+    """Kinds of data that the words just before ``start`` announce."""
+    return {m.lastindex - 1 for m in _CUES.finditer(text[max(0, start - 24):start])}
+
+
 def describe(text: str, span: Span) -> list[int]:
     """Format and context features of a proposal."""
     start, kind, end = span
     own, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 2]
     groups = [len(g) for g in _GROUP.findall(own)] or [0]
     digits = "".join(_GROUP.findall(own))
-    cue = {m.lastindex - 1 for m in _CUES.finditer(before)}
+    cue = cues(text, start)
     return [kind, len(digits), len(groups), groups[0], groups[-1], max(groups), min(groups), own.count("+"), int(own[:1] == "+"),
             own.count("("), own.count(")"), own.count("."), own.count("-"), own.count(" "), int(len(digits) < 20 and luhn(digits or "1")),
             int(kind == IP and is_ip(own)), int(before[-1:] in ("", " ", "\n", "\t")), int(after[:1] in ("", " ", "\n", ",", ";")),
@@ -213,6 +221,17 @@ def _scaled(tree, rate: float):
     return (tree[0], tree[1], _scaled(tree[2], rate), _scaled(tree[3], rate)) if isinstance(tree, tuple) else tree * rate
 
 
+def other_forms(text: str, span: Span) -> Iterator[tuple[str, Span]]:
+    """A phone or card number in forms that the strict patterns miss, each in its place in the text."""
+    start, kind, end = span
+    digits = "".join(_GROUP.findall(text[start:end]))
+    home = "0" + digits[2:]
+    forms = {CARD: [".".join(digits[i:i + 4] for i in range(0, len(digits), 4))], PHONE: [home, f"{home[:4]} {home[4:]}", f"{home[:4]} {home[4:7]} {home[7:]}"]}
+    before = text[max(0, start - 24):start] + ("call " if kind == PHONE else "")
+    for form in forms.get(kind, ()):
+        yield before + form + text[end:end + 2], (len(before), kind, len(before) + len(form))
+
+
 def examples(text: str) -> Iterator[tuple[list[int], int]]:
     """Features and label of the proposals of a text that can be labelled."""
     spans = proposals(text)
@@ -221,9 +240,14 @@ def examples(text: str) -> Iterator[tuple[list[int], int]]:
         yield describe(text, span), 1
         if span[1] == PHONE and (cut := text.find("(", span[0], span[2])) > 0:
             yield describe(text[:span[0]] + text[cut:], (span[0], PHONE, span[2] - cut + span[0])), 1
+        for other, whole in other_forms(text, span):
+            for part in proposals(other):
+                if part[0] < whole[2] and whole[0] < part[2]:
+                    yield describe(other, part), int(part == whole)
     for span in spans:
         if not any(s[0] < span[2] and span[0] < s[2] for s in sure):
-            yield describe(text, span), 0
+            if span[1] not in (CARD, PHONE) or not cues(text, span[0]) & {CARD, PHONE}:
+                yield describe(text, span), 0
         elif span not in sure and any(s[1] == span[1] and (s[0] > span[0] or s[2] < span[2]) and s[0] >= span[0] and s[2] <= span[2] for s in sure):
             yield describe(text, span), 0  # it reaches beyond the datum
 
@@ -240,6 +264,7 @@ def train(documents: DataFrame, sample_rows: int = 20_000) -> SpanModel:
     if got.empty:
         return SpanModel()
     got = got.sort_values(["doc_id", "y", "n"], kind="stable")
+    got = got.loc[got.index.repeat(got["n"].clip(upper=3))]  # what occurs often is both fitted and held out
     return fit(np.clip(np.array(got["x"].tolist(), dtype=np.int64), 0, 255), got["y"].to_numpy())
 
 

@@ -123,3 +123,16 @@ def test_base_spans_stay_and_missed_numbers_are_added(spark):
         assert base == plain_spans(text or "")
         assert set(found[doc].base) <= set(found[doc].spans)
     assert not found[1000].spans and not found[1002].spans
+
+
+def test_numbers_in_everyday_forms_are_found(spark):
+    # Made-up numbers; the cards are the usual test number.
+    rows = [(i, f"Call +49 171 {1000000 + 7919 * i} or pay by card 4111 1111 1111 1111, invoice {i * 31}-{i * 17}, order {20210000000 + i * 7717}.") for i in range(300)]
+    wanted = {1000: ("phone", "01715551234"), 1001: ("phone", "0171 555 1234"), 1002: ("card", "4111.1111.1111.1111")}
+    rows += [(doc, f"Please use {'my phone' if kind == 'phone' else 'the card'} {number} today") for doc, (kind, number) in wanted.items()]
+    frame = documents(spark, rows)
+    found = {r.doc_id: r.spans for r in pii.personal_spans(frame, pii.train(frame)).collect()}
+    text = dict(rows)
+    for doc, expected in wanted.items():
+        assert [(s.kind, text[doc][s.start:s.end]) for s in found[doc]] == [expected]
+    assert not any("order" in text[d][s.start - 6:s.start] for d in range(300) for s in found[d])
