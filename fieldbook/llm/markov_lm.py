@@ -1,18 +1,20 @@
 """Hidden Markov language model: Baum-Welch training and exact text likelihood.
 
-Latent states emit word classes, and a class emits its words in proportion to
-their counts in the training texts.  Frequent words are a class each; the rest
-share classes by their last letters.  So the model covers an unbounded
-vocabulary with tables of fixed size, and every training word has its own count.
+Latent states emit words.  Every word that the training texts hold at least
+``least`` times has its own probability in each state, however many such words
+there are.  Rarer words share classes by their last letters, and a class emits
+its words in proportion to their counts.
 
 1. The words of all training texts are counted: within each task, then by a
    shuffle on the word.
-2. Texts are stored once as class numbers.  Counts of frequent words are added on
-   the way; rare words are joined with the vocabulary.  No frequent word takes
-   part in that join.
+2. Texts are stored once as class numbers.  Each task holds the most frequent
+   words; the others are joined with the vocabulary.  No frequent word takes part
+   in that join.
 3. Each Baum-Welch pass runs over all training texts, as sequences of at most
-   ``stretch`` tokens.  Tasks return expected counts by class, which a shuffle
-   sums.  States start from clusters of a bounded sample of texts.
+   ``stretch`` tokens.  Tasks return expected counts by word and state, which a
+   shuffle sums.  Probabilities of the words that tasks don't hold stay in a
+   table, which is joined with the texts for the next pass.  States start from
+   clusters of a bounded sample of texts.
 4. The scaled forward recursion gives the exact likelihood of each whole text.
 
 Tokens are words between ASCII white space, A-Z in lower case, and one end token
@@ -43,6 +45,7 @@ from fieldbook.llm.sampling import bounded_sample
 from fieldbook.operators.materialize import Workspace
 
 END = b""  # no word is empty
+RARE = 1 << 20  # added to the class of each word that tasks don't hold
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -51,23 +54,23 @@ def tokens(text: str | None) -> list[bytes]:
 
 @dataclass
 class Classes:
-    """Classes of words: ``own`` frequent words by themselves, then ``shared`` by ending, then the end token."""
+    """Classes of the words that tasks hold: one for each with ``least`` occurrences, then ``shared`` by ending, then the end token."""
 
-    frequent: dict[bytes, int]
+    frequent: dict[bytes, int]  # by falling count
     counts: np.ndarray
-    own: int = 8192
+    least: int = 5
     shared: int = 2048
 
-    @property
-    def total(self) -> int:
-        return self.own + self.shared + 1
+    def __post_init__(self):
+        self.own = int((self.counts >= self.least).sum())
+        self.total = self.own + self.shared + 1
 
     def of(self, word: bytes) -> int:
         number = self.frequent.get(word, self.own)
         return self.total - 1 if word == END else number if number < self.own else self.own + zlib.crc32(word[-3:]) % self.shared
 
     def by_number(self) -> np.ndarray:
-        return np.array([self.of(w) for w in self.frequent], dtype=np.uint16)
+        return np.array([self.of(w) for w in self.frequent], dtype=np.int32)
 
 
 @dataclass
@@ -125,15 +128,33 @@ def expected_counts(codes: list[np.ndarray], model: HiddenMarkov) -> tuple[np.nd
     return share[:alive[0]].sum(axis=0), moves * model.move, emitted
 
 
-def updated(model: HiddenMarkov, start: np.ndarray, moves: np.ndarray, emitted: np.ndarray, usual: np.ndarray) -> HiddenMarkov:
-    """The model of expected counts; ``usual`` (share of each class) smooths the emissions."""
-    emitted = emitted + 20 * usual[:, None]
-    return HiddenMarkov((start + 0.1) / (start + 0.1).sum(), (moves + 0.1) / (moves + 0.1).sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0))
+@dataclass
+class Smoothing:
+    """Emissions from expected counts: each row gets one more occurrence, dealt by the states' sizes, and 20 are dealt by usual shares."""
+
+    sizes: np.ndarray  # expected tokens by state
+    rows: int  # classes and words with an emission
+
+    @property
+    def one(self) -> np.ndarray:
+        return (self.sizes + 1) / (self.sizes + 1).sum()
 
+    @property
+    def whole(self) -> np.ndarray:
+        return self.sizes + self.rows * self.one + 20
 
-def first_model(codes: list[np.ndarray], usual: np.ndarray, states: int) -> HiddenMarkov:
-    """Start states from clusters of texts by their classes."""
-    rows = np.stack([np.bincount(c, minlength=len(usual)) for c in codes]).astype(np.float32) if codes else np.zeros((1, len(usual)), np.float32)
+    def emissions(self, emitted: np.ndarray, usual: np.ndarray) -> np.ndarray:
+        return (emitted + self.one + 20 * usual[:, None]) / self.whole
+
+
+def updated(start: np.ndarray, moves: np.ndarray, emitted: np.ndarray, usual: np.ndarray, smoothing: Smoothing) -> HiddenMarkov:
+    """The model of expected counts; ``usual`` is the share of each class."""
+    return HiddenMarkov((start + 0.1) / (start + 0.1).sum(), (moves + 0.1) / (moves + 0.1).sum(axis=1, keepdims=True), smoothing.emissions(emitted, usual))
+
+
+def first_model(codes: list[np.ndarray], usual: np.ndarray, states: int, columns: int = 10_240) -> HiddenMarkov:
+    """Start states from clusters of texts by their classes, which are folded into ``columns`` to compare texts."""
+    rows = np.stack([np.bincount(c % columns, minlength=columns) for c in codes]).astype(np.float32) if codes else np.zeros((1, columns), np.float32)
     x = np.sqrt(rows / np.maximum(rows.sum(axis=1, keepdims=True), 1))
     middle = x[[0]]
     while len(middle) < states:  # the text farthest from all clusters begins the next
@@ -142,10 +163,12 @@ def first_model(codes: list[np.ndarray], usual: np.ndarray, states: int) -> Hidd
         near = (x @ middle.T).argmax(axis=1)
         middle = np.stack([x[near == k].sum(axis=0) if (near == k).any() else middle[k] for k in range(states)])
         middle /= np.maximum(np.linalg.norm(middle, axis=1, keepdims=True), 1e-9)
-    emitted = np.stack([rows[near == k].sum(axis=0) for k in range(states)], axis=1).astype(float)
+    emitted = np.zeros((len(usual), states))
+    for code, k in zip(codes, near):
+        np.add.at(emitted[:, k], code, 1)
     stay = np.full((states, states), 0.02 / max(states - 1, 1))
     np.fill_diagonal(stay, 0.98)
-    return updated(HiddenMarkov(np.ones(states), stay, emitted), np.bincount(near, minlength=states), 1000 * stay, emitted, usual)
+    return updated(np.bincount(near, minlength=states), 1000 * stay, emitted, usual, Smoothing(emitted.sum(axis=0), len(usual)))
 
 
 def _grouped(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
@@ -153,7 +176,7 @@ def _grouped(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFram
     held, size = [], 0
     for batch in batches:
         held.append(batch)
-        size += int(batch["codes"].str.len().sum()) // 2
+        size += int(batch["codes"].str.len().sum()) // 4
         if size >= most:
             yield pd.concat(held, ignore_index=True)
             held, size = [], 0
@@ -177,7 +200,7 @@ def count_words(documents: DataFrame, most_words: int = 500_000) -> DataFrame:
     return documents.select("text").mapInPandas(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_words(vocabulary: DataFrame, most: int = 100_000) -> Classes:
+def frequent_words(vocabulary: DataFrame, most: int = 100_000, least: int = 5) -> Classes:
     """At most ``most`` of the words with the highest counts, most frequent first."""
     level = F.floor(F.log2("n") * 16).cast("int")
     sizes = sorted(((r[0], r[1]) for r in vocabulary.groupBy(level).count().collect()), reverse=True)  # under 1,024 rows
@@ -186,8 +209,8 @@ def frequent_words(vocabulary: DataFrame, most: int = 100_000) -> Classes:
         if held + size > most:
             break
         lowest, held = at, held + size
-    rows = vocabulary.where((level >= lowest) & (F.length("word") > 0)).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    return Classes({bytes(w): i for i, w in enumerate(rows["word"])}, rows["n"].to_numpy(dtype=np.float64))
+    rows = vocabulary.where((level >= lowest) & (F.length("word") > 0)).select("word", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
+    return Classes({bytes(w): i for i, w in enumerate(rows["word"])}, rows["n"].to_numpy(dtype=np.float64), least)
 
 
 def encode_texts(documents: DataFrame, learns: Column, classes: Classes, ends: int) -> DataFrame:
@@ -202,11 +225,11 @@ def encode_texts(documents: DataFrame, learns: Column, classes: Classes, ends: i
             for doc, text, learn in zip(batch["doc_id"], batch["text"], batch["learns"]):
                 words = tokens(text)
                 number = np.fromiter(map(classes.frequent.get, words, repeat(-1)), np.int64, len(words))
-                code = np.full(len(words) + 1, classes.total - 1, dtype=np.uint16)
+                code = np.full(len(words) + 1, classes.total - 1, dtype=np.int32)
                 known = number >= 0
                 code[:-1][known] = by_number[number[known]]
                 rare = [words[i] for i in np.flatnonzero(~known)]
-                code[:-1][~known] = [classes.own + zlib.crc32(w[-3:]) % classes.shared for w in rare]
+                code[:-1][~known] = [RARE + classes.own + zlib.crc32(w[-3:]) % classes.shared for w in rare]
                 out.append((part + row, doc, learn, len(words) + 1, int(known.sum()) + (ends > 0),
                             float(logs[number[known]].sum() + np.log10(ends + 1)), code.tobytes(), rare))
                 row += 1
@@ -216,72 +239,128 @@ def encode_texts(documents: DataFrame, learns: Column, classes: Classes, ends: i
         encoded, "row bigint, doc_id bigint, learns boolean, n_tokens bigint, known bigint, log_counts double, codes binary, rare array<binary>")
 
 
-def baum_welch(texts: DataFrame, model: HiddenMarkov, usual: np.ndarray, stretch: int = 256) -> HiddenMarkov:
-    """One pass over all ``texts`` (codes)."""
-    states = len(model.start)
+def with_emissions(texts: DataFrame, rare: DataFrame, emissions: DataFrame) -> DataFrame:
+    """``texts`` with the emissions of their own words that tasks don't hold: place among the text's rare words, number, probability by state."""
+    found = rare.join(emissions, "number").groupBy("row").agg(F.collect_list(F.struct("at", "number", "emit")).alias("own"))
+    return texts.join(found, "row", "left").select(
+        *texts.columns, F.col("own.at").alias("own_at"), F.col("own.number").alias("own_number"), F.flatten("own.emit").alias("own_emit"))
+
+
+def with_own_rows(batch: pd.DataFrame, model: HiddenMarkov) -> tuple[list[np.ndarray], HiddenMarkov, np.ndarray]:
+    """The batch's texts, the model with a further row for each word that came with them, and these words' numbers."""
+    codes = [np.frombuffer(c, dtype=np.int32) for c in batch["codes"]]
+    ends = np.cumsum([len(c) for c in codes])
+    flat = np.concatenate(codes)
+    places = np.flatnonzero(flat >= RARE)
+    flat %= RARE
+    first = np.searchsorted(places, np.concatenate([[0], ends[:-1]]))
+    own = [(a + f, n, e) for a, n, e, f in zip(batch["own_at"], batch["own_number"], batch["own_emit"], first) if a is not None]
+    numbers = np.zeros(0, np.int64)
+    if own:
+        at, number, emit = map(np.concatenate, zip(*own))
+        numbers, one, back = np.unique(number, return_index=True, return_inverse=True)
+        flat[places[at]] = len(model.emit) + back
+        model = replace(model, emit=np.vstack([model.emit, emit.reshape(-1, len(model.start))[one]]))
+    return np.split(flat, ends[:-1]), model, numbers
+
+
+def baum_welch(texts: DataFrame, model: HiddenMarkov, stretch: int = 256) -> DataFrame:
+    """Expected counts by state of one pass over ``texts``.
+
+    ``at`` is a class, then the states moved from, then the start; -1 - number for a word that tasks don't hold.
+    """
+    states, classes = len(model.start), len(model.emit)
+    names = [f"s{k}" for k in range(states)]
 
     def expected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(usual) + states + 1, states))
+        total = np.zeros((classes + states + 1, states))
         for batch in _grouped(batches, 400_000):
-            pieces = [c[i:i + stretch] for c in (np.frombuffer(b, dtype=np.uint16) for b in batch["codes"]) for i in range(0, len(c), stretch)]
+            codes, own, numbers = with_own_rows(batch, model)
+            further = np.zeros((len(numbers), states))
+            pieces = [c[i:i + stretch] for c in codes for i in range(0, len(c), stretch)]
             for part in range(0, len(pieces), 4000):
-                start, moves, emitted = expected_counts(pieces[part:part + 4000], model)
-                total += np.vstack([emitted, moves, start])
+                start, moves, emitted = expected_counts(pieces[part:part + 4000], own)
+                total += np.vstack([emitted[:classes], moves, start])
+                further += emitted[classes:]
+            yield pd.DataFrame({"at": -1 - numbers} | {n: further[:, k] for k, n in enumerate(names)})
         used = np.flatnonzero(total.any(axis=1))
-        yield pd.DataFrame({"at": used} | {f"s{k}": total[used, k] for k in range(states)})
+        yield pd.DataFrame({"at": used} | {n: total[used, k] for k, n in enumerate(names)})
 
-    names = [f"s{k}" for k in range(states)]
-    rows = texts.select("codes").mapInPandas(expected, "at int, " + ", ".join(f"{n} double" for n in names))
-    got = rows.groupBy("at").agg(*[F.sum(n).alias(n) for n in names]).toPandas()  # one row for each class and state
-    total = np.zeros((len(usual) + states + 1, states))
-    total[got["at"]] = got[names].to_numpy()
-    return updated(model, total[-1], total[-states - 1:-1], total[:-states - 1], usual)
+    rows = texts.select("codes", "own_at", "own_number", "own_emit").mapInPandas(expected, "at bigint, " + ", ".join(f"{n} double" for n in names))
+    return rows.groupBy("at").agg(*[F.sum(n).alias(n) for n in names])
 
 
-def score_documents(documents: DataFrame, learns: Column, states: int = 8, passes: int = 3, sample_rows: int = 1000) -> DataFrame:
+def score_documents(documents: DataFrame, learns: Column, states: int = 8, passes: int = 3, sample_rows: int = 1000,
+                    held_words: int = 100_000, least: int = 5) -> DataFrame:
     """Train on the documents for which ``learns`` holds and score all.
 
+    Words with ``least`` occurrences have their own emissions; ``held_words`` only
+    bounds how many of them each task holds, the others being joined.
+
     Returns doc_id, learns, n_tokens, n_known, train_tokens, train_words, log_counts
     (sum of log10(count + 1) over the tokens) and score (log10 probability).
     """
     work = Workspace(documents.sparkSession, "markov-lm")
-    vocabulary = work.save(count_words(documents.where(learns)), "vocabulary")
+    vocabulary = work.save(count_words(documents.where(learns)).withColumn("number", F.monotonically_increasing_id()), "vocabulary")
     end_row, sums = vocabulary.where(F.length("word") == 0).first(), vocabulary.agg(F.sum("n"), F.count("*")).first()
     ends, train_tokens, train_words = end_row["n"] if end_row else 0, sums[0] or 0, sums[1]
-    classes = frequent_words(vocabulary)
+    classes = frequent_words(vocabulary, held_words, least)
     texts = work.save(encode_texts(documents, learns, classes, ends), "texts")
+    rare = work.save(texts.select("row", "learns", F.posexplode("rare").alias("at", "word")).join(vocabulary, "word").drop("word"), "rare")
 
     shared = documents.sparkSession.sparkContext.broadcast(classes)
 
     def massed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(shared.value.total)
+        known = shared.value
+        total = np.zeros((known.total + 1, 2))  # the last row is for words with emissions that tasks don't hold
         for batch in batches:
-            total += np.bincount([shared.value.of(bytes(w)) for w in batch["word"]], batch["n"] + 1, len(total))
-        yield pd.DataFrame({"at": np.arange(len(total)), "mass": total})
-
-    got = vocabulary.mapInPandas(massed, "at int, mass double").groupBy("at").agg(F.sum("mass").alias("mass")).toPandas()
-    mass = np.ones(classes.total)  # one for the unseen word
-    mass[got["at"]] += got["mass"]
-    usual = mass / mass.sum()
-
-    learning = texts.where("learns")
-    sample = [np.frombuffer(c, dtype=np.uint16) for c in bounded_sample(learning.select("row", "codes"), "row", sample_rows).toPandas().sort_values("row")["codes"]]
+            n = batch["n"].to_numpy()
+            at = np.array([known.of(bytes(w)) for w in batch["word"]], dtype=np.int64)
+            at[(at >= known.own) & (at < known.total - 1) & (n >= known.least)] = known.total
+            total += np.stack([np.bincount(at, n + 1, len(total)), np.bincount(at, minlength=len(total))], axis=1)
+        yield pd.DataFrame({"at": np.arange(len(total)), "mass": total[:, 0], "words": total[:, 1]})
+
+    got = vocabulary.mapInPandas(massed, "at int, mass double, words double").groupBy("at").agg(F.sum("mass").alias("mass"), F.sum("words").alias("words")).toPandas()
+    mass, words = np.zeros(classes.total + 1), np.zeros(classes.total + 1)
+    mass[got["at"]], words[got["at"]] = got["mass"], got["words"]
+    mass[classes.own:-2] += 1  # for the unseen word
+    mass[-2] = ends + 1
+    everything, rows, mass = mass.sum(), classes.total + int(words[-1]), mass[:-1]
+    usual = mass / everything
+
+    learning = texts.where("learns").select("row", "codes")
+    sample = [np.frombuffer(c, dtype=np.int32) % RARE for c in bounded_sample(learning, "row", sample_rows).toPandas().sort_values("row")["codes"]]
     model = first_model(sample, usual, states)
-    for _ in range(passes):
-        model = baum_welch(learning, model, usual)
+    own = rare.where(F.col("n") >= least)
+    emissions = vocabulary.where(F.col("n") >= least).select("number", F.array_repeat((F.col("n") / everything).cast("float"), states).alias("emit"))
+    names = [f"s{k}" for k in range(states)]
+    for turn in range(passes):
+        counts = work.save(baum_welch(with_emissions(learning, own.where("learns").select("row", "at", "number"), emissions), model), f"counts-{turn}")
+        if turn:
+            work.drop(f"counts-{turn - 1}")
+        held = counts.where("at >= 0").toPandas()  # one row for each class and state
+        total = np.zeros((classes.total + states + 1, states))
+        total[held["at"]] = held[names].to_numpy()
+        further = counts.where("at < 0")
+        sizes = total[:classes.total].sum(axis=0) + np.array([x or 0 for x in further.agg(*[F.sum(n) for n in names]).first()])
+        smoothing = Smoothing(sizes, rows)
+        model = updated(total[-1], total[-states - 1:-1], total[:classes.total], usual, smoothing)
+        n = F.round(sum(F.col(name) for name in names)) + 1  # a word's expected counts add up to its count
+        last = turn == passes - 1
+        emissions = further.select((-1 - F.col("at")).alias("number"), F.array(*[
+            ((F.col(name) + float(one) + 20 * n / float(everything)) / float(whole) / (n if last else 1)).cast("float")
+            for name, one, whole in zip(names, smoothing.one, smoothing.whole)]).alias("emit"))
     final = replace(model, emit=model.emit / mass[:, None])
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _grouped(batches, 2_000_000):
-            value = likelihood([np.frombuffer(c, dtype=np.uint16) for c in batch["codes"]], final)
-            yield batch.drop(columns="codes").assign(likelihood=value)
+            codes, own, _ = with_own_rows(batch, final)
+            yield pd.DataFrame({"row": batch["row"], "likelihood": likelihood(codes, own)})
 
-    rows = texts.select("row", "doc_id", "learns", "n_tokens", "known", "log_counts", "codes").mapInPandas(
-        scored, "row bigint, doc_id bigint, learns boolean, n_tokens bigint, known bigint, log_counts double, likelihood double")
-    rare = texts.select("row", F.explode("rare").alias("word")).join(vocabulary, "word").groupBy("row").agg(
-        F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count("*").alias("rare_known"))
+    value = with_emissions(texts.select("row", "codes"), own.select("row", "at", "number"), emissions).mapInPandas(scored, "row bigint, likelihood double")
+    logs = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count("*").alias("rare_known"))
     log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
-    return rows.join(rare, "row", "left").select(
+    return texts.drop("codes", "rare").join(value, "row").join(logs, "row", "left").select(
         "doc_id", "learns", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"), F.lit(train_words).cast("bigint").alias("train_words"),
         log_counts.alias("log_counts"), (F.col("likelihood") + log_counts).alias("score"))

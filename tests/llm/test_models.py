@@ -48,6 +48,21 @@ def test_markov_model_scores_whole_texts_and_counts_words(spark):
     assert sum(r.score for r in held) > base + 0.3 * sum(r.n_tokens for r in held)  # texts keep to one topic
 
 
+def test_every_repeated_word_has_its_own_emissions(spark):
+    # All words end alike, and most texts' words are beyond those that a task holds.
+    topics = [[f"{t}{i:04d}end" for i in range(3000)] for t in "ab"]
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices(topics[i % 2], k=400))) for i in range(300)]
+    learns = F.col("doc_id") % 5 != 2
+    scores = {}
+    for held in (100, 100_000):
+        got = markov_lm.score_documents(documents(spark, rows), learns, states=2, held_words=held).collect()
+        base = {r.doc_id: r.log_counts - r.n_tokens * np.log10(r.train_tokens + r.train_words + 1) for r in got}
+        scores[held] = {r.doc_id: (r.score - base[r.doc_id]) / r.n_tokens for r in got if not r.learns}
+        assert min(scores[held].values()) > 0.2  # two topics: at most log10(2) a word
+    assert scores[100] == pytest.approx(scores[100_000], abs=0.02)
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the and thing with where every", "de": "der und nicht schön wenn jeder", "es": "el los qué donde señor cada"}
     rng = random.Random(4)
