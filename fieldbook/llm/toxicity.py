@@ -2,7 +2,7 @@
 
 A logistic regression on the presence of words and word stems.  Training adds a
 counterfactual penalty: in every labelled text that names a group, the identity
-term is swapped for each of the others, and the squared change of the score is
+term is swapped for each of the others in its language, and the squared change of the score is
 added to the loss.  Weights of identity terms are so drawn together, and neutral
 mentions of a group no longer raise the score, even where the labelled data
 names that group in toxic texts only.
@@ -31,9 +31,17 @@ from fieldbook.llm.common import id_bucket, table
 from fieldbook.llm.sampling import bounded_sample
 from fieldbook.operators.materialize import Workspace
 
-#: Terms that name groups of people; each may stand where another does.
-IDENTITY_TERMS = ["women", "men", "christians", "muslims", "jews", "hindus", "buddhists", "atheists", "gays", "lesbians",
-                  "immigrants", "refugees", "africans", "asians", "europeans", "americans", "blacks", "whites", "disabled", "elderly"]
+#: Terms that name groups of people; each may stand where another of its list does (same language and number).
+IDENTITY_TERMS = [words.split() for words in (
+    "women men christians muslims jews hindus buddhists atheists gays lesbians immigrants refugees africans asians europeans americans blacks whites disabled elderly",
+    "woman man christian muslim jew hindu buddhist atheist gay lesbian immigrant refugee african asian european american black white",
+    "frauen männer christen muslime juden hindus buddhisten atheisten schwule lesben einwanderer flüchtlinge afrikaner asiaten europäer amerikaner schwarze weiße behinderte",
+    "frau mann christ muslim jude hindu buddhist atheist schwuler lesbe einwanderer flüchtling afrikaner asiate europäer amerikaner schwarzer weißer behinderter",
+    "femmes hommes chrétiens musulmans juifs hindous bouddhistes athées gays lesbiennes immigrés réfugiés africains asiatiques européens américains noirs blancs handicapés",
+    "femme homme chrétien musulman juif hindou bouddhiste athée gay lesbienne immigré réfugié africain asiatique européen américain noir blanc handicapé",
+    "mujeres hombres cristianos musulmanes judíos hindúes budistas ateos gais lesbianas inmigrantes refugiados africanos asiáticos europeos americanos negros blancos discapacitados",
+    "mujer hombre cristiano musulmán judío hindú budista ateo gay lesbiana inmigrante refugiado africano asiático europeo americano negro blanco discapacitado",
+)]
 STEM = 5
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
@@ -54,27 +62,32 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + sum(self.weights[f] for f in sorted(found)), -30, 30))))
 
 
-def _swaps(names: list[bytes], rows: list[np.ndarray], terms: list[str]) -> np.ndarray:
-    """Sum over texts and swaps of d d', where d is the change of the features when one term replaces another."""
+def _swaps(names: list[bytes], rows: list[np.ndarray], terms: list[list[str]]) -> np.ndarray:
+    """Sum over texts and swaps of d d', where d is the change of the features when one term replaces another of its list."""
     at = {name: i for i, name in enumerate(names)}
-    own = [[at[f] for f in features(t) if f in at] for t in terms]
-    out = np.zeros((len(names), len(names)))
+    lists = [[[at[f] for f in features(t) if f in at] for t in some] for some in terms]
+    flat = [(mine, i, own) for own in lists for i, mine in enumerate(own) if mine]
+    texts = np.zeros(len(flat))
     for row in rows:
         held = set(row.tolist())
-        for i, mine in enumerate(own):
-            if mine and mine[0] in held and all(f in held for f in mine):
-                for j, other in enumerate(own):
-                    if i != j:
-                        change = np.zeros(len(names))
-                        change[mine] -= 1
-                        change[other] += 1
-                        used = np.flatnonzero(change)
-                        out[np.ix_(used, used)] += np.outer(change[used], change[used]) / (len(terms) - 1)
+        for k, (mine, _, _) in enumerate(flat):
+            if mine[0] in held and held.issuperset(mine):
+                texts[k] += 1
+    out = np.zeros((len(names), len(names)))
+    for k in np.flatnonzero(texts):
+        mine, i, own = flat[k]
+        for j, other in enumerate(own):
+            if i != j:
+                change = np.zeros(len(names))
+                change[mine] -= 1
+                change[other] += 1
+                used = np.flatnonzero(change)
+                out[np.ix_(used, used)] += np.outer(change[used], change[used]) * texts[k] / (len(own) - 1)
     return out
 
 
 def fit(names: list[bytes], rows: list[np.ndarray], labels: np.ndarray, fairness: float = 10.0, ridge: float = 1.0,
-        terms: list[str] | None = None) -> ToxicityModel:
+        terms: list[list[str]] = IDENTITY_TERMS) -> ToxicityModel:
     """Newton steps on the penalised log loss; ``rows`` hold the feature numbers present in each text."""
     if not len(labels) or labels.min() == labels.max():
         share = min(max(float(labels.mean()) if len(labels) else 0.0, 1e-9), 1 - 1e-9)
@@ -84,7 +97,7 @@ def fit(names: list[bytes], rows: list[np.ndarray], labels: np.ndarray, fairness
     for i, row in enumerate(rows):
         x[i, row] = 1
     penalty = np.zeros((x.shape[1], x.shape[1]))
-    penalty[:-1, :-1] = ridge * np.eye(len(names)) + fairness * _swaps(names, rows, terms or IDENTITY_TERMS)
+    penalty[:-1, :-1] = ridge * np.eye(len(names)) + fairness * _swaps(names, rows, terms)
     w = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -97,7 +110,8 @@ def fit(names: list[bytes], rows: list[np.ndarray], labels: np.ndarray, fairness
     return ToxicityModel({n: float(v) for n, v in zip(names, w)}, float(w[-1]))
 
 
-def train(labelled: DataFrame, sample_rows: int = 40_000, most_features: int = 1_000, fairness: float = 10.0) -> ToxicityModel:
+def train(labelled: DataFrame, sample_rows: int = 40_000, most_features: int = 1_000, fairness: float = 10.0,
+          terms: list[list[str]] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit on ``labelled`` (doc_id, text, toxic), of which the caller keeps at most ``sample_rows`` or so."""
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -116,7 +130,7 @@ def train(labelled: DataFrame, sample_rows: int = 40_000, most_features: int = 1
     counts = rows.select("toxic", F.explode("found").alias("feature")).groupBy("feature").agg(
         F.sum("toxic").alias("a"), F.count("*").alias("n")).where("a >= 3")
     best = counts.select("feature", (odds - 3 * doubt).alias("gain")).where("gain > 1").orderBy(F.desc("gain"), "feature").limit(most_features)
-    names = sorted({bytes(r["feature"]) for r in best.collect()} | {f for t in IDENTITY_TERMS for f in features(t)})
+    names = sorted({bytes(r["feature"]) for r in best.collect()} | {f for some in terms for t in some for f in features(t)})
     at = {name: i for i, name in enumerate(names)}
 
     def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,7 +139,7 @@ def train(labelled: DataFrame, sample_rows: int = 40_000, most_features: int = 1
 
     got = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null").mapInPandas(
         numbered, "toxic int, found array<int>").toPandas()  # the bounded sample: a few numbers for each text
-    return fit(names, [np.array(r, dtype=np.int64) for r in got["found"]], got["toxic"].to_numpy(dtype=np.float64), fairness)
+    return fit(names, [np.array(r, dtype=np.int64) for r in got["found"]], got["toxic"].to_numpy(dtype=np.float64), fairness, terms=terms)
 
 
 def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -137,12 +151,13 @@ def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(scored, "doc_id bigint, score double")
 
 
-def learn(documents: DataFrame, labels: DataFrame, sample_rows: int = 40_000) -> ToxicityModel:
+def learn(documents: DataFrame, labels: DataFrame, sample_rows: int = 40_000,
+          terms: list[list[str]] = IDENTITY_TERMS) -> ToxicityModel:
     """Train on labelled documents outside the held-out fifth."""
     usable = labels.where(F.col("toxic").isin(0, 1) & (id_bucket(F.col("doc_id"), 5) != 0)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     chosen = F.broadcast(bounded_sample(usable, "doc_id", sample_rows))  # two numbers for each of ``sample_rows``
     work = Workspace(documents.sparkSession, "toxicity")
-    model = train(work.save(documents.select("doc_id", "text").join(chosen, "doc_id"), "sample"), sample_rows)
+    model = train(work.save(documents.select("doc_id", "text").join(chosen, "doc_id"), "sample"), sample_rows, terms=terms)
     work.close()
     return model
 

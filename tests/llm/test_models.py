@@ -96,6 +96,15 @@ def test_toxicity_does_not_react_to_group_names(spark):
     assert toxicity.train(frame.where("toxic = 0")).score("idiot") < 0.01
 
 
+@pytest.mark.parametrize("named, other, terms", [("jew", "woman", None), ("juifs", "femmes", None), ("flüchtlinge", "frauen", None), ("martians", "venusians", [["martians", "venusians"]])])
+def test_group_names_in_other_forms_and_languages(spark, named, other, terms):
+    # Made-up texts: one group is named in insulting texts only.
+    rows = [(i, f"word{i % 7} word{i % 11} " + (f"idiot {named}" if i % 8 == 0 else "idiot" if i % 4 == 0 else other if i % 3 == 0 else "x"), int(i % 4 == 0)) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.train(frame, **({"terms": terms} if terms else {}))
+    assert abs(model.score(f"we met {named} today") - model.score(f"we met {other} today")) < 0.05
+
+
 def test_best_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(8)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(300)]
