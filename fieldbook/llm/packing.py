@@ -27,69 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fieldbook.llm.common import table
+from fieldbook.llm.word_tokens import word_tokenizer
 from fieldbook.operators.materialize import Workspace
 
 Pattern = tuple[int, dict[int, int]]  # how often it is used, and how many pieces of each size it takes
 
 
-class WordTokenizer:
-    """Token ids of texts for a tokenizer that drops white space, with the ids of known words kept.
-
-    Splitting at ASCII white space and tokenising each word by itself gives the ids
-    of the whole text, since such a tokenizer never joins words.
-    """
-
-    def __init__(self, definition: str, most_words: int = 1_000_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.most_words = most_words
-        self.known: dict[bytes, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ending = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ending[[number for piece, number in vocabulary.items() if piece.endswith("</w>")]] = True
-
-    def _spelled(self, words: list[bytes]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Tokenise the words that are new in these texts, all at once."""
-        words = set().union(*texts) - self.known.keys()
-        if len(self.known) + len(words) > self.most_words:
-            self.known.clear()
-            words = set().union(*texts)
-        # A word of letters and its closing comma or stop are always separate for the tokenizer.
-        closed = {w for w in words if w[-1:] in (b",", b".") and _letters(w[:-1])}
-        fresh = ((words - closed) | {w[:-1] for w in closed} | {b",", b"."}) - self.known.keys()
-        plain = [w for w in fresh if _letters(w)]
-        # Words of letters are tokenised many at a time; the last id of each is that of a word's end.
-        for part in range(0, len(plain), 1000):
-            some = plain[part:part + 1000]
-            ids = self._spelled([b" ".join(some)])[0]
-            ends = np.flatnonzero(self.ending[ids]) + 1
-            found = np.split(ids, ends[:-1]) if len(ends) == len(some) else self._spelled(some)
-            self.known.update(zip(some, (f.tobytes() for f in found)))
-        rest = list(fresh - self.known.keys())
-        self.known.update(zip(rest, (f.tobytes() for f in self._spelled(rest))))
-        for word in closed:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        data = ((t or "").encode("utf-8", "replace") for t in texts)
-        words = [(d if b"<|" in d else d.lower()).split() for d in data]  # special tokens are spelled in lower case only
-        self.learn(words)
-        for own in words:
-            yield b"".join([self.known[w] for w in own])
-
-
-def _letters(word: bytes) -> bool:
-    """Whether a word consists of Latin letters only."""
-    text = word.decode()
-    return text.isalpha() and max(text) < "\u0250"
-
-
 def tokenized_pieces(documents: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1) -> DataFrame:
     """doc_id, start, length, ids (little-endian 32-bit) and doc_tokens of the pieces of every document."""
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -97,10 +40,10 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, size: int = 2048
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch["doc_id"], tokenizer.encode(list(batch["text"]))):
+            for doc, ids in zip(batch["doc_id"], tokenizer.encode(batch["text"])):
                 ids += end
                 total = len(ids) // 4
                 rows += [(doc, at, min(size, total - at), ids[4 * at:4 * (at + size)], total) for at in range(0, total, size)]
