@@ -5,8 +5,9 @@ sequences of ``length`` ids.  Each task writes the documents of one range as one
 file; a row of it is a sequence:
 
 * ``ids``: fixed-size list of unsigned 16-bit ids (32-bit for larger vocabularies),
-* ``mask``: fixed-size list of bytes: 0 for padding, 1 for a token, 2 for a document's last token,
-* ``ended``: doc_id of each document whose last token lies in the sequence.
+* ``mask``: fixed-size list of booleans (one bit each), false for padding,
+* ``ended``, ``ends``: doc_id of each document whose last token lies in the sequence, and the
+  place after that token.
 
 All batches but a file's last have ``BATCH_ROWS`` rows and nothing is compressed, so any sequence
 of a memory-mapped file is found by arithmetic and read without a copy.  Only the last
@@ -37,7 +38,6 @@ from fieldbook.llm.word_tokens import word_tokenizer
 from fieldbook.operators.materialize import Workspace
 
 BATCH_ROWS = 256
-PADDING, TOKEN, LAST = 0, 1, 2
 
 
 class TokenFileWriter:
@@ -47,16 +47,17 @@ class TokenFileWriter:
         self.length, self.id_type = length, np.dtype(id_type)
         self.schema = pa.schema([
             ("ids", pa.list_(pa.from_numpy_dtype(self.id_type), length)),
-            ("mask", pa.list_(pa.uint8(), length)),
+            ("mask", pa.list_(pa.bool_(), length)),
             ("ended", pa.list_(pa.int64())),
+            ("ends", pa.list_(pa.int32())),
         ])
         self.file = ipc.new_file(sink, self.schema)
         self._clear()
 
     def _clear(self) -> None:
         self.ids = np.zeros(BATCH_ROWS * self.length, dtype=self.id_type)
-        self.mask = np.full(len(self.ids), PADDING, dtype=np.uint8)
         self.ended: list[list[int | None]] = [[] for _ in range(BATCH_ROWS)]
+        self.ends: list[list[int]] = [[] for _ in range(BATCH_ROWS)]
         self.used = 0
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
@@ -67,16 +68,18 @@ class TokenFileWriter:
                 self._flush()
             n = min(len(ids) - done, len(self.ids) - self.used)
             self.ids[self.used:self.used + n] = ids[done:done + n]
-            self.mask[self.used:self.used + n] = TOKEN
             self.used += n
             done += n
-        self.mask[self.used - 1] = LAST
-        self.ended[(self.used - 1) // self.length].append(doc_id)
+        row, place = divmod(self.used - 1, self.length)
+        self.ended[row].append(doc_id)
+        self.ends[row].append(place + 1)
 
     def _flush(self) -> None:
         rows = -(-self.used // self.length)
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(a[:rows * self.length]), self.length) for a in (self.ids, self.mask)]
-        self.file.write_batch(pa.record_batch([*lists, pa.array(self.ended[:rows], pa.list_(pa.int64()))], schema=self.schema))
+        room = rows * self.length
+        fixed = [pa.FixedSizeListArray.from_arrays(pa.array(a), self.length) for a in (self.ids[:room], np.arange(room) < self.used)]
+        lists = [pa.array(a[:rows], self.schema.field(n).type) for n, a in (("ended", self.ended), ("ends", self.ends))]
+        self.file.write_batch(pa.record_batch([*fixed, *lists], schema=self.schema))
         self._clear()
 
     def close(self) -> None:
@@ -99,24 +102,24 @@ class TokenFile:
         batches = self.file.num_record_batches
         return (batches - 1) * BATCH_ROWS + self.file.get_batch(batches - 1).num_rows if batches else 0
 
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Ids and mask of a sequence."""
-        batch = self.file.get_batch(number // BATCH_ROWS)
-        return tuple(batch.column(c)[number % BATCH_ROWS].values.to_numpy(zero_copy_only=True) for c in ("ids", "mask"))
+        batch, row = self.file.get_batch(number // BATCH_ROWS), number % BATCH_ROWS
+        return batch.column("ids")[row].values.to_numpy(zero_copy_only=True), batch.column("mask")[row].values
 
     def documents(self) -> Iterator[tuple[int | None, int, int, int]]:
         """doc_id, start in this file, number of ids and their crc32, for each document in order."""
         start = length = checksum = 0
         for number in range(self.file.num_record_batches):
             batch = self.file.get_batch(number)
-            ids, mask = (batch.column(c).flatten().to_numpy(zero_copy_only=True) for c in ("ids", "mask"))
-            ids = ids.astype("<u4")
+            ids = batch.column("ids").flatten().to_numpy(zero_copy_only=True).astype("<u4")
+            ends = batch.column("ends").flatten().to_numpy() + self.length * batch.column("ends").value_parent_indices().to_numpy()
             at = 0
-            for doc, end in zip(batch.column("ended").flatten().to_pylist(), np.flatnonzero(mask == LAST) + 1):
-                checksum, length = zlib.crc32(ids[at:end], checksum), length + int(end) - at
+            for doc, end in zip(batch.column("ended").flatten().to_pylist(), ends.tolist()):
+                checksum, length = zlib.crc32(ids[at:end], checksum), length + end - at
                 yield doc, start, length, checksum
-                start, at, length, checksum = start + length, int(end), 0, 0
-            rest = ids[at:np.count_nonzero(mask)]
+                start, at, length, checksum = start + length, end, 0, 0
+            rest = ids[at:batch.column("mask").flatten().true_count]
             checksum, length = zlib.crc32(rest, checksum), length + len(rest)
 
     def close(self) -> None:

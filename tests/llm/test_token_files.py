@@ -61,9 +61,10 @@ def test_sequences_are_views_of_the_file(tmp_path):
     low = file.source.read_buffer(file.source.size()).address
     for number in (0, 255, 256, 300, len(file) - 1):
         ids, mask = file.sequence(number)
-        assert ids[mask > 0].tolist() == whole[8 * number:8 * number + 8].tolist()
+        assert ids[mask.to_numpy(zero_copy_only=False)].tolist() == whole[8 * number:8 * number + 8].tolist()
         assert len(ids) == len(mask) == 8
-        assert low <= ids.__array_interface__["data"][0] < low + file.source.size()  # no copy
+        for address in (ids.__array_interface__["data"][0], mask.buffers()[1].address):
+            assert low <= address < low + file.source.size()  # no copy
     assert [(d, n) for d, _, n, _ in file.documents()] == [(d, len(t)) for d, t in enumerate(texts)]
 
 
