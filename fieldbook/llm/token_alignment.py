@@ -23,6 +23,7 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -46,42 +47,21 @@ SPACE = "▁"  # how side B writes a space
 _SPACED = re.compile(r"\s\s|\s\Z")
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
-Aligned = tuple[bytes, str, bytes]  # numbers of A tokens, B tokens and groups; the groups; the links
-
-
-def align(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> Aligned:
-    """Align two token sequences of the same text, given the bytes of every token."""
-    groups, links, i, j, a_end, b_end, first = [], [], 0, 0, len(a_bytes[0]), len(b_bytes[0]), (0, 0)
-    while True:
-        links.append(pair_code(a[i], b[j]))
-        a_ends, b_ends = a_end <= b_end, b_end <= a_end
-        i, j = i + a_ends, j + b_ends
-        if a_ends and b_ends:
-            groups.append(f"{','.join(map(str, a[first[0]:i]))}|{','.join(map(str, b[first[1]:j]))}")
-            first = i, j
-            if i == len(a):
-                break
-        if a_ends:
-            a_end += len(a_bytes[i])
-        if b_ends:
-            b_end += len(b_bytes[j])
-    return np.array([len(a), len(b), len(groups)], "<i8").tobytes(), ";".join(groups), np.array(links, "<i8").tobytes()
-
-
-def pair_code(a: int, b: int) -> int:
-    """A pair as one number; numbers order pairs by part, then by B id, then by A id."""
-    return ((b % PARTS << ID_BITS) + b // PARTS << ID_BITS) + a
+# Latin letters, and the marks that may follow them; side A always separates the two.
+_LETTERS = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+
+Ids = tuple[bytes, bytes]  # a text's ids of both sides as 32-bit numbers
 
 
-class Aligner(dict):
-    """Alignments of a text's words, which are kept for words that come again.
+class PairTokenizer(dict):
+    """Token ids of both sides for words, which are kept for texts to come.
 
     A word is given without the space before it, or with the line break before it.  Neither tokenizer joins
-    bytes across the start of such a word, so a text's alignment is that of its words in turn.
+    bytes across the start of such a word, so a text's ids are those of its words in turn.
     None stands for words whose tokens don't spell them.
     """
 
-    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 300_000):
+    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -89,59 +69,112 @@ class Aligner(dict):
         super().__init__()
         self.a, self.b, self.most_words = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces), most_words
         self.a.encode_special_tokens = True
-        value = {c: b for b, c in enumerate(byte_characters())}
-        known = self.a.get_vocab(with_added_tokens=False)
-        self.a_bytes = {i: bytes(value[c] for c in token) for token, i in known.items()}
+        self.spell, self.marks = self.a.model.tokenize, {"": []}
+        self.characters = dict(enumerate(byte_characters()))
+        value = {c: b for b, c in self.characters.items()}
+        self.a_bytes = [b""] * self.a.get_vocab_size()
+        for token, number in self.a.get_vocab(with_added_tokens=False).items():
+            self.a_bytes[number] = bytes(value[c] for c in token)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(names)]
-        if max(max(self.a_bytes), len(names) - 1) >> ID_BITS:
+        self.a_length, self.b_length = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
+        if max(len(self.a_bytes), len(self.b_bytes)) > 1 << ID_BITS:
             raise ValueError(f"token ids must be below {1 << ID_BITS}")
-        # Words can be aligned by themselves unless a piece spans the start of one.
+        # A text can be tokenised by words unless a piece spans the start of one.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in names)
 
-    def _aligned(self, text: str, a: list[int], b: list[int]) -> Aligned | None:
-        a_bytes, b_bytes = [self.a_bytes.get(t, b"") for t in a], [self.b_bytes[t] for t in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == text.encode():
-            return None
-        return align(a, b, a_bytes, b_bytes)
-
-    def __missing__(self, word: str) -> Aligned | None:
-        text, b = f" {word}", self.b.encode(word)
-        if word[:1] == "\n":
-            text, b = word, b[1:]  # without the space that side B adds
-        found = self._aligned(text, self.a.encode(text, add_special_tokens=False).ids, b)
-        if len(word) <= 40:
-            self[word] = found
-        return found
-
-    def whole(self, text: str) -> Aligned | None:
-        """Alignment of a text in one piece."""
-        spaced = f" {text}"
-        return self._aligned(spaced, self.a.encode(spaced, add_special_tokens=False).ids, self.b.encode(text))
-
-    def text(self, text: str) -> Aligned | None:
-        """Alignment of a text, or None if it is empty or its tokens don't spell it."""
-        if not text:
-            return None
+    def _a_ids(self, text: str) -> list[int]:
+        parts = _LETTERS.fullmatch(text)
+        if not parts or max(text) >= "\u0250" or not parts[1].strip().isalpha():
+            return self.a.encode(text, add_special_tokens=False).ids
+        if parts[2] not in self.marks:
+            self.marks[parts[2]] = self.a.encode(parts[2], add_special_tokens=False).ids
+        letters = parts[1].encode().decode("latin-1").translate(self.characters)
+        return [t.id for t in self.spell(letters)] + self.marks[parts[2]]
+
+    def _checked(self, text: str, a: list[int], b: list[int]) -> Ids | None:
+        spelled = (b"".join([side[t] for t in ids]) for side, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+        return (array("I", a).tobytes(), array("I", b).tobytes()) if all(s == text.encode() for s in spelled) else None
+
+    def whole(self, text: str) -> Ids | None:
+        """Ids of a text, tokenised in one piece."""
+        return self._checked(f" {text}", self.a.encode(f" {text}", add_special_tokens=False).ids, self.b.encode(text)) if text else None
+
+    def _words(self, text: str) -> list[str]:
+        """Words of a text; none if it can't be tokenised by words."""
+        if not text or not self.by_word or text[0].isspace():
+            return []
+        if _SPACED.search(text):
+            return [w[1:] if w[0] == " " else w for w in _CUT.split(f" {text}")]
+        return text.replace("\n", " \n").split(" ")
+
+    def ids(self, texts: list[str]) -> list[Ids | None]:
+        """Ids of each text, or None where it is empty or its tokens don't spell it."""
         if len(self) > self.most_words:
             self.clear()
-        if not self.by_word or text[0].isspace():
-            return self.whole(text)
-        if _SPACED.search(text):
-            words = [w[1:] if w[0] == " " else w for w in _CUT.split(f" {text}")]
-        else:
-            words = text.replace("\n", " \n").split(" ")
-        found = [self[w] for w in words]
-        if None in found:
-            return self.whole(text)
-        numbers, groups, links = zip(*found)
-        return b"".join(numbers), ";".join(groups), b"".join(links)
+        split = [self._words(t) for t in texts]
+        new = list(set().union(*split) - self.keys())
+        for word, b in zip(new, self.b.encode(new, num_threads=1)):
+            # Side B adds a space, which a word after a line break doesn't have.
+            spaced, b = (word, b[1:]) if word[:1] == "\n" else (f" {word}", b)
+            self[word] = self._checked(spaced, self._a_ids(spaced), b)
+        out = []
+        for text, words in zip(texts, split):
+            found = [self[w] for w in words]
+            a, b = zip(*found) if found and None not in found else ((), ())
+            out.append((b"".join(a), b"".join(b)) if a else self.whole(text))
+        return out
+
+
+@lru_cache(maxsize=1)
+def pair_tokenizer(byte_level: str, pieces: bytes) -> PairTokenizer:
+    """The tokenizers of this process, so that the tasks it runs share the words they know."""
+    return PairTokenizer(byte_level, pieces)
+
+
+def pair_codes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Pairs as numbers, which order them by part, then by B id, then by A id."""
+    return ((b % PARTS << ID_BITS) + b // PARTS << ID_BITS) + a
+
+
+class Alignment:
+    """Aligned tokens of several texts, given the ids of both sides and the lengths of all tokens in bytes.
+
+    Both sides of a text spell the same bytes, so the texts can be aligned in one row.  Every stretch between two
+    neighbouring token ends, of whichever side, is one link.
+    """
+
+    def __init__(self, ids: list[Ids | None], a_length: np.ndarray, b_length: np.ndarray):
+        self.vocabulary = max(len(a_length), len(b_length))
+        a, b = (np.frombuffer(b"".join([i[side] for i in ids if i]), "<u4").astype(np.int64) for side in (0, 1))
+        a_end, b_end = np.cumsum(a_length[a]), np.cumsum(b_length[b])
+        ends = np.sort(np.concatenate([a_end, b_end]), kind="stable")
+        again = np.diff(ends, prepend=0) == 0  # both sides end a token here, so here ends a group
+        groups, ends = ends[again], ends[~again]
+        self.links = pair_codes(a[np.searchsorted(a_end, ends)], b[np.searchsorted(b_end, ends)])
+        # Tokens in the order in which they are written: each group's A tokens, then its B tokens.
+        a_group, b_group = np.searchsorted(groups, a_end), np.searchsorted(groups, b_end)
+        a_before, b_before = np.searchsorted(a_end, groups, side="right"), np.append(0, np.searchsorted(b_end, groups, side="right"))
+        self.written = np.empty(len(a) + len(b), np.int64)
+        self.written[np.arange(len(a)) + b_before[a_group]] = 3 * a + np.where(np.diff(a_group, append=-1), 1, 0)
+        self.written[np.arange(len(b)) + a_before[b_group]] = 3 * b + np.where(np.diff(b_group, append=-1), 2, 0)
+        n_a, n_b = (np.array([len(i[side]) // 4 if i else 0 for i in ids], np.int64) for side in (0, 1))
+        last = np.append(0, a_end)[np.cumsum(n_a)]  # where each text ends
+        self.tokens = np.cumsum(n_a + n_b)
+        self.numbers = {"n_a": n_a, "n_b": n_b, "n_groups": np.diff(np.searchsorted(groups, last, side="right"), prepend=0),
+                        "n_links": np.diff(np.searchsorted(ends, last, side="right"), prepend=0)}
+
+    def groups(self) -> Iterator[str]:
+        """Each text's groups, written like ``a1,a2|b1;a3|b2,b3``."""
+        low, names = 0, written_ids(self.vocabulary)
+        for high in self.tokens.tolist():
+            yield "".join(map(names.__getitem__, self.written[low:high].tolist()))[:-1]
+            low = high
 
 
 @lru_cache(maxsize=1)
-def aligner(byte_level: str, pieces: bytes) -> Aligner:
-    """The aligner of this process, so that the tasks it runs share the words they know."""
-    return Aligner(byte_level, pieces)
+def written_ids(vocabulary: int) -> list[str]:
+    return [f"{number}{mark}" for number in range(vocabulary) for mark in ",|;"]
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -154,15 +187,14 @@ def unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data[1:]), dtype=np.dtype(data[:1].decode())).astype(np.int64)
 
 
-def spill(links: list[bytes]) -> Iterator[dict]:
-    """The runs of a stretch of documents, given each document's links.
+def spill(links: np.ndarray, size: np.ndarray) -> Iterator[dict]:
+    """The runs of a stretch of documents, given the links of all and their number in each document.
 
     ``pairs`` and ``counts`` hold a run's pairs in order and how often each is linked;
     ``records`` the number of documents of each pair, ``places`` and ``times`` those documents and their links.
     """
     place_bits = 63 - 2 * ID_BITS - 5
-    size = np.array([len(d) // 8 for d in links])
-    keys = np.frombuffer(b"".join(links), "<i8") << place_bits | np.repeat(np.arange(len(links)), size)
+    keys = links << place_bits | np.repeat(np.arange(len(size)), size)
     keys.sort()
     first = np.flatnonzero(np.diff(keys, prepend=-1))
     times, keys = np.diff(first, append=len(keys)), keys[first]
@@ -204,21 +236,26 @@ def spilled(documents: DataFrame, byte_level_file: str, pieces_file: str, descri
         return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, run = aligner(*models.value), TaskContext.get().partitionId() << 32
+        words, run = pair_tokenizer(*models.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             sizes, low = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy()), 0
+
+            def reach(start: int, room: int) -> int:
+                return max(int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + room)), start + 1)
+
             while low < len(batch):
-                high = max(int(np.searchsorted(sizes, (sizes[low - 1] if low else 0) + STRETCH)), low + 1)
-                numbers, groups, links = [], [], []
-                for text in batch.column(1)[low:high].to_pylist():
-                    found = words.text(text or "")
-                    counted, spelled, linked = found or (b"", "", b"")
-                    numbers.append([*np.frombuffer(counted, "<i8").reshape(-1, 3).sum(axis=0).tolist(), len(linked) // 8])
-                    groups.append(describe(spelled) if found else "")
-                    links.append(linked)
-                yield rows({"run": np.full(high - low, run), "place": np.arange(high - low), "doc_id": batch.column(0)[low:high].cast(pa.int64()),
-                            "groups": groups, **dict(zip(own, zip(*numbers)))}, high - low)
-                runs = list(spill(links))
+                high, at, aligned, groups = min(reach(low, STRETCH), len(batch)), low, [], []
+                while at < high:
+                    until = min(reach(at, STRETCH // 8), high)
+                    ids = words.ids([t or "" for t in batch.column(1)[at:until].to_pylist()])
+                    own, at = Alignment(ids, words.a_length, words.b_length), until
+                    aligned.append((own.links, own.numbers))
+                    groups += [describe(g) if i else "" for i, g in zip(ids, own.groups())]
+                links, numbers = zip(*aligned)
+                numbers = {c: np.concatenate([n[c] for n in numbers]) for c in own.numbers}
+                yield rows({"run": np.full(high - low, run), "place": np.arange(high - low), "doc_id": batch.column(0)[low:high],
+                            "groups": groups, **numbers}, high - low)
+                runs = list(spill(np.concatenate(links), numbers["n_links"]))
                 yield rows({"run": np.full(len(runs), run), **{c: [r[c] for r in runs] for c in ("part", *of_runs)}}, len(runs))
                 low, run = high, run + 1
 

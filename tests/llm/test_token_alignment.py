@@ -17,9 +17,9 @@ def files():
 
 
 @pytest.fixture(scope="module")
-def aligner(files):
+def tokenizer(files):
     with open(files[0], encoding="utf-8") as a, open(files[1], "rb") as b:
-        return token_alignment.Aligner(a.read(), b.read())
+        return token_alignment.PairTokenizer(a.read(), b.read())
 
 
 def ranges(tokens, spelled):
@@ -27,14 +27,14 @@ def ranges(tokens, spelled):
     return list(zip(ends, ends[1:]))
 
 
-def plain(aligner, text):
+def plain(tokenizer, text):
     """Groups and links of a text, or None."""
-    a = aligner.a.encode(f" {text}", add_special_tokens=False).ids
-    b = aligner.b.encode(text or "")
-    whole = [b"".join(aligner.a_bytes[t] for t in a), b"".join(aligner.b_bytes[t] for t in b)]
+    a = tokenizer.a.encode(f" {text}", add_special_tokens=False).ids
+    b = tokenizer.b.encode(text or "")
+    whole = [b"".join(tokenizer.a_bytes[t] for t in a), b"".join(tokenizer.b_bytes[t] for t in b)]
     if not text or whole != [f" {text}".encode()] * 2:
         return None
-    own_a, own_b = ranges(a, aligner.a_bytes), ranges(b, aligner.b_bytes)
+    own_a, own_b = ranges(a, tokenizer.a_bytes), ranges(b, tokenizer.b_bytes)
     links = [(x, y) for x, (s, e) in zip(a, own_a) for y, (u, v) in zip(b, own_b) if s < v and u < e]
     cuts = sorted({e for _, e in own_a} & {e for _, e in own_b})
     groups = [f"{','.join(str(x) for x, (_, e) in zip(a, own_a) if low < e <= high)}|{','.join(str(y) for y, (_, e) in zip(b, own_b) if low < e <= high)}"
@@ -50,38 +50,38 @@ def made_up_texts(n):
     return texts + [rng.choice(spaces) + t.strip() for t in texts[:n // 4]] + [p + "." for p in parts] + [None, "", " ", "\n", "▁"]
 
 
-def test_words_are_aligned_as_in_the_whole_text(aligner):
-    assert aligner.by_word
-    aligned = 0
-    for text in made_up_texts(1500):
-        found, expected = aligner.text(text or ""), plain(aligner, text)
-        assert (found is None) == (expected is None), text
-        if found:
-            aligned += 1
-            n_a, n_b, groups, links = expected
-            assert np.frombuffer(found[0], "<i8").reshape(-1, 3).sum(axis=0).tolist() == [n_a, n_b, len(groups)], text
-            assert found[1] == ";".join(groups)
-            assert np.frombuffer(found[2], "<i8").tolist() == [token_alignment.pair_code(*p) for p in links]
-    assert aligned > 1000
+def test_texts_are_aligned_by_words_as_in_one_piece(tokenizer):
+    assert tokenizer.by_word
+    texts = made_up_texts(1500)
+    ids = tokenizer.ids([t or "" for t in texts])
+    aligned = token_alignment.Alignment(ids, tokenizer.a_length, tokenizer.b_length)
+    links, numbers = aligned.links.tolist(), zip(*(n.tolist() for n in aligned.numbers.values()))
+    for text, own, counts, groups in zip(texts, ids, numbers, aligned.groups()):
+        expected = plain(tokenizer, text)
+        assert (own is None) == (expected is None), text
+        n_a, n_b, wanted, pairs = expected or (0, 0, [], [])
+        assert counts == (n_a, n_b, len(wanted), len(pairs)), text
+        assert groups == ";".join(wanted)
+        assert links[:len(pairs)] == [int(token_alignment.pair_codes(*p)) for p in pairs]
+        del links[:len(pairs)]
+    assert not links and sum(i is not None for i in ids) > 1000
 
 
 @pytest.mark.parametrize("fan_in, stretch", [(256, 8 << 20), (3, 400)])
-def test_counts_over_the_whole_corpus(spark, files, aligner, monkeypatch, fan_in, stretch):
+def test_counts_over_the_whole_corpus(spark, files, tokenizer, monkeypatch, fan_in, stretch):
     monkeypatch.setattr(token_alignment, "FAN_IN", fan_in)  # the smaller value takes several levels
     monkeypatch.setattr(token_alignment, "STRETCH", stretch)
-    texts = made_up_texts(300) + ["the same text"] * 3 + ["word the " * 3000]
+    texts = made_up_texts(300) + ["the same text"] * 3 + ["word the " * 600]
     rows = [(9007199254740993 + i if i % 50 else None, t, i) for i, t in enumerate(texts)]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, part long")
     got = token_alignment.align_documents(frame, *files).collect()
-    expected = [(r[0], plain(aligner, r[1]) if len(r[1] or "") < 20_000 else None) for r in rows[:-1]]
-    long = aligner.whole(rows[-1][1])
-    long_links = [(c & (1 << 18) - 1, ((c >> 18) & (1 << 18) - 1) * 32 + (c >> 36)) for c in np.frombuffer(long[2], "<i8").tolist()]
-    counts = Counter(p for _, e in expected if e for p in e[3]) + Counter(long_links)
+    expected = [(doc, plain(tokenizer, text)) for doc, text, _ in rows]
+    counts = Counter(p for _, e in expected if e for p in e[3])
     highest = Counter()
     for (_, b), n in counts.items():
         highest[b] = max(highest[b], n)
     want = Counter()
-    for doc, e in [*expected, (rows[-1][0], (*np.frombuffer(long[0], "<i8").tolist()[:2], long[1].split(";"), long_links))]:
+    for doc, e in expected:
         n_a, n_b, groups, links = e or (0, 0, [], [])
         want[doc, n_a, n_b, len(groups), len(links), sum(counts[p] == highest[p[1]] for p in links), sum(counts[p] for p in links), ";".join(groups)] += 1
     assert Counter(tuple(r) for r in got) == want
