@@ -17,6 +17,19 @@ def to_int(col: Column | str) -> Column:
     return F.col(col).try_cast("int") if isinstance(col, str) else col.try_cast("int")
 
 
+def floor_hundredths(col: Column | str) -> Column:
+    """A decimal number written as text, times 100 and rounded down to an int.
+
+    Works on the digits as written, so no rounding of the number itself can move it across a
+    boundary, however many digits it has.  Text that isn't such a number gives NULL.
+    """
+    number = r"^([+-]?)([0-9]+)(?:\.([0-9]*))?$"
+    sign, whole, fraction = (F.regexp_extract(col, number, g) for g in (1, 2, 3))
+    size = F.concat(whole, F.rpad(F.substring(fraction, 1, 2), 2, "0")).try_cast("int")
+    beyond = F.substring(fraction, 3, 1_000_000).rlike("[1-9]").cast("int")
+    return F.when(sign == "-", -size - beyond).otherwise(size)
+
+
 def to_date(col: Column | str, pattern: str) -> Column:
     """Text to date with a datetime pattern; impossible dates give NULL."""
     return F.try_to_date(col, pattern)
@@ -45,6 +58,11 @@ def year_range(col: Column | str, year: int) -> Column:
     )
 
 
+def format_date(col: Column | str, pattern: str) -> Column:
+    """A date written as text with a datetime pattern, such as ``yyyy`` or ``M``; NULL stays NULL."""
+    return F.date_format(col, pattern)
+
+
 def epoch_seconds_utc(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz`` wall-clock time read as UTC."""
     return F.unix_timestamp(ts.cast("timestamp_ntz"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.functions.parse import epoch_seconds_utc, iso_text, to_date, to_int, to_wall_clock, year_range
+from fieldbook.functions.parse import epoch_seconds_utc, floor_hundredths, format_date, iso_text, to_date, to_int, to_wall_clock, year_range
 from fieldbook.operators.dedup import count_copies
 from fieldbook.operators.ranking import dense_rank_desc, number_distinct, top_with_ties
 from fieldbook.operators.sketches import approx_distinct, approx_quantiles
@@ -205,8 +205,60 @@ def calls_save_answers(spark: SparkSession, tables_dir: str, out: str | None = N
     return result
 
 
+# ---------------------------------------------------------------- archive
+
+def save_monthly_archive(spark: SparkSession, tables_dir: str, out: str, year_pattern: str = "yyyy",
+                         month_pattern: str = "M") -> DataFrame:
+    """Write the typed calls with one folder for each month, named by the formatted call date, and read them back.
+
+    The archive at ``out`` is replaced as a whole.  Calls without a date have a folder of their own.
+    The folder names come back as text, as formatted.
+    """
+    calls = typed_calls(spark, tables_dir)
+    dated = calls.withColumns({"CallDateYear": format_date("CallDate", year_pattern), "CallDateMonth": format_date("CallDate", month_pattern)})
+    sinks.partitioned_parquet_sink(dated, out, ["CallDateYear", "CallDateMonth"])
+    return spark.read.schema(dated.schema).parquet(out)
+
+
+def calls_monthly_archive(spark: SparkSession, tables_dir: str, year_pattern: str = "yyyy", month_pattern: str = "M",
+                          out: str | None = None) -> DataFrame:
+    """Archive the calls by month; confirm each folder with the rows and dates read back from it."""
+    archive = save_monthly_archive(spark, tables_dir, out or work_dir(spark, "calls_archive"), year_pattern, month_pattern)
+    return archive.groupBy("CallDateYear", "CallDateMonth").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("CallDate").alias("first_date"), F.max("CallDate").alias("last_date"))
+
+
 # ---------------------------------------------------------------- more call reports
 
+def calls_response_sla(spark: SparkSession, tables_dir: str, target: float = 5, typed_dir: str | None = None) -> DataFrame:
+    """Share of each battalion's dispatches of a year that arrived within ``target`` minutes.
+
+    A dispatch whose row came again counts once.  Where its delay was corrected the largest counts,
+    since the export doesn't say which row is the latest.
+    """
+    rows = typed_calls(spark, tables_dir, typed_dir).where(F.col("CallDate").isNotNull() & F.col("Delay").isNotNull())
+    settled = rows.groupBy("Battalion", F.year("CallDate").alias("CallYear"), "RowID").agg(F.max("Delay").alias("Delay"))
+    counted = settled.groupBy("Battalion", "CallYear").agg(
+        F.count(F.lit(1)).alias("dispatches"), F.count_if(F.col("Delay") <= target).alias("within_target"))
+    return counted.withColumn("share", F.col("within_target") / F.col("dispatches"))
+
+
+# Location text such as ``(37.770000, -122.445572)``.
+LOCATION = r"^\s*\(\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*,\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*\)\s*$"
+
+
+def calls_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents and calls in each cell of a grid of hundredths of a degree.
+
+    Each is counted once a cell, however many units were sent.  Rows without a readable location are left out.
+    """
+    placed = raw_calls(spark, tables_dir).select(
+        floor_hundredths(F.regexp_extract("Location", LOCATION, 1)).alias("lat_cell"),
+        floor_hundredths(F.regexp_extract("Location", LOCATION, 2)).alias("lon_cell"), "IncidentNumber", "CallNumber")
+    return placed.where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull()).groupBy("lat_cell", "lon_cell").agg(
+        F.count_distinct("IncidentNumber").alias("incidents"), F.count_distinct("CallNumber").alias("calls"))
+
+
 def calls_neighborhood_ordinal(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
     """Each neighbourhood's ordinal (ascending, NULL first) and its call count."""
     counts = typed_calls(spark, tables_dir, typed_dir).groupBy("Neighborhood").agg(F.count(F.lit(1)).alias("calls"))
@@ -375,6 +427,31 @@ FROM fire_calls
 
 CALLS_INGEST_SQL = TYPED_CALLS_SQL
 
+CALLS_MONTHLY_ARCHIVE_SQL = f"""
+WITH c AS ({TYPED_CALLS_SQL})
+SELECT strftime(CallDate, '%Y') AS CallDateYear, strftime(CallDate, '%-m') AS CallDateMonth, count(*) AS row_count,
+       min(CallDate) AS first_date, max(CallDate) AS last_date
+FROM c GROUP BY 1, 2
+"""
+
+CALLS_RESPONSE_SLA_SQL = f"""
+WITH c AS ({TYPED_CALLS_SQL}),
+d AS (SELECT Battalion, year(CallDate) AS CallYear, RowID, max(Delay) AS Delay
+      FROM c WHERE CallDate IS NOT NULL AND Delay IS NOT NULL GROUP BY ALL)
+SELECT Battalion, CAST(CallYear AS INTEGER) AS CallYear, count(*) AS dispatches, count(*) FILTER (Delay <= 5) AS within_target,
+       count(*) FILTER (Delay <= 5) / count(*) AS share
+FROM d GROUP BY ALL
+"""
+
+CALLS_HOTSPOTS_SQL = r"""
+WITH p AS (SELECT regexp_extract(Location, '^\s*\(\s*([+-]?\d+(?:\.\d+)?)\s*,\s*([+-]?\d+(?:\.\d+)?)\s*\)\s*$', ['lat', 'lon']) AS place,
+                  IncidentNumber, CallNumber FROM fire_calls)
+SELECT CAST(floor(CAST(place.lat AS DECIMAL(38, 20)) * 100) AS INTEGER) AS lat_cell,
+       CAST(floor(CAST(place.lon AS DECIMAL(38, 20)) * 100) AS INTEGER) AS lon_cell,
+       count(DISTINCT IncidentNumber) AS incidents, count(DISTINCT CallNumber) AS calls
+FROM p WHERE place.lat <> '' GROUP BY 1, 2
+"""
+
 CALLS_TYPES_SQL = f"""
 WITH c AS ({TYPED_CALLS_SQL})
 SELECT DISTINCT CallType FROM c WHERE year(CallDate) = 2018

@@ -7,13 +7,14 @@ Raw input: ``bike_trips`` with start and stop times as ``M/d/yyyy H:mm`` text
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from fieldbook.functions.parse import to_wall_clock
 from fieldbook.operators.materialize import materialize
 from fieldbook.operators.ranking import top_k
+from fieldbook.operators.sequence import successive
 from fieldbook.operators.stats import grouped_exact_median, null_safe_condition
 from fieldbook.session import work_dir
 from fieldbook.sources import files, sinks
@@ -137,6 +138,41 @@ def trips_station_name_changes(spark: SparkSession, tables_dir: str) -> DataFram
     return multi.select("station_id", F.col("_pairs.name").alias("names"), F.col("_pairs.n").alias("trips_per_name"))
 
 
+def trips_station_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes that each station must hold at the start of a day so that no rider finds it empty.
+
+    Trips are first added up by station and minute, so a station's day has at most 1,440 rows to run
+    through in order.  Within a minute all departures come before all arrivals.
+    """
+    trips = typed_trips(spark, tables_dir)
+
+    def ends(station: str, time: str, departures: int) -> DataFrame:
+        return trips.where(F.col(time).isNotNull()).select(
+            F.col(station).alias("station_id"), F.to_date(time).alias("trip_date"), (F.hour(time) * 60 + F.minute(time)).alias("minute"),
+            F.lit(departures).alias("d"), F.lit(1 - departures).alias("a"))
+
+    moves = ends("from_station_id", "starttime", 1).unionByName(ends("to_station_id", "stoptime", 0))
+    minutes = moves.groupBy("station_id", "trip_date", "minute").agg(F.sum("d").alias("d"), F.sum("a").alias("a"))
+    so_far = Window.partitionBy("station_id", "trip_date").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    missing = F.sum(F.col("d") - F.col("a")).over(so_far) + F.col("a")  # before the minute's arrivals
+    return minutes.withColumn("missing", missing).groupBy("station_id", "trip_date").agg(
+        F.sum("d").alias("departures"), F.sum("a").alias("arrivals"), F.greatest(F.max("missing"), F.lit(0)).alias("bikes_needed"))
+
+
+def trips_bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes carried out of and into each station between rentals.
+
+    A bike was carried when its next trip starts at another station than the one where its last trip ended.
+    """
+    trips = typed_trips(spark, tables_dir).where(F.col("starttime").isNotNull())
+    follow = successive(trips, "bikeid", ["starttime", "trip_id"], F.to_date("starttime"), last="to_station_id", next="from_station_id")
+    carried = follow.where(F.col("last") != F.col("next"))
+    ends = carried.select(F.inline(F.array(
+        F.struct(F.col("last").alias("station_id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+        F.struct(F.col("next").alias("station_id"), F.lit(0).alias("o"), F.lit(1).alias("i")))))
+    return ends.groupBy("station_id").agg(F.sum("o").alias("carried_out"), F.sum("i").alias("carried_in"))
+
+
 TYPED_TRIPS_SQL = """
 SELECT trip_id, try_strptime(starttime, '%-m/%-d/%Y %-H:%M') AS starttime,
        try_strptime(stoptime, '%-m/%-d/%Y %-H:%M') AS stoptime, bikeid, tripduration, from_station_id,
@@ -146,6 +182,25 @@ FROM bike_trips
 
 INGEST_SQL = TYPED_TRIPS_SQL
 
+STATION_STOCK_SQL = f"""
+WITH t AS ({TYPED_TRIPS_SQL}),
+e AS (SELECT from_station_id AS station_id, starttime AS moment, 0 AS arrival FROM t WHERE starttime IS NOT NULL
+      UNION ALL SELECT to_station_id, stoptime, 1 FROM t WHERE stoptime IS NOT NULL),
+r AS (SELECT *, sum(1 - 2 * arrival) OVER (PARTITION BY station_id, CAST(moment AS DATE) ORDER BY moment, arrival
+                                           ROWS UNBOUNDED PRECEDING) AS missing FROM e)
+SELECT station_id, CAST(moment AS DATE) AS trip_date, count(*) FILTER (arrival = 0) AS departures,
+       count(*) FILTER (arrival = 1) AS arrivals, CAST(greatest(max(missing), 0) AS BIGINT) AS bikes_needed
+FROM r GROUP BY 1, 2
+"""
+
+BIKE_RELOCATIONS_SQL = f"""
+WITH t AS ({TYPED_TRIPS_SQL}),
+p AS (SELECT from_station_id AS next, lag(to_station_id) OVER (PARTITION BY bikeid ORDER BY starttime, trip_id) AS last
+      FROM t WHERE starttime IS NOT NULL),
+m AS (SELECT unnest([last, next]) AS station_id, unnest([1, 0]) AS o FROM p WHERE last <> next)
+SELECT station_id, CAST(sum(o) AS BIGINT) AS carried_out, CAST(sum(1 - o) AS BIGINT) AS carried_in FROM m GROUP BY 1
+"""
+
 STATION_COUNTS_SQL = """
 WITH e AS (SELECT from_station_id AS station_id, 1 AS d, 0 AS a FROM bike_trips
            UNION ALL SELECT to_station_id, 0, 1 FROM bike_trips)

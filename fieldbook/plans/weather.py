@@ -15,7 +15,7 @@ cutting the text again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, DoubleType, FloatType, IntegerType, StringType, StructField, StructType,
@@ -109,13 +109,14 @@ def save_typed_observations(spark: SparkSession, tables_dir: str, out: str) -> D
     """Parse every raw line once and store the observations partitioned by year and month.
 
     Analyses then read the typed table (``typed_dir=out``) instead of cutting
-    text again.  Rows without a date go to the default partition.
+    text again.  Rows without a date go to the default partition.  A month
+    gets as many files as its rows fill, however many tasks parse them.
     """
     parsed = observations(spark, tables_dir).withColumns({
         "ObservationYear": F.year("ObservationDate"),
         "ObservationMonth": F.month("ObservationDate"),
     })
-    parsed.write.mode("overwrite").partitionBy("ObservationYear", "ObservationMonth").parquet(out)
+    sinks.partitioned_parquet_sink(parsed, out, ["ObservationYear", "ObservationMonth"])
     return spark.read.parquet(out)
 
 
@@ -338,6 +339,18 @@ def weather_month_stats(spark: SparkSession, tables_dir: str, month: int = 2,
     return rows.agg(*temperature_stats())
 
 
+def weather_month_stats_stored(spark: SparkSession, tables_dir: str, month: int = 2, lo: float = TEMPERATURE_LOW,
+                               hi: float = TEMPERATURE_HIGH, out: str | None = None) -> DataFrame:
+    """Save the typed observations, then answer :func:`weather_month_stats` from the saved table.
+
+    For further months, pass the saved table to the analyses as ``typed_dir=out``: they read
+    only that month's folders and never the raw lines.
+    """
+    path = _output(spark, out, "weather_typed")
+    save_typed_observations(spark, tables_dir, path)
+    return weather_month_stats(spark, tables_dir, month, lo, hi, typed_dir=path)
+
+
 def weather_save_answers(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Save each February statistic as its own one-row Parquet table; return them read back.
 
@@ -504,6 +517,19 @@ def weather_approx_median_by_station(spark: SparkSession, tables_dir: str, month
     )
 
 
+def weather_reporting_gaps(spark: SparkSession, tables_dir: str, days: int = 30, typed_dir: str | None = None) -> DataFrame:
+    """Periods of at least ``days`` days in which a station site (station and WBAN) reported nothing.
+
+    Repeats are dropped first, so the ordered step sees one row for each site and
+    observed day, even for the busiest site.
+    """
+    obs = observations(spark, tables_dir, typed_dir).where(F.col("ObservationDate").isNotNull())
+    observed = obs.select("WeatherStation", "WBAN", F.col("ObservationDate").alias("LastBefore")).distinct()
+    following = F.lead("LastBefore").over(Window.partitionBy("WeatherStation", "WBAN").orderBy("LastBefore"))
+    gaps = observed.withColumn("FirstAfter", following).withColumn("GapDays", F.datediff("FirstAfter", "LastBefore") - 1)
+    return gaps.where(F.col("GapDays") >= days)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # The nineteen observation columns cut from weather_lines, written out by hand
@@ -539,6 +565,14 @@ OBSERVATION_LIST_SQL = (
     "AirTemperature, ATQualityCode, DewPoint, DPQualityCode, AtmosphericPressure, APQualityCode"
 )
 
+REPORTING_GAPS_SQL = f"""
+WITH days AS (SELECT DISTINCT WeatherStation, WBAN, ObservationDate AS day FROM ({OBSERVATIONS_SQL}) WHERE ObservationDate IS NOT NULL),
+pairs AS (SELECT WeatherStation, WBAN, day AS LastBefore,
+                 lead(day) OVER (PARTITION BY WeatherStation, WBAN ORDER BY day) AS FirstAfter FROM days)
+SELECT WeatherStation, WBAN, LastBefore, FirstAfter, CAST(FirstAfter - LastBefore - 1 AS INTEGER) AS GapDays
+FROM pairs WHERE FirstAfter - LastBefore > 30
+"""
+
 INGEST_SQL = f"WITH obs AS ({OBSERVATIONS_SQL}) SELECT {OBSERVATION_LIST_SQL} FROM obs"
 
 MONTH_STATS_SQL = f"""

@@ -35,6 +35,20 @@ def create_table_as(spark: SparkSession, table: str, query_view: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet AS SELECT * FROM {query_view}")
 
 
+def managed_table(df: DataFrame, name: str) -> None:
+    """Save ``df`` as a managed Parquet table, replacing an earlier one of that name."""
+    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+
+
+def database_tables(spark: SparkSession, prefix: str = "") -> list[tuple[str, str]]:
+    """(database, table) of every table in the databases whose names start with ``prefix``.
+
+    Temporary views belong to no database and are left out.
+    """
+    databases = [d.name for d in spark.catalog.listDatabases() if d.name.startswith(prefix.lower())]
+    return [(d, t.name) for d in databases for t in spark.catalog.listTables(d) if not t.isTemporary]
+
+
 LISTING_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
     StructField("column_name", StringType(), False),
