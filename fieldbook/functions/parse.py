@@ -27,7 +27,7 @@ def floor_hundredths(col: Column | str) -> Column:
     sign, whole, fraction = (F.regexp_extract(col, number, g) for g in (1, 2, 3))
     size = F.concat(whole, F.rpad(F.substring(fraction, 1, 2), 2, "0")).try_cast("int")
     beyond = F.substring(fraction, 3, 1_000_000).rlike("[1-9]").cast("int")
-    return F.when(sign == "-", -size - beyond).otherwise(size)
+    return F.when(whole != "", F.when(sign == "-", -size - beyond).otherwise(size))
 
 
 def to_date(col: Column | str, pattern: str) -> Column:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fieldbook.plans import calls, candy, flights, trips, weather
+from fieldbook.plans import calls, candy, flights, publish, trips, weather
 
 from .helpers import canonical, duckdb_rows, spark_rows
 
@@ -71,6 +71,14 @@ CASES = [
     (weather.weather_station_positions, weather.STATION_POSITIONS_SQL),
     (calls.calls_watch_date_check, calls.CALLS_WATCH_DATE_CHECK_SQL),
     (trips.trips_duration_mismatch, trips.DURATION_MISMATCH_SQL),
+    (trips.trips_station_stock, trips.STATION_STOCK_SQL),
+    (trips.trips_bike_relocations, trips.BIKE_RELOCATIONS_SQL),
+    (weather.weather_month_stats_stored, weather.MONTH_STATS_SQL),
+    (weather.weather_reporting_gaps, weather.REPORTING_GAPS_SQL),
+    (calls.calls_monthly_archive, calls.CALLS_MONTHLY_ARCHIVE_SQL),
+    (calls.calls_response_sla, calls.CALLS_RESPONSE_SLA_SQL),
+    (calls.calls_hotspots, calls.CALLS_HOTSPOTS_SQL),
+    (publish.catalog_publish, publish.PUBLISH_SQL),
 ]
 
 
