@@ -30,7 +30,11 @@ from fieldbook.llm.sampling import bounded_sample
 CLASSES = 64
 GRAMS = CLASSES + CLASSES**2 + CLASSES**3
 _ASCII = np.array([ord(chr(c).lower()) - 96 if chr(c).isalpha() else 0 for c in range(128)], dtype=np.int32)
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; signs such as ½ and ② are none."""
+    return any(map(str.isalpha, text))
 
 
 def gram_numbers(text: str, seen: np.ndarray | None = None) -> np.ndarray:
@@ -62,7 +66,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         names, scores = ["und"] * len(texts), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if self.languages and t is not None and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if self.languages and t is not None and has_letter(t)]
         seen = np.zeros(GRAMS, dtype=bool)
         for part in range(0, len(known), 256):
             some = known[part:part + 256]
@@ -103,7 +107,7 @@ def train(labelled: DataFrame, per_language: int = 500, landmarks: int = 200) ->
 
     def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[[bool(_LETTER.search(t)) for t in batch["text"]]]
+            batch = batch[[has_letter(t) for t in batch["text"]]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "grams": [gram_numbers(t).tobytes() for t in batch["text"]]})
 
     chosen = bounded_sample(usable, "doc_id", per_language, within="lang")

@@ -171,9 +171,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, most: float = 0.5) -> DataFrame:
-    """The documents that score below ``most``, with all their columns."""
-    def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[[model.score(t) < most for t in batch["text"]]]
+    """The documents that score below ``most``, with all their columns as they are: only texts are sent to Python."""
+    def scores(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(t) for t in texts], dtype=float)
 
-    return documents.mapInPandas(clean, documents.schema)
+    return documents.where(F.pandas_udf(scores, "double")("text") < most)

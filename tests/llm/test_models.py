@@ -67,7 +67,7 @@ def test_languages_of_held_out_texts(spark):
     words = {"en": "the and thing with where every", "de": "der und nicht schön wenn jeder", "es": "el los qué donde señor cada"}
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices(words[lang].split(), k=12)), lang) for i, lang in enumerate(itertools.islice(itertools.cycle(words), 150))]
-    frame = spark.createDataFrame([*rows, (900, None, "en"), (901, "123 !", "de"), (902, "the", None)], "doc_id bigint, text string, lang string")
+    frame = spark.createDataFrame([*rows, (900, None, "en"), (901, "123 ½ ②!", "de"), (902, "the", None)], "doc_id bigint, text string, lang string")
     model = language_id.train(frame.where("doc_id < 90 or doc_id >= 900"))
     got = {r.doc_id: r for r in language_id.predict_languages(frame, model).collect()}
     assert all(got[d].lang_pred == lang for d, _, lang in rows if d >= 90)
@@ -93,6 +93,8 @@ def test_toxicity_does_not_react_to_group_names(spark):
     assert fair.score("you idiot") >= 0.5 > fair.score("hello there") and 0 <= fair.score(None) < 0.5
     kept = toxicity.drop_toxic(frame, fair)
     assert kept.columns == frame.columns and {r.toxic for r in kept.collect()} == {0}
+    large = spark.createDataFrame([(9007199254740993, "hello there", 9007199254740993), (None, None, None), (3, "you idiot", 4)], "doc_id bigint, text string, n_chars bigint")
+    assert {tuple(r) for r in toxicity.drop_toxic(large, fair).collect()} == {(9007199254740993, "hello there", 9007199254740993), (None, None, None)}
     assert toxicity.train(frame.where("toxic = 0")).score("idiot") < 0.01
 
 
