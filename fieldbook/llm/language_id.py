@@ -15,7 +15,6 @@ learned from; repeated rows are judged each; extra columns are ignored.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 

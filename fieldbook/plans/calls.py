@@ -9,11 +9,15 @@ scan of the typed table.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions.parse import epoch_seconds_utc, floor_hundredths, format_date, iso_text, to_date, to_int, to_wall_clock, year_range
 from fieldbook.operators.dedup import count_copies
+from fieldbook.operators.materialize import materialize
 from fieldbook.operators.ranking import dense_rank_desc, number_distinct, top_with_ties
 from fieldbook.operators.sketches import approx_distinct, approx_quantiles
 from fieldbook.operators.stats import grouped_exact_median, pearson
@@ -21,6 +25,9 @@ from fieldbook.session import work_dir
 from fieldbook.sources import files, sinks
 from fieldbook.sources.tables import read_table
 
+if TYPE_CHECKING:
+    from pyspark.ml import PipelineModel
+
 # Text patterns of the call export.
 DATE_PATTERN = "MM/dd/yyyy"
 TIMESTAMP_PATTERN = "MM/dd/yyyy hh:mm:ss a"
@@ -192,11 +199,15 @@ SIX_ANSWERS = {
 
 
 def calls_save_answers(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Answer the six call questions, save each as a Parquet table and count each read back."""
+    """Answer the six call questions, save each as a Parquet table and count each read back.
+
+    The export is parsed once, into ``<out>/typed``, from which all six are answered.
+    """
     base = out or work_dir(spark, "calls_answers")
+    calls_ingest(spark, tables_dir, f"{base}/typed")
     parts = []
     for name, job in SIX_ANSWERS.items():
-        sinks.parquet_sink(job(spark, tables_dir), f"{base}/{name}")
+        sinks.parquet_sink(job(spark, tables_dir, typed_dir=f"{base}/typed"), f"{base}/{name}")
         back = spark.read.parquet(f"{base}/{name}")
         parts.append(back.agg(F.lit(name).alias("answer"), F.count(F.lit(1)).alias("rows")))
     result = parts[0]
@@ -358,27 +369,38 @@ def calls_delay_features(calls: DataFrame) -> DataFrame:
     )
 
 
-def fit_delay_model(train: DataFrame, max_iter: int = 50, reg: float = 0.1):
+@dataclass(frozen=True)
+class DelayModel:
+    """A fitted pipeline for log(1 + delay), and the factor that turns its results into mean delays."""
+
+    pipeline: PipelineModel
+    factor: float
+
+
+def fit_delay_model(train: DataFrame, max_iter: int = 50, reg: float = 0.1) -> DelayModel:
     """Fit a regularised linear regression of log(1 + delay) on one-hot call features and the hour.
 
     Delays have a long tail, so the model works on the log scale, where a few
     extreme waits do not dominate the fit.  The hour enters as a categorical
-    feature so the model can learn a non-linear daily profile.
+    feature so the model can learn a non-linear daily profile.  Turned back into
+    minutes, a mean on the log scale is less than the mean delay; the factor by
+    which it falls short on the training rows makes up for that.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in FEATURE_TEXT]
-    hour_ix = StringIndexer(inputCol="hour_text", outputCol="hour_ix", handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in FEATURE_TEXT] + ["hour_ix"],
-                            outputCols=[f"{c}_oh" for c in FEATURE_TEXT] + ["hour_oh"], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in FEATURE_TEXT] + ["hour_oh", "priority"],
-                                outputCol="features")
+    texts = [*FEATURE_TEXT, "hour_text"]
+    numbered, coded = [f"{c}_ix" for c in texts], [f"{c}_oh" for c in texts]
+    indexer = StringIndexer(inputCols=texts, outputCols=numbered, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=numbered, outputCols=coded, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*coded, "priority"], outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="log_delay", predictionCol="predicted_log_delay",
                              maxIter=max_iter, regParam=reg, elasticNetParam=0.0)
-    pipeline = Pipeline(stages=[*indexers, hour_ix, encoder, assembler, model])
-    return pipeline.fit(_model_input(train))
+    rows = _model_input(train)
+    fitted = Pipeline(stages=[indexer, encoder, assembler, model]).fit(rows)
+    factor = fitted.transform(rows).agg(F.avg(1 + F.col("Delay")) / F.avg(F.exp("predicted_log_delay"))).first()[0]
+    return DelayModel(fitted, factor)
 
 
 def _model_input(features: DataFrame) -> DataFrame:
@@ -386,10 +408,10 @@ def _model_input(features: DataFrame) -> DataFrame:
             .withColumn("log_delay", F.log1p("Delay")))
 
 
-def score_delays(model, features: DataFrame) -> DataFrame:
+def score_delays(model: DelayModel, features: DataFrame) -> DataFrame:
     """Predictions for every row of ``features``: log scale and minutes."""
-    scored = model.transform(_model_input(features))
-    return scored.withColumn("predicted_delay", F.expm1("predicted_log_delay"))
+    scored = model.pipeline.transform(_model_input(features))
+    return scored.withColumn("predicted_delay", F.greatest(model.factor * F.exp("predicted_log_delay") - 1, F.lit(0.0)))
 
 
 def calls_delay_regression(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2,
@@ -402,7 +424,8 @@ def calls_delay_regression(spark: SparkSession, tables_dir: str, test_fraction:
     """
     features = calls_delay_features(typed_calls(spark, tables_dir))
     bucket = F.abs(F.xxhash64(F.col("RowID"), F.lit(seed))) % 1000
-    features = features.withColumn("held_out", bucket < int(test_fraction * 1000))
+    # Stored, since fitting reads the features several times.
+    features = materialize(features.withColumn("held_out", bucket < int(test_fraction * 1000)), "delay_features")
     train = features.where(F.col("Delay").isNotNull() & ~F.col("held_out"))
     model = fit_delay_model(train)
     scored = score_delays(model, features)

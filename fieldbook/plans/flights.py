@@ -147,10 +147,14 @@ def flights_time_parts(spark: SparkSession, tables_dir: str, year: int = DEFAULT
 def flights_origin_period(spark: SparkSession, tables_dir: str, origin: str = "ORD", month: int = 3,
                           first_day: int = 1, last_day: int = 15, year: int = DEFAULT_YEAR,
                           view: str | None = None) -> DataFrame:
-    """Flights from one origin within an inclusive day range of a month, as a named view."""
+    """Flights from one origin within an inclusive day range of a month, as a named view.
+
+    Days are also compared as text, which the scan can use to skip rows before dates are parsed.
+    """
     ts = departure_time(F.col("date"), year)
+    days = F.col("date").between(f"{month:02d}{first_day:02d}", f"{month:02d}{last_day:02d}~")
     rows = raw_flights(spark, tables_dir).where(
-        (F.col("origin") == origin) & (F.month(ts) == month) & F.dayofmonth(ts).between(first_day, last_day)
+        days & (F.col("origin") == origin) & (F.month(ts) == month) & F.dayofmonth(ts).between(first_day, last_day)
     ).select(*BASE_COLUMNS)
     view = view or f"flights_{origin.lower()}_m{month:02d}_d{first_day:02d}_{last_day:02d}"
     rows.createOrReplaceTempView(view)

@@ -231,12 +231,11 @@ def weather_decade_convert(spark: SparkSession, tables_dir: str, out: str | None
                            storage_settings: dict[str, str] | None = None, layout: str = "named") -> DataFrame:
     """Convert each decade file into its own CSV folder and Parquet folder; count each read back.
 
-    The text is cut once: all lines are parsed in one scan and written
-    partitioned by ``source_file``.  With ``layout="named"`` (the default)
-    each decade is then copied from its own partition (a pruned read) to
+    Every line is cut once, for the Parquet folder; the CSV folder is written from that.
+    With ``layout="named"`` (the default) the folders are called
     ``<decade>-parquet`` and ``<decade>-csv`` (``30.txt`` gives ``30-parquet``
-    and ``30-csv``).  With ``layout="partitioned"`` the partitioned Parquet
-    folder and one partitioned CSV folder are the output, which saves a copy.
+    and ``30-csv``).  With ``layout="partitioned"`` there is one Parquet and one CSV folder for
+    all decades, both partitioned by ``source_file``.
 
     ``out`` may be an ``s3a://`` location; ``storage_settings`` (see
     :func:`fieldbook.sources.object_store.s3a_settings`) then supplies the
@@ -245,12 +244,11 @@ def weather_decade_convert(spark: SparkSession, tables_dir: str, out: str | None
     if storage_settings:
         object_store.apply_s3a_settings(spark, storage_settings)
     base = _output(spark, out, "weather_decades")
-    parsed = parse_observations(raw_lines(spark, tables_dir), keep=("source_file",))
-    by_decade = f"{base}/parquet" if layout == "partitioned" else f"{base}/_by_decade"
-    sinks.parquet_sink(parsed, by_decade, partition_by=["source_file"])
-    schema = StructType(OBSERVATION_SCHEMA.fields + [StructField("source_file", StringType(), True)])
+    lines = raw_lines(spark, tables_dir)
     if layout == "partitioned":
-        typed = spark.read.schema(schema).parquet(by_decade)
+        schema = StructType(OBSERVATION_SCHEMA.fields + [StructField("source_file", StringType(), True)])
+        sinks.parquet_sink(parse_observations(lines, keep=("source_file",)), f"{base}/parquet", partition_by=["source_file"])
+        typed = spark.read.schema(schema).parquet(f"{base}/parquet")
         sinks.csv_sink(typed, f"{base}/csv", partition_by=["source_file"])
         counts = []
         for fmt in ("csv", "parquet"):
@@ -261,10 +259,9 @@ def weather_decade_convert(spark: SparkSession, tables_dir: str, out: str | None
     if layout != "named":
         raise ValueError(f"unknown layout {layout!r}")
     counts = []
-    for folder, decade in _partition_folders(spark, by_decade, "source_file"):
+    for decade in sorted(r[0] for r in lines.select("source_file").distinct().collect()):  # one name for each decade
         stem = decade.removesuffix(".txt")
-        part = spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{by_decade}/{folder}")
-        sinks.parquet_sink(part, f"{base}/{stem}-parquet")
+        sinks.parquet_sink(parse_observations(lines.where(F.col("source_file") == decade)), f"{base}/{stem}-parquet")
         sinks.csv_sink(spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{base}/{stem}-parquet"), f"{base}/{stem}-csv")
         for fmt in ("csv", "parquet"):
             back = files.read_copy(spark, f"{base}/{stem}-{fmt}", fmt, OBSERVATION_SCHEMA)
@@ -278,21 +275,6 @@ def weather_decade_convert(spark: SparkSession, tables_dir: str, out: str | None
     return result
 
 
-def _partition_folders(spark: SparkSession, path: str, column: str) -> list[tuple[str, str]]:
-    """(folder name, value) of each ``column=value`` partition folder under ``path`` (a listing only)."""
-    from urllib.parse import unquote
-
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{column}="):
-            found.append((name, unquote(name.split("=", 1)[1])))
-    return sorted(found)
-
-
 def weather_read_back(spark: SparkSession, tables_dir: str, fmt: str = "parquet",
                       out: str | None = None) -> DataFrame:
     """Save the observations as csv, json or parquet and reload them under the declared schema."""

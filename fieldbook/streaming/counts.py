@@ -63,8 +63,8 @@ def start_running_counts(stream: DataFrame, keys: Sequence[str], count_name: str
     return writer.start()
 
 
-def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
-    """Batch id of the newest snapshot under ``out_dir`` (folder listing only)."""
+def _latest_snapshot(spark: SparkSession, out_dir: str, upto: int | None = None) -> int | None:
+    """Batch id of the newest snapshot under ``out_dir``, of batch ``upto`` at most (folder listing only)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/snapshots")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -73,7 +73,7 @@ def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
     ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
            if st.isDirectory() and st.getPath().getName().startswith("upto=")
            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return max(ids) if ids else None
+    return max((i for i in ids if upto is None or i <= upto), default=None)
 
 
 def current_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], count_name: str,
@@ -84,9 +84,12 @@ def current_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], count
     folders are pruned by their batch number); with ``upto`` only batches up
     to that id are considered.
     """
-    snapshot = _latest_snapshot(spark, out_dir)
-    if snapshot is not None and upto is not None and snapshot > upto:
-        snapshot = None
+    return _counts_since(spark, out_dir, keys, count_name, _latest_snapshot(spark, out_dir, upto), upto)
+
+
+def _counts_since(spark: SparkSession, out_dir: str, keys: Sequence[str], count_name: str, snapshot: int | None,
+                  upto: int | None) -> DataFrame:
+    """The counts of ``snapshot`` brought up to batch ``upto`` by the updates after it."""
     updates = spark.read.parquet(f"{out_dir}/updates")
     if snapshot is not None:
         updates = updates.where(F.col("batch") > snapshot)
@@ -100,6 +103,9 @@ def current_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], count
 
 
 def compact_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], count_name: str, upto: int) -> None:
-    """Write the counts as of batch ``upto`` as a snapshot; replaying a batch rewrites the same snapshot."""
-    current = current_counts(spark, out_dir, keys, count_name, upto=upto)
+    """Write the counts as of batch ``upto`` as a snapshot.
+
+    A batch that is replayed rewrites its snapshot from older ones only, so a crash in between loses nothing.
+    """
+    current = _counts_since(spark, out_dir, keys, count_name, _latest_snapshot(spark, out_dir, upto - 1), upto)
     current.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={upto}")
