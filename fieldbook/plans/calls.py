@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions.parse import epoch_seconds_utc, floor_hundredths, format_date, iso_text, to_date, to_int, to_wall_clock, year_range
@@ -20,7 +20,7 @@ from fieldbook.operators.dedup import count_copies
 from fieldbook.operators.materialize import materialize
 from fieldbook.operators.ranking import dense_rank_desc, number_distinct, top_with_ties
 from fieldbook.operators.sketches import approx_distinct, approx_quantiles
-from fieldbook.operators.stats import grouped_exact_median, pearson
+from fieldbook.operators.stats import grouped_exact_median, null_safe_condition, pearson
 from fieldbook.session import work_dir
 from fieldbook.sources import files, sinks
 from fieldbook.sources.tables import read_table
@@ -254,6 +254,44 @@ def calls_response_sla(spark: SparkSession, tables_dir: str, target: float = 5,
     return counted.withColumn("share", F.col("within_target") / F.col("dispatches"))
 
 
+def calls_annual_report(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
+    """Yearly incidents, calls, dispatches and median delay by station area, by battalion and in total.
+
+    Repeated rows are folded before each row is counted on its three levels.  On every level a dispatch
+    counts once, with its largest delay.
+    """
+    rows = typed_calls(spark, tables_dir, typed_dir).where(F.col("CallDate").isNotNull())
+    where = ["CallYear", "Battalion", "StationArea"]
+    folded = rows.groupBy(F.year("CallDate").alias("CallYear"), *where[1:], "IncidentNumber", "CallNumber", "RowID").agg(F.max("Delay").alias("Delay"))
+    none = [F.lit(None).cast("string").alias("Battalion"), F.lit(None).cast("int").alias("StationArea")]
+    levels = F.array(F.struct(F.lit("station").alias("level"), "Battalion", "StationArea"),
+                     F.struct(F.lit("battalion").alias("level"), "Battalion", none[1]), F.struct(F.lit("total").alias("level"), *none))
+    counted = folded.select("CallYear", F.inline(levels), "IncidentNumber", "CallNumber", "RowID", "Delay")
+    keys = ["CallYear", "level", "Battalion", "StationArea"]
+    counts = counted.groupBy(*keys).agg(F.count_distinct("IncidentNumber").alias("incidents"), F.count_distinct("CallNumber").alias("calls"),
+                                        F.count_distinct("RowID").alias("dispatches"))
+    settled = counted.groupBy(*keys, "RowID").agg(F.max("Delay").alias("Delay"))
+    medians = grouped_exact_median(settled, keys, "Delay", "median_delay")
+    joined = counts.join(medians, null_safe_condition(counts, medians, keys), "left")
+    return joined.select(*[counts[k] for k in keys], "incidents", "calls", "dispatches", "median_delay")
+
+
+def calls_surge_days(spark: SparkSession, tables_dir: str, window: int = 28, typed_dir: str | None = None) -> DataFrame:
+    """Days on which a battalion had more incidents than on any of the ``window`` days before.
+
+    Days are judged once the battalion has been on record for a whole window.
+    """
+    rows = typed_calls(spark, tables_dir, typed_dir).where(F.col("CallDate").isNotNull())
+    days = rows.groupBy("Battalion", "CallDate").agg(F.count_distinct("IncidentNumber").alias("incidents"))
+    # One row for each battalion and day: the ordered step is small, however many calls there are.
+    own = Window.partitionBy("Battalion")
+    before = own.orderBy(F.unix_date("CallDate")).rangeBetween(-window, -1)
+    judged = days.select("*", F.coalesce(F.max("incidents").over(before), F.lit(0)).alias("previous_peak"),
+                         (F.coalesce(F.sum("incidents").over(before), F.lit(0)) / window).alias("previous_mean"),
+                         F.min("CallDate").over(own).alias("first"))
+    return judged.where((F.col("incidents") > F.col("previous_peak")) & (F.datediff("CallDate", "first") >= window)).drop("first")
+
+
 # Location text such as ``(37.770000, -122.445572)``.
 LOCATION = r"^\s*\(\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*,\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*\)\s*$"
 
@@ -457,6 +495,29 @@ SELECT strftime(CallDate, '%Y') AS CallDateYear, strftime(CallDate, '%-m') AS Ca
 FROM c GROUP BY 1, 2
 """
 
+CALLS_ANNUAL_REPORT_SQL = f"""
+WITH c AS (SELECT *, CAST(year(CallDate) AS INTEGER) AS CallYear FROM ({TYPED_CALLS_SQL}) WHERE CallDate IS NOT NULL),
+l AS (SELECT CallYear, 'station' AS level, Battalion, StationArea, IncidentNumber, CallNumber, RowID, Delay FROM c
+      UNION ALL SELECT CallYear, 'battalion', Battalion, NULL, IncidentNumber, CallNumber, RowID, Delay FROM c
+      UNION ALL SELECT CallYear, 'total', NULL, NULL, IncidentNumber, CallNumber, RowID, Delay FROM c),
+d AS (SELECT CallYear, level, Battalion, StationArea, RowID, max(Delay) AS Delay FROM l GROUP BY ALL),
+m AS (SELECT CallYear, level, Battalion, StationArea, count(*) AS dispatches, median(Delay) AS median_delay FROM d GROUP BY ALL),
+n AS (SELECT CallYear, level, Battalion, StationArea, count(DISTINCT IncidentNumber) AS incidents, count(DISTINCT CallNumber) AS calls
+      FROM l GROUP BY ALL)
+SELECT n.*, dispatches, median_delay FROM n JOIN m ON n.CallYear = m.CallYear AND n.level = m.level
+  AND n.Battalion IS NOT DISTINCT FROM m.Battalion AND n.StationArea IS NOT DISTINCT FROM m.StationArea
+"""
+
+CALLS_SURGE_DAYS_SQL = f"""
+WITH d AS (SELECT Battalion, CallDate, count(DISTINCT IncidentNumber) AS incidents
+           FROM ({TYPED_CALLS_SQL}) WHERE CallDate IS NOT NULL GROUP BY ALL),
+p AS (SELECT a.Battalion, a.CallDate, a.incidents, coalesce(max(b.incidents), 0) AS previous_peak, coalesce(sum(b.incidents), 0) / 28 AS previous_mean
+      FROM d a LEFT JOIN d b ON a.Battalion IS NOT DISTINCT FROM b.Battalion AND b.CallDate BETWEEN a.CallDate - 28 AND a.CallDate - 1
+      GROUP BY ALL)
+SELECT p.* FROM p JOIN (SELECT Battalion, min(CallDate) AS first FROM d GROUP BY 1) f ON p.Battalion IS NOT DISTINCT FROM f.Battalion
+WHERE incidents > previous_peak AND CallDate - first >= 28
+"""
+
 CALLS_RESPONSE_SLA_SQL = f"""
 WITH c AS ({TYPED_CALLS_SQL}),
 d AS (SELECT Battalion, year(CallDate) AS CallYear, RowID, max(Delay) AS Delay

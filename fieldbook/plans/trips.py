@@ -7,9 +7,11 @@ Raw input: ``bike_trips`` with start and stop times as ``M/d/yyyy H:mm`` text
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from fieldbook.functions.parse import to_wall_clock
 from fieldbook.operators.materialize import materialize
@@ -18,7 +20,7 @@ from fieldbook.operators.sequence import successive
 from fieldbook.operators.stats import grouped_exact_median, null_safe_condition
 from fieldbook.session import work_dir
 from fieldbook.sources import files, sinks
-from fieldbook.sources.tables import read_table
+from fieldbook.sources.tables import exists, read_table
 
 TIME_PATTERN = "M/d/yyyy H:mm"
 
@@ -173,6 +175,77 @@ def trips_bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ends.groupBy("station_id").agg(F.sum("o").alias("carried_out"), F.sum("i").alias("carried_in"))
 
 
+def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame, month: datetime.date) -> None:
+    """Bring the saved trip table at ``table`` up to date with one delivery of typed trips.
+
+    Unknown trips are added and known ones get the delivered values.  ``first_delivery`` and ``last_delivery`` tell which
+    deliveries added a trip and held it last; ``month`` is this one's.  The table has a folder for each month in
+    which trips started, which never changes for a trip, so a delivery rewrites only the months it
+    holds.  Merging a delivery again changes nothing, also after a run that stopped half-way.
+    """
+    own = [f.name for f in TRIP_SCHEMA]
+    new = delivery.select(*own, F.date_format("starttime", "yyyy-MM").alias("start_month"))
+    months = [r[0] for r in new.select("start_month").distinct().collect()]  # the few months of one delivery
+    known = saved_trips(spark, table).where(F.col("start_month").isin(months))
+    dated = new.withColumns({"first_delivery": F.lit(month), "last_delivery": F.lit(month)})
+    rank = F.struct(F.col("last_delivery"), F.col("_new"))
+    both = known.withColumn("_new", F.lit(0)).unionByName(dated.withColumn("_new", F.lit(1)))
+    latest = both.groupBy("trip_id").agg(
+        F.max_by(F.struct(*own[1:], "start_month"), rank).alias("row"), F.min("first_delivery").alias("first_delivery"), F.max("last_delivery").alias("last_delivery"))
+    merged = materialize(latest.select("trip_id", "row.*", "first_delivery", "last_delivery"), "merged_trips")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("start_month").parquet(table)
+
+
+def saved_trips(spark: SparkSession, table: str) -> DataFrame:
+    """The table kept by :func:`merge_delivery`; no rows before the first delivery."""
+    dates = [StructField("first_delivery", DateType()), StructField("last_delivery", DateType()), StructField("start_month", StringType())]
+    schema = StructType([*TRIP_SCHEMA.fields, *dates])
+    return spark.read.schema(schema).parquet(table) if exists(spark, table) else spark.createDataFrame([], schema)
+
+
+def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table: str) -> DataFrame:
+    """Merge the deliveries, told apart by their month ``delivery``, one after another; return the saved table."""
+    for month in sorted(r[0] for r in deliveries.select("delivery").distinct().collect()):
+        merge_delivery(spark, table, deliveries.where(F.col("delivery") == F.lit(month)), month)
+    return saved_trips(spark, table).drop("start_month")
+
+
+def trips_demand_forecast(spark: SparkSession, tables_dir: str, test_days: int = 14) -> DataFrame:
+    """Expected trips from each station in every hour of the last ``test_days`` days, next to those that took place.
+
+    The forecast is the station's mean for that hour on working days or on weekends, learned from the days before
+    only.  A mean of few days says little, so it counts together with ``FORECAST_DAYS`` days of what the station's
+    size and the hour's share of all trips suggest.
+    """
+    starts = typed_trips(spark, tables_dir).where(F.col("starttime").isNotNull()).select(
+        F.col("from_station_id").alias("station_id"), F.to_date("starttime").alias("trip_date"), F.hour("starttime").alias("start_hour"))
+    hourly = materialize(starts.groupBy("station_id", "trip_date", "start_hour").agg(F.count(F.lit(1)).alias("trips")), "hourly_starts")
+    first, last = hourly.agg(F.min("trip_date"), F.max("trip_date")).first()
+    if last is None:
+        return spark.createDataFrame([], "station_id int, trip_date date, start_hour int, expected_trips double, trips bigint")
+    split = last - datetime.timedelta(test_days)  # the last day to learn from
+    learned = hourly.where(F.col("trip_date") <= F.lit(split)).withColumn("weekend", F.weekday("trip_date") >= 5)
+    weekend_days = sum((first + datetime.timedelta(n)).weekday() >= 5 for n in range((split - first).days + 1))
+    n_days = F.when(F.col("weekend"), weekend_days).otherwise(max((split - first).days + 1, 0) - weekend_days)
+    means = learned.groupBy("station_id", "weekend", "start_hour").agg(F.sum("trips").alias("own"))
+    # Two small tables: one row for each station, and one for each of the 48 hours.
+    stations = learned.groupBy("station_id").agg(F.sum("trips").alias("of_station"))
+    hours = learned.groupBy("weekend", "start_hour").agg(F.sum("trips").alias("of_hour"))
+    total = learned.agg(F.coalesce(F.sum("trips"), F.lit(0))).first()[0]
+
+    dates = F.sequence(F.lit(split + datetime.timedelta(1)), F.lit(last))
+    grid = stations.select("*", F.explode(dates).alias("trip_date")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("start_hour"), (F.weekday("trip_date") >= 5).alias("weekend"))
+    took_place = hourly.where(F.col("trip_date") > F.lit(split))
+    rows = grid.join(means, ["station_id", "weekend", "start_hour"], "left").join(hours, ["weekend", "start_hour"], "left").join(
+        took_place, ["station_id", "trip_date", "start_hour"], "left")
+    suggested = F.coalesce(F.try_divide(F.col("of_station") * F.col("of_hour"), n_days * total), F.lit(0.0))
+    expected = (F.coalesce("own", F.lit(0)) + FORECAST_DAYS * suggested) / (n_days + FORECAST_DAYS)
+    return rows.select("station_id", "trip_date", "start_hour", expected.alias("expected_trips"), F.coalesce("trips", F.lit(0)).alias("trips"))
+
+
+FORECAST_DAYS = 60  # how many days the suggestion is worth in a forecast
+
 TYPED_TRIPS_SQL = """
 SELECT trip_id, try_strptime(starttime, '%-m/%-d/%Y %-H:%M') AS starttime,
        try_strptime(stoptime, '%-m/%-d/%Y %-H:%M') AS stoptime, bikeid, tripduration, from_station_id,

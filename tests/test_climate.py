@@ -3,12 +3,15 @@
 import datetime
 import math
 import random
+from tempfile import TemporaryDirectory
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.plans import climate, weather
 
+from .helpers import spark_rows
+
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_estimates_of_held_back_and_missing_readings(spark, request, folder):
@@ -38,3 +41,25 @@ def test_learns_a_made_up_climate(spark):
     assert error < 0.3
     nothing = climate.fit_usual_temperature(readings.limit(0))
     assert readings.limit(1).select(nothing).first()[0] == 0
+
+
+def test_suspect_and_clean_observations_are_all_there_are(spark, odd, tmp_path):
+    out = str(tmp_path / "judged")
+    suspect = climate.weather_suspect_temperatures(spark, odd, out=out)
+    saved = spark.read.parquet(out)
+    assert spark_rows(saved.select(*weather.OBSERVATION_COLUMNS)) == spark_rows(weather.observations(spark, odd))
+    assert saved.where("suspect = 'true'").count() == suspect.count() > 0
+
+
+def test_a_warm_thermometer_moves_no_anomaly(spark, odd):
+    lines = weather.raw_lines(spark, odd)
+    valid = weather.observations(spark, odd).where("ObservationDate IS NOT NULL AND AirTemperature BETWEEN -129 AND 134")
+    sites = valid.groupBy("WeatherStation", "WBAN").agg(F.count("*").alias("n"), F.max("AirTemperature").alias("hottest"))
+    site = sites.where("hottest < 100").orderBy(F.desc("n"), "WeatherStation", "WBAN").first()  # still valid when 2 degrees warmer
+    reading = F.substring("line", 88, 5)
+    warmer = F.concat(F.substring("line", 1, 87), F.format_string("%+05d", reading.try_cast("int") + 20), F.substring("line", 93, 10_000))
+    here = (F.substring("line", 5, 11) == site.WeatherStation + site.WBAN) & reading.try_cast("int").between(-1290, 1000)
+    with TemporaryDirectory() as folder:
+        lines.withColumn("line", F.when(here, warmer).otherwise(F.col("line"))).write.parquet(f"{folder}/weather_lines.parquet")
+        changed = spark_rows(climate.weather_yearly_anomaly(spark, folder))
+    assert changed == spark_rows(climate.weather_yearly_anomaly(spark, odd))

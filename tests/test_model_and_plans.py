@@ -26,6 +26,8 @@ def test_delay_model_learns_a_real_signal(spark):
     err = scored.agg(F.avg((F.log1p("Delay") - F.col("predicted_log_delay")) ** 2).alias("model"),
                      F.avg((F.log1p("Delay") - F.lit(mean)) ** 2).alias("mean")).first()
     assert err.model < 0.3 * err.mean
+    means = scored.agg(F.avg("predicted_delay").alias("predicted"), F.avg("Delay").alias("actual")).first()
+    assert abs(means.predicted / means.actual - 1) < 0.03
 
 
 def test_delay_model_on_calls_is_no_worse_than_the_mean(spark, data_root):

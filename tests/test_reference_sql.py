@@ -2,7 +2,7 @@
 
 import pytest
 
-from fieldbook.plans import calls, candy, flights, publish, trips, weather
+from fieldbook.plans import calls, candy, climate, flights, publish, trips, weather
 
 from .helpers import canonical, duckdb_rows, spark_rows
 
@@ -79,6 +79,10 @@ CASES = [
     (calls.calls_response_sla, calls.CALLS_RESPONSE_SLA_SQL),
     (calls.calls_hotspots, calls.CALLS_HOTSPOTS_SQL),
     (publish.catalog_publish, publish.PUBLISH_SQL),
+    (calls.calls_annual_report, calls.CALLS_ANNUAL_REPORT_SQL),
+    (calls.calls_surge_days, calls.CALLS_SURGE_DAYS_SQL),
+    (climate.weather_suspect_temperatures, climate.SUSPECT_TEMPERATURES_SQL),
+    (climate.weather_yearly_anomaly, climate.YEARLY_ANOMALY_SQL),
 ]
 
 

@@ -51,7 +51,7 @@ def test_counts_are_compacted_into_snapshots(spark, odd, tmp_path):
     for i in range(5):
         dep.where(F.abs(F.hash("date", "origin")) % 5 == i).write.parquet(f"{landing}/b{i}")
         jobs.start_flight_band_counts(spark, f"{landing}/*", out, ckpt, dep.schema).awaitTermination()
-    from fieldbook.streaming.counts import _latest_snapshot
+    from fieldbook.streaming.counts import _latest_snapshot, compact_counts, current_counts
     assert _latest_snapshot(spark, out) is None
     from fieldbook.streaming.counts import start_running_counts
     assert spark_rows(jobs.flight_band_counts(spark, out)) == spark_rows(flights.flights_delay_band_counts(spark, odd))
@@ -59,5 +59,9 @@ def test_counts_are_compacted_into_snapshots(spark, odd, tmp_path):
     stream = spark.readStream.schema(dep.schema).option("maxFilesPerTrigger", "1").parquet(f"{landing}/*")
     keyed = stream.select("origin", flights.delay_band().alias("Flight_Delays"))
     start_running_counts(keyed, jobs.FLIGHT_BAND_KEYS, "flights", out2, ckpt2, compact_every=2).awaitTermination()
-    assert _latest_snapshot(spark, out2) is not None
+    newest = _latest_snapshot(spark, out2)
+    assert newest is not None
+    before = spark_rows(current_counts(spark, out2, jobs.FLIGHT_BAND_KEYS, "flights"))
+    compact_counts(spark, out2, jobs.FLIGHT_BAND_KEYS, "flights", newest)  # as when the batch is replayed
+    assert spark_rows(current_counts(spark, out2, jobs.FLIGHT_BAND_KEYS, "flights")) == before
     assert spark_rows(jobs.flight_band_counts(spark, out2)) == spark_rows(flights.flights_delay_band_counts(spark, odd))
