@@ -278,8 +278,8 @@ def baum_welch(texts: DataFrame, model: HiddenMarkov, stretch: int = 256) -> Dat
             codes, own, numbers = with_own_rows(batch, model)
             further = np.zeros((len(numbers), states))
             pieces = [c[i:i + stretch] for c in codes for i in range(0, len(c), stretch)]
-            for part in range(0, len(pieces), 4000):
-                start, moves, emitted = expected_counts(pieces[part:part + 4000], own)
+            for part in range(0, len(pieces), 800):  # a pass holds five numbers for each token and state
+                start, moves, emitted = expected_counts(pieces[part:part + 800], own)
                 total += np.vstack([emitted[:classes], moves, start])
                 further += emitted[classes:]
             yield pd.DataFrame({"at": -1 - numbers} | {n: further[:, k] for k, n in enumerate(names)})
