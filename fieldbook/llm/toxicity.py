@@ -92,17 +92,20 @@ def fit(names: list[bytes], rows: list[np.ndarray], labels: np.ndarray, fairness
     if not len(labels) or labels.min() == labels.max():
         share = min(max(float(labels.mean()) if len(labels) else 0.0, 1e-9), 1 - 1e-9)
         return ToxicityModel({}, float(np.log(share / (1 - share))))
-    x = np.zeros((len(rows), len(names) + 1), dtype=np.float32)
-    x[:, -1] = 1
+    x = np.zeros((len(rows), len(names) + 1), dtype=bool)
+    x[:, -1] = True
     for i, row in enumerate(rows):
-        x[i, row] = 1
+        x[i, row] = True
     penalty = np.zeros((x.shape[1], x.shape[1]))
     penalty[:-1, :-1] = ridge * np.eye(len(names)) + fairness * _swaps(names, rows, terms)
     w = np.zeros(x.shape[1])
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - labels) + penalty @ w
-        curve = (x * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ x + penalty + 1e-6 * np.eye(len(w))
+        slope, curve = penalty @ w, penalty + 1e-6 * np.eye(len(w))
+        for low in range(0, len(x), 2000):  # a part at a time, since numbers take eight times the room of the flags
+            part = x[low:low + 2000].astype(np.float64)
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            slope += part.T @ (p - labels[low:low + 2000])
+            curve += (part * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ part
         step = np.linalg.solve(curve, slope)
         w -= step
         if np.abs(step).max() < 1e-6:
