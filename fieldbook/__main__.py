@@ -15,15 +15,15 @@ import argparse
 import inspect
 import json
 
-from fieldbook.plans import calls, candy, flights, trips, weather
+from fieldbook.plans import calls, candy, climate, flights, publish, trips, weather
 
-PREFIXES = ("weather_", "calls_", "flights_", "airports_", "candy_", "trips_")
+PREFIXES = ("catalog_", "weather_", "calls_", "flights_", "airports_", "candy_", "trips_")
 
 
 def jobs() -> dict:
     """Every job function of the plan modules, by name."""
     found = {}
-    for module in (weather, calls, flights, candy, trips):
+    for module in (weather, climate, calls, flights, candy, trips, publish):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and name.startswith(PREFIXES):
                 params = list(inspect.signature(fn).parameters)
