@@ -11,13 +11,15 @@ least ``similarity``.
    the weight are skipped.  A slot keeps its smallest point.  Two signatures agree
    in a slot with a probability that equals the weighted Jaccard similarity.
 2. Texts with the same words are folded into one representative.
-3. Signatures are cut into bands.  Representatives that agree in a band are
-   tested against a few leaders of that band's bucket by their exact multisets.
-4. Links join documents into classes, a few steps in every round; whole
-   components are formed once, from all links, at the end.  Buckets that still
-   hold several classes go on with new leaders, more in every round, until each
-   pair of different classes in a bucket has been tested.  A large group of copies
-   is one class after the first rounds, so its pairs are never listed.
+3. Signatures are cut into bands.  All representatives that agree in a band are
+   compared, by their exact multisets, with the leader of that band's bucket: the one
+   with the most company in all its buckets, which lies in the middle of a large
+   group.  Links join documents into classes.
+4. Buckets that then still hold several classes may hide links that the leader
+   doesn't have.  The pairs of small buckets are compared.  In larger ones, two
+   documents can only be near duplicates if they share one of their rarest shingles,
+   early enough in both; only such pairs of different classes are compared.  Members
+   of one class are never paired, so a large group costs as much as it has members.
 
 Defined cases: NULL and empty texts stand alone; texts without a word are copies
 only if they are equal; texts of fewer words than a shingle are one shingle;
@@ -32,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.llm.common import table
@@ -152,13 +154,6 @@ def _described(batches: Iterator[pd.DataFrame], most: int = 400_000) -> Iterator
         yield finished(rows)
 
 
-def _joined(links: DataFrame) -> DataFrame:
-    """(doc, class) of every linked document; the class is the smallest document found in two steps along the links."""
-    both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(links.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return least.join(least.select(F.col("u").alias("m"), F.col("m").alias("class")), "m").select(F.col("u").alias("doc"), "class")
-
-
 def _connected(links: DataFrame, work: Workspace, name: str) -> DataFrame:
     """(doc, class) of every linked document; the class is the smallest doc of its component.
 
@@ -193,8 +188,62 @@ def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataF
     return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInPandas(tested, "a bigint, b bigint")
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, salts: int = 64) -> DataFrame:
-    """doc_id and class_id (the smallest doc_id of the class) of every document."""
+def _elements(batches: Iterator[pd.DataFrame], most: int = 200_000) -> Iterator[pd.DataFrame]:
+    """One row for each shingle of a document; its second, third, ... occurrences are elements of their own."""
+    def finished(rows: list) -> pd.DataFrame:
+        sizes = [len(r[2]) for r in rows]
+        return pd.DataFrame({"doc": np.repeat([r[0] for r in rows], sizes), "class": np.repeat([r[1] for r in rows], sizes),
+                             "size": np.repeat(sizes, sizes), "element": np.concatenate([r[2] for r in rows])})
+
+    rows, size = [], 0
+    for batch in batches:
+        for doc, kind, data in zip(batch["doc"], batch["class"], batch["shingles"]):
+            items = np.frombuffer(data, dtype=np.uint32).astype(np.int64)
+            nth = np.arange(len(items)) - np.searchsorted(items, items)
+            rows.append((doc, kind, items + (nth << 32)))
+            size += len(items)
+            if size >= most:
+                yield finished(rows)
+                rows, size = [], 0
+    if rows:
+        yield finished(rows)
+
+
+def pairs_by_rare_shingles(documents: DataFrame, work: Workspace, similarity: float) -> DataFrame:
+    """All pairs (a, b) of different classes that can be similar enough, from (doc, class, shingles).
+
+    With every document's shingles in one order, rarest first, take the first one
+    that two documents share.  What follows it in the shorter rest bounds their
+    overlap, so similar documents share a shingle near both beginnings.  Documents
+    of a class that hold a shingle at the same place count as one until a
+    document of another class fits them.
+    """
+    elements = work.save(documents.mapInPandas(_elements, "doc bigint, class bigint, size bigint, element bigint"), "elements")
+    common = elements.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
+    listed = elements.join(common, "element").groupBy("doc", "class", "size").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("common"))
+    # Shingles that no other document holds come first; they take places but lead to no pair.
+    own, last = F.col("size") - F.size("common"), F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1
+    early = listed.where(last > own).select("doc", "class", "size", own.alias("own"), F.posexplode(F.slice("common", F.lit(1), (last - own).cast("int"))))
+    early = work.save(early.select("doc", "class", "size", F.col("col.element").alias("element"), (F.col("own") + F.col("pos") + 1).alias("at")), "early")
+
+    places = early.select("element", "class", "size", "at").distinct()
+    keys = ["class", "size", "at"]
+    one, other = (places.select("element", *[F.col(k).alias(f"{k}_{side}") for k in keys]) for side in "ab")
+    overlap = 1 + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    enough = overlap + 1e-6 >= (F.col("size_a") + F.col("size_b")) * (similarity / (1 + similarity))
+    fitting = one.join(other, "element").where((F.col("class_a") < F.col("class_b")) & enough)
+    for side in "ab":
+        members = early.select("element", F.col("doc").alias(side), *[F.col(k).alias(f"{k}_{side}") for k in keys])
+        fitting = fitting.join(members, ["element", *[f"{k}_{side}" for k in keys]])
+    return fitting.select("a", "b").distinct()
+
+
+def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, salts: int = 64, few: int = 8) -> DataFrame:
+    """doc_id and class_id (the smallest doc_id of the class) of every document.
+
+    ``few`` only decides how a bucket's remaining pairs are found: up to so many
+    documents are paired directly.
+    """
     work = Workspace(documents.sparkSession, "near-duplicates")
     described = work.save(documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(
         _described, "doc bigint, mark binary, bands array<bigint>, shingles binary"), "described")
@@ -207,34 +256,33 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, salts:
 
     own = copies.where("doc = first").select("doc")
     entries = described.join(own, "doc", "left_semi").select("doc", F.explode("bands").alias("bucket")).distinct()
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    open_entries = work.save(entries.join(shared, "bucket").select("bucket", "doc", F.col("doc").alias("class")), "entries-0")
-    shingles = work.save(described.join(open_entries.select("doc").distinct(), "doc", "left_semi").select("doc", "shingles"), "shingles")
-
-    links, classes, leaders, turn = None, None, 1, 0
-    while not open_entries.isEmpty():
-        turn += 1
-        # The next leaders of a bucket are its smallest documents that haven't led yet.
-        order = F.row_number().over(Window.partitionBy("bucket").orderBy("doc"))
-        led = open_entries.withColumn("nth", order).where(F.col("nth") <= leaders).select(
-            "bucket", F.col("doc").alias("leader"), F.col("class").alias("leader_class"))
-        tests = open_entries.join(led, "bucket").where("doc > leader and class <> leader_class")
-        pairs = tests.select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
-        found = work.save(_verified(pairs, shingles, similarity), f"links-{turn}")
-        if classes is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            known = links if classes is None else links.unionByName(classes.select(F.col("class").alias("a"), F.col("doc").alias("b")))
-            classes = work.save(_joined(known), f"classes-{turn}")
-        # Leaders are done; a bucket whose other documents are all of one class is, too.
-        left = open_entries.join(led.select("bucket", F.col("leader").alias("doc")), ["bucket", "doc"], "left_anti").select("bucket", "doc")
-        left = left.join(classes, "doc", "left").select("bucket", "doc", F.coalesce("class", "doc").alias("class"))
-        mixed = left.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
-        open_entries = work.save(left.join(mixed, "bucket"), f"entries-{turn}")
-        leaders *= 8
-    if classes is None:
-        return copies.select(F.col("doc").alias("doc_id"), F.col("first").alias("class_id"))
-    moved = _connected(links, work, "connected").select(F.col("doc").alias("first"), "class")
-    return copies.join(moved, "first", "left").select(F.col("doc").alias("doc_id"), F.coalesce("class", "first").alias("class_id"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    entries = work.save(entries.join(shared, "bucket"), "entries")
+    company = entries.groupBy("doc").agg(F.sum("n").alias("company"))
+    shingles = work.save(described.join(company, "doc", "left_semi").select("doc", "shingles"), "shingles")
+    work.drop("described")
+
+    leaders = entries.join(company, "doc").groupBy("bucket").agg(F.max_by("doc", F.struct("company", -F.col("doc"))).alias("leader"))
+    led = work.save(entries.join(leaders, "bucket").where("doc <> leader").select("bucket", "doc", "leader"), "led")
+    links = work.save(_verified(led.select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct(), shingles, similarity), "links")
+    classes = work.save(_connected(links, work, "connected"), "classes")
+
+    left = led.join(classes, "doc", "left").select("bucket", "doc", F.coalesce("class", "doc").alias("class"))
+    mixed = left.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    left = work.save(left.join(mixed.select("bucket", "n"), "bucket"), "left")
+    small = left.where(F.col("n") <= few)
+    near = small.select("bucket", F.col("doc").alias("a"), F.col("class").alias("class_a")).join(
+        small.select("bucket", F.col("doc").alias("b"), F.col("class").alias("class_b")), "bucket").where("class_a < class_b").select("a", "b")
+    crowded = left.where(F.col("n") > few).select("doc", "class").distinct().join(shingles, "doc")
+    pairs = near.unionByName(pairs_by_rare_shingles(crowded, work, similarity)).distinct()
+    further = work.save(_verified(pairs, shingles, similarity), "further")
+    if not further.isEmpty():
+        classes = _connected(further.unionByName(classes.select(F.col("class").alias("a"), F.col("doc").alias("b"))), work, "joined")
+
+    moved = classes.select(F.col("doc").alias("first"), "class")
+    found = work.save(copies.join(moved, "first", "left").select(F.col("doc").alias("doc_id"), F.coalesce("class", "first").alias("class_id")), "found")
+    work.drop(*[name for name in work.names if name != "found"])
+    return found
 
 
 def keep_one_of_each(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

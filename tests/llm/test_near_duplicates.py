@@ -70,6 +70,22 @@ def test_classes_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in got.collect()} == brute_force(rows)
 
 
+@pytest.mark.parametrize("few", [2, 1000])
+def test_a_large_group_of_loosely_related_copies_equals_brute_force(spark, few):
+    """Links away from the middle: pairs that share an edit are near duplicates although neither is near the leader."""
+    base, rng, rows = made_up(77, 150), random.Random(8), []
+    for number in range(160):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randrange(9)):
+            words[at:at + 1] = rng.choice([[], [f"new{number}"], [f"new{number % 7}"]])
+        if number % 5 == 0:  # a shared passage and a few words of one's own
+            words[20:60] = [f"p{number // 20}x{i}" for i in range(40)]
+            words[5] = f"own{number}"
+        rows.append((number, " ".join(words)))
+    got = nd.near_duplicate_classes(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA), few=few)
+    assert {r.doc_id: r.class_id for r in got.collect()} == brute_force(rows)
+
+
 @pytest.fixture(scope="module")
 def odd_rows(spark):
     long = " ".join(made_up(9, 30_000))
