@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.session import work_dir
 
+# Without it, shuffle files stay on the executors' disks until the JVM collects their plan.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and return it read back."""
@@ -36,12 +39,18 @@ class Workspace:
         self.names: list[str] = []
 
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` and return it read back; the shuffle files of the write are freed when it ends."""
         if name in self.names:
             raise ValueError(f"{name} is already saved in this workspace")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}")
+        before = self.spark.conf.get(_FREE_SHUFFLES)
+        self.spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            writer.parquet(f"{self.root}/{name}")
+        finally:
+            self.spark.conf.set(_FREE_SHUFFLES, before)
         self.names.append(name)
         return self.read(name)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators.dedup import count_copies
 from fieldbook.operators.graph import pagerank, reachable
+from fieldbook.operators.materialize import Workspace
 from fieldbook.operators.ranking import dense_rank_desc, ordinal_encode, top_with_ties
 from fieldbook.operators.sketches import approx_distinct, approx_quantiles
 from fieldbook.operators.stats import grouped_exact_median, pearson
@@ -117,3 +118,16 @@ def test_grouped_exact_median_on_random_rows(spark, rows, parts):
     for k, vals in expected.items():
         assert got[k][0] == len(vals)
         assert got[k][1] == pytest.approx(statistics.median(vals), rel=1e-12, abs=1e-12)
+
+
+def test_workspace_keeps_tables_and_settings(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, work = spark.conf.get(setting), Workspace(spark, "workspace-test")
+    counts = spark.range(100).groupBy((F.col("id") % 7).alias("k")).count()
+    saved = work.save(counts, "counts")
+    assert sorted(saved.collect()) == sorted(counts.collect())
+    assert spark.conf.get(setting) == before
+    with pytest.raises(ValueError):
+        work.save(counts, "counts")
+    work.close()
+    assert work.names == []
