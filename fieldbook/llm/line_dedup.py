@@ -82,12 +82,18 @@ class LineRuns:
             out = out.unionByName(self.work.read(run).select(*KEY))
         return out
 
-    def repeated_lines(self, batch: DataFrame) -> DataFrame:
-        """Add a batch's keys to the runs; return (doc_id, at): the lines that it must lose."""
-        lines = batch.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "line")).select(
+    def batches(self, documents: DataFrame, batches: int) -> list[DataFrame]:
+        """Keys of all lines (doc_id, at, h1, h2) by batch, in ascending order of doc_id; every text is split once."""
+        cuts = batch_cuts(documents, batches)
+        lines = documents.where("doc_id is not null").select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "line")).select(
             "doc_id", "at", line_key(F.col("line")).alias("key")).where(F.char_length("key") >= self.shortest).select(
-            "doc_id", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), F.col("key")).alias("h2"))
-        lines = self.work.save(lines, self._name("lines"))
+            "doc_id", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), F.col("key")).alias("h2"),
+            sum((F.when(F.col("doc_id") > cut, 1).otherwise(0) for cut in cuts), F.lit(0)).alias("batch"))
+        lines = self.work.save(lines, "lines")
+        return [lines.where(F.col("batch") == i).drop("batch") for i in range(len(cuts) + 1)]
+
+    def repeated_lines(self, lines: DataFrame) -> DataFrame:
+        """Add the keys of one batch's lines to the runs; return (doc_id, at): the lines that it must lose."""
         owners = lines.groupBy(*KEY).agg(F.min("doc_id").alias("owner"))
         older = [run for level in self.levels for run in level]
         if older:
@@ -101,25 +107,24 @@ class LineRuns:
         return lost
 
 
-def ascending_batches(documents: DataFrame, batches: int) -> list[DataFrame]:
-    """Split documents into ranges of doc_id of about equal size."""
+def batch_cuts(documents: DataFrame, batches: int) -> list[int]:
+    """Values of doc_id that cut the documents into ``batches`` ranges of about equal size."""
     shares = [i / batches for i in range(1, batches)]
-    cuts = (documents.agg(F.percentile_approx("doc_id", shares)).first()[0] or []) if shares else []
-    edges = [None, *sorted(set(cuts)), None]
-    out = []
-    for low, high in zip(edges, edges[1:]):
-        part = documents if low is None else documents.where(F.col("doc_id") > low)
-        out.append(part if high is None else part.where(F.col("doc_id") <= high))
-    return out
+    return sorted(set((documents.agg(F.percentile_approx("doc_id", shares)).first()[0] or []) if shares else []))
+
 
+def remove_repeated_lines(documents: DataFrame, batches: int | None = None, fanout: int = 4, shortest: int = 10) -> DataFrame:
+    """Return (doc_id, row, kept, n_lines, n_dropped): ``row`` holds the document's columns, ``kept`` its remaining text.
 
-def remove_repeated_lines(documents: DataFrame, batches: int = 3, fanout: int = 4, shortest: int = 10) -> DataFrame:
-    """Return (doc_id, row, kept, n_lines, n_dropped): ``row`` holds the document's columns, ``kept`` its remaining text."""
+    Without ``batches`` there are twice ``fanout``, so that levels fill and later
+    batches are compared with merged runs.
+    """
     runs = LineRuns(documents.sparkSession, fanout, shortest)
     lost = None
-    for batch in ascending_batches(documents.select("doc_id", "text"), batches):
-        some = runs.repeated_lines(batch)
+    for lines in runs.batches(documents, batches or 2 * fanout):
+        some = runs.repeated_lines(lines)
         lost = some if lost is None else lost.unionByName(some)
+    runs.work.drop("lines")
     losers = lost.groupBy("doc_id").agg(F.collect_set("at").alias("lost"))
     rows = documents.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
     lines = _lines(F.col("row.text"))

@@ -32,6 +32,21 @@ def test_repeated_lines_stay_in_the_first_document_only(spark):
         assert {r.doc_id: (r.n_lines, r.n_dropped, r.kept or "") for r in got.collect()} == expected
 
 
+def test_later_batches_are_compared_with_merged_runs(spark, monkeypatch):
+    levels = []
+    add = line_dedup.LineRuns.repeated_lines
+
+    def watched(runs, lines):
+        levels.append([len(level) for level in runs.levels])
+        return add(runs, lines)
+
+    monkeypatch.setattr(line_dedup.LineRuns, "repeated_lines", watched)
+    rows = [(i, f"own line number {i}\nthis line is held by pair {i % 20}") for i in range(40)]
+    got = line_dedup.remove_repeated_lines(documents(spark, rows))
+    assert {r.doc_id: r.n_dropped for r in got.collect()} == {i: int(i >= 20) for i in range(40)}
+    assert levels[4] == [0, 1] and levels[-1] == [3, 1]
+
+
 def test_no_lines_in_an_empty_table(spark):
     assert line_dedup.remove_repeated_lines(documents(spark, [])).count() == 0
 
