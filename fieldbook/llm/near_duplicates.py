@@ -61,7 +61,7 @@ def text_words(text: str | None) -> list[bytes]:
 class Shingler:
     """Hashes of word shingles; hashes of known words are kept."""
 
-    def __init__(self, most_words: int = 500_000):
+    def __init__(self, most_words: int = 150_000):
         self.known: dict[bytes, int] = {}
         self.most_words = most_words
 
@@ -131,7 +131,8 @@ def similarity_of(a: bytes, b: bytes) -> float:
     return both / max(int(n.sum() + m.sum()) - both, 1)
 
 
-def _described(batches: Iterator[pd.DataFrame], most: int = 400_000) -> Iterator[pd.DataFrame]:
+def _described(batches: Iterator[pd.DataFrame], most: int = 50_000) -> Iterator[pd.DataFrame]:
+    """Signatures and shingles of all texts; those of about ``most`` words are in memory at a time."""
     shingler = Shingler()
 
     def finished(rows: list) -> pd.DataFrame:

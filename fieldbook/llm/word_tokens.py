@@ -28,11 +28,12 @@ class WordTokenizer(dict):
     """Maps words (UTF-8) to their ids as little-endian unsigned 32-bit numbers.
 
     Splitting at ASCII white space and tokenising each word by itself gives the ids
-    of the whole text, since such a tokenizer never joins words.  At most ``most_words``
-    words are kept; beyond that the memory starts anew.
+    of the whole text, since such a tokenizer never joins words.  About ``most_words``
+    words are kept, for as long as the process lives: when half of them are new, those
+    not used since the last time are forgotten.
     """
 
-    def __init__(self, definition: str, most_words: int = 700_000):
+    def __init__(self, definition: str, most_words: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -41,8 +42,12 @@ class WordTokenizer(dict):
         self.spell = self.tokenizer.model.tokenize
         self.table = dict(enumerate(byte_characters()))
         self.most_words = most_words
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
+        if word in self.older:
+            self[word] = found = self.older[word]
+            return found
         text = word.decode()
         parts = _WORD.fullmatch(text)
         if parts and parts[2]:
@@ -61,7 +66,8 @@ class WordTokenizer(dict):
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text, one text at a time."""
         for text in texts:
-            if len(self) > self.most_words:
+            if len(self) > self.most_words // 2:
+                self.older = dict(self)
                 self.clear()
             data = (text or "").encode("utf-8", "replace")
             # Special tokens are spelled in lower case only, so a text that may hold them keeps its case.

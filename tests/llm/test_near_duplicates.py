@@ -1,9 +1,11 @@
 """Near-duplicate classes against all pairs compared one by one."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fieldbook.llm import near_duplicates as nd
@@ -107,3 +109,12 @@ def test_one_of_each_class_stays_with_its_columns(odd_rows):
 
 def test_empty_table(spark):
     assert nd.near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_signatures_of_many_texts_take_little_memory():
+    texts = pd.DataFrame({"doc_id": range(1600), "text": [" ".join(made_up(i, 250)) for i in range(1600)]})
+    tracemalloc.start()
+    rows = sum(len(out) for out in nd._described(iter([texts])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 1600 and peak < 50_000_000

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from fieldbook.llm import token_files
-from fieldbook.llm.word_tokens import word_tokenizer
+from fieldbook.llm.word_tokens import WordTokenizer, word_tokenizer
 from fieldbook.operators.materialize import Workspace
 
 
@@ -33,6 +33,14 @@ def test_known_words_give_the_tokenizers_ids(tokenizer, tokenizer_file):
         assert np.frombuffer(ids, "<u4").tolist() == plain_ids(tokenizer, text)[:-1]
 
 
+def test_a_process_keeps_the_words_in_use_only(tokenizer, tokenizer_file):
+    words = WordTokenizer(open(tokenizer_file, encoding="utf-8").read(), most_words=100)
+    texts = [f"usual word{i} other{i}" for i in range(200)]
+    for text, ids in zip(texts, words.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == plain_ids(tokenizer, text)[:-1]
+    assert len(words) + len(words.older) <= 110 and b"usual" in words and b"word0" not in words.older
+
+
 def test_documents_come_back_from_the_files(spark, tokenizer, tokenizer_file):
     long_text = "many words " * 700_000  # longer than a batch of sequences
     rows = [(7, "A first text."), (3, None), (12, ""), (5, long_text), (None, "No id"), (9007199254740993, "large id"), (-4, "x")]
