@@ -32,6 +32,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -291,11 +292,13 @@ def baum_welch(texts: DataFrame, model: HiddenMarkov, stretch: int = 256) -> Dat
 
 
 def score_documents(documents: DataFrame, learns: Column, states: int = 8, passes: int = 3, sample_rows: int = 1000,
-                    held_words: int = 100_000, least: int = 5) -> DataFrame:
+                    held_words: int = 100_000, least: int = 5, parts: int = 4) -> DataFrame:
     """Train on the documents for which ``learns`` holds and score all.
 
     Words with ``least`` occurrences have their own emissions; ``held_words`` only
-    bounds how many of them each task holds, the others being joined.
+    bounds how many of them each task holds, the others being joined.  Every pass
+    covers all texts, one of ``parts`` after the other, so that only a part's
+    words and expected counts take room on the disks at a time.
 
     Returns doc_id, learns, n_tokens, n_known, train_tokens, train_words, log_counts
     (sum of log10(count + 1) over the tokens) and score (log10 probability).
@@ -335,9 +338,12 @@ def score_documents(documents: DataFrame, learns: Column, states: int = 8, passe
     emissions = vocabulary.where(F.col("n") >= least).select("number", F.array_repeat((F.col("n") / everything).cast("float"), states).alias("emit"))
     names = [f"s{k}" for k in range(states)]
     for turn in range(passes):
-        counts = work.save(baum_welch(with_emissions(learning, own.where("learns").select("row", "at", "number"), emissions), model), f"counts-{turn}")
-        if turn:
-            work.drop(f"counts-{turn - 1}")
+        done = [f"counts-{turn}-{part}" for part in range(parts)]
+        for part, name in enumerate(done):
+            mine = F.col("row") % parts == part
+            work.save(baum_welch(with_emissions(learning.where(mine), own.where(mine & F.col("learns")).select("row", "at", "number"), emissions), model), name)
+        counts = work.save(reduce(DataFrame.unionByName, map(work.read, done)).groupBy("at").agg(*[F.sum(n).alias(n) for n in names]), f"counts-{turn}")
+        work.drop(*done, *([f"counts-{turn - 1}"] if turn else []))
         held = counts.where("at >= 0").toPandas()  # one row for each class and state
         total = np.zeros((classes.total + states + 1, states))
         total[held["at"]] = held[names].to_numpy()
@@ -357,7 +363,10 @@ def score_documents(documents: DataFrame, learns: Column, states: int = 8, passe
             codes, own, _ = with_own_rows(batch, final)
             yield pd.DataFrame({"row": batch["row"], "likelihood": likelihood(codes, own)})
 
-    value = with_emissions(texts.select("row", "codes"), own.select("row", "at", "number"), emissions).mapInPandas(scored, "row bigint, likelihood double")
+    value = reduce(DataFrame.unionByName, [
+        work.save(with_emissions(texts.where(mine).select("row", "codes"), own.where(mine).select("row", "at", "number"), emissions).mapInPandas(
+            scored, "row bigint, likelihood double"), f"likelihood-{part}")
+        for part in range(parts) for mine in [F.col("row") % parts == part]])
     logs = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count("*").alias("rare_known"))
     log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
     return texts.drop("codes", "rare").join(value, "row").join(logs, "row", "left").select(

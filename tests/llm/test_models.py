@@ -63,6 +63,21 @@ def test_every_repeated_word_has_its_own_emissions(spark):
     assert scores[100] == pytest.approx(scores[100_000], abs=0.02)
 
 
+def test_training_handles_a_part_of_the_texts_at_a_time(spark, monkeypatch):
+    rows = [(i, f"some words of text {i % 5} and again word{i % 7}") for i in range(40)]
+    sizes, one_pass = [], markov_lm.baum_welch
+
+    def watched(texts, model):
+        sizes.append(texts.count())
+        return one_pass(texts, model)
+
+    monkeypatch.setattr(markov_lm, "baum_welch", watched)
+    parts, whole = ({r.doc_id: r.score for r in markov_lm.score_documents(
+        documents(spark, rows), F.lit(True), states=2, passes=1, held_words=3, **more).collect()} for more in ({}, {"parts": 1}))
+    assert sum(sizes[:-1]) == sizes[-1] == 40 and max(sizes[:-1]) <= 12
+    assert parts == pytest.approx(whole, rel=1e-5)
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the and thing with where every", "de": "der und nicht schön wenn jeder", "es": "el los qué donde señor cada"}
     rng = random.Random(4)
