@@ -179,5 +179,9 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Place and checksum of each piece of ``documents``; the tokenizer folder defaults to TOKENIZER_DIR."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokenized_pieces(documents, file)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    pieces = tokenized_pieces(documents, file).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    # Packing the saved pieces, not the tokeniser's output, keeps each task at one Python process.
+    work = Workspace(documents.sparkSession, "pieces")
+    packed = pack(work.save(pieces, "tokenized"))
+    work.close()
+    return packed

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.llm.common import id_bucket, table
 from fieldbook.llm.sampling import bounded_sample
-from fieldbook.operators.materialize import Workspace
+from fieldbook.operators.materialize import Workspace, small_batches
 
 #: Terms that name groups of people; each may stand where another of its list does (same language and number).
 IDENTITY_TERMS = [words.split() for words in (
@@ -160,7 +160,9 @@ def learn(documents: DataFrame, labels: DataFrame, sample_rows: int = 40_000,
     usable = labels.where(F.col("toxic").isin(0, 1) & (id_bucket(F.col("doc_id"), 5) != 0)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     chosen = F.broadcast(bounded_sample(usable, "doc_id", sample_rows))  # two numbers for each of ``sample_rows``
     work = Workspace(documents.sparkSession, "toxicity")
-    model = train(work.save(documents.select("doc_id", "text").join(chosen, "doc_id"), "sample"), sample_rows, terms=terms)
+    sample = work.save(documents.select("doc_id", "text").join(chosen, "doc_id"), "sample")
+    with small_batches(documents.sparkSession):
+        model = train(sample, sample_rows, terms=terms)
     work.close()
     return model
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.llm import language_id, markov_lm, packing, topk_search, toxicity
+from fieldbook.operators.materialize import Workspace
 
 SCHEMA = "doc_id bigint, text string, score string"
 
@@ -169,6 +170,23 @@ def test_packed_pieces_restore_every_document(spark):
     assert len(sequences) <= 1.06 * sum(sequences.values()) / 2048 + 1
 
 
+def test_packing_runs_one_python_step_at_a_time(spark, monkeypatch):
+    steps, save = [], Workspace.save
+
+    def count(df):
+        steps.append(df._jdf.queryExecution().analyzed().toString().count("MapInPandas"))
+
+    def counted(self, df, *more):
+        count(df)
+        return save(self, df, *more)
+
+    monkeypatch.setattr(Workspace, "save", counted)
+    packed = packing.packed_pieces(documents(spark, [(1, "a b c"), (2, None), (3, "d " * 3000)]))
+    count(packed)
+    assert steps == [1, 1, 1]
+    assert {p.doc_id for p in packed.collect()} == {1, 2, 3}
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

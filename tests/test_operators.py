@@ -2,6 +2,7 @@ import random
 import statistics
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -131,3 +132,18 @@ def test_workspace_keeps_tables_and_settings(spark):
         work.save(counts, "counts")
     work.close()
     assert work.names == []
+
+
+def test_saving_sends_small_batches_to_python(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [int(batch["text"].str.len().sum())]})
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, work = spark.conf.get(setting), Workspace(spark, "workspace-test")
+    rows = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    found = [r["size"] for r in work.save(rows.mapInPandas(sizes, "size bigint"), "sizes").collect()]
+    assert sum(found) == 30_000_000
+    assert max(found) < 5_000_000
+    assert spark.conf.get(setting) == before
+    work.close()
