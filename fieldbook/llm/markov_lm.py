@@ -242,7 +242,8 @@ def encode_texts(documents: DataFrame, learns: Column, classes: Classes, ends: i
 
 def with_emissions(texts: DataFrame, rare: DataFrame, emissions: DataFrame) -> DataFrame:
     """``texts`` with the emissions of their own words that tasks don't hold: place among the text's rare words, number, probability by state."""
-    found = rare.join(emissions, "number").groupBy("row").agg(F.collect_list(F.struct("at", "number", "emit")).alias("own"))
+    # Dealing out plain rows is cheaper than dealing out lists of one or two, which a grouping alone would do.
+    found = rare.join(emissions, "number").repartition("row").groupBy("row").agg(F.collect_list(F.struct("at", "number", "emit")).alias("own"))
     return texts.join(found, "row", "left").select(
         *texts.columns, F.col("own.at").alias("own_at"), F.col("own.number").alias("own_number"), F.flatten("own.emit").alias("own_emit"))
 
