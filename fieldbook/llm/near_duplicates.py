@@ -30,6 +30,7 @@ extra columns are ignored.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +44,7 @@ from fieldbook.operators.materialize import Workspace
 WIDTH = 5
 BANDS, ROWS = 32, 6
 SLOTS = BANDS * ROWS
+CELLS = 1 << 19  # of the table by which shingles are ordered
 _WORD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32 for c in range(256))
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -189,25 +191,55 @@ def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataF
     return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInPandas(tested, "a bigint, b bigint")
 
 
-def _elements(batches: Iterator[pd.DataFrame], most: int = 200_000) -> Iterator[pd.DataFrame]:
-    """One row for each shingle of a document; its second, third, ... occurrences are elements of their own."""
+def _elements(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A document's shingles and their cells in the table of counts; second, third, ... occurrences are elements of their own."""
+    items = np.frombuffer(data, dtype=np.uint32).astype(np.int64)
+    found = items + (np.arange(len(items)) - np.searchsorted(items, items) << 32)
+    return found, (_mix(found.view(np.uint64)) % np.uint64(CELLS)).astype(np.int64)
+
+
+def shingle_counts(documents: DataFrame, work: Workspace) -> np.ndarray:
+    """How often the shingles of each of ``CELLS`` cells occur; tasks add up before the shuffle."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(CELLS, dtype=np.int64)
+        for batch in batches:
+            for data in batch["shingles"]:
+                np.add.at(total, _elements(data)[1], 1)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": used, "n": total[used]})
+
+    sums = documents.select("shingles").mapInPandas(counted, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    found, counts = work.save(sums, "counts").toPandas(), np.zeros(CELLS, dtype=np.int64)  # CELLS rows at most
+    counts[found["cell"]] = found["n"]
+    return counts
+
+
+def early_shingles(documents: DataFrame, counts: np.ndarray, similarity: float, most: int = 200_000) -> DataFrame:
+    """The shingles, rarest first, of which a similar document must hold one: doc, class, size, element and its place ``at``."""
+    shared = documents.sparkSession.sparkContext.broadcast(counts)
+
     def finished(rows: list) -> pd.DataFrame:
-        sizes = [len(r[2]) for r in rows]
-        return pd.DataFrame({"doc": np.repeat([r[0] for r in rows], sizes), "class": np.repeat([r[1] for r in rows], sizes),
-                             "size": np.repeat(sizes, sizes), "element": np.concatenate([r[2] for r in rows])})
+        lengths = [len(r[3]) for r in rows]
+        ahead = {name: np.repeat([r[i] for r in rows], lengths) for i, name in enumerate(("doc", "class", "size"))}
+        return pd.DataFrame(ahead | {"element": np.concatenate([r[3] for r in rows]), "at": np.concatenate([r[4] for r in rows])})
 
-    rows, size = [], 0
-    for batch in batches:
-        for doc, kind, data in zip(batch["doc"], batch["class"], batch["shingles"]):
-            items = np.frombuffer(data, dtype=np.uint32).astype(np.int64)
-            nth = np.arange(len(items)) - np.searchsorted(items, items)
-            rows.append((doc, kind, items + (nth << 32)))
-            size += len(items)
-            if size >= most:
-                yield finished(rows)
-                rows, size = [], 0
-    if rows:
-        yield finished(rows)
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, held = [], 0
+        for batch in batches:
+            for doc, kind, data in zip(batch["doc"], batch["class"], batch["shingles"]):
+                found, cells = _elements(data)
+                n, size = shared.value[cells], len(found)
+                first = np.lexsort((found, n))[:size - math.ceil(size * similarity - 1e-6) + 1]
+                at = np.flatnonzero(n[first] > 1)  # a shingle that no other document holds takes a place but leads to no pair
+                rows.append((doc, kind, size, found[first[at]], at + 1))
+                held += len(at)
+                if held >= most:
+                    yield finished(rows)
+                    rows, held = [], 0
+        if rows:
+            yield finished(rows)
+
+    return documents.select("doc", "class", "shingles").mapInPandas(chosen, "doc bigint, class bigint, size bigint, element bigint, at bigint")
 
 
 def pairs_by_rare_shingles(documents: DataFrame, work: Workspace, similarity: float) -> DataFrame:
@@ -215,27 +247,28 @@ def pairs_by_rare_shingles(documents: DataFrame, work: Workspace, similarity: fl
 
     With every document's shingles in one order, rarest first, take the first one
     that two documents share.  What follows it in the shorter rest bounds their
-    overlap, so similar documents share a shingle near both beginnings.  Documents
-    of a class that hold a shingle at the same place count as one until a
-    document of another class fits them.
+    overlap, so similar documents share a shingle near both beginnings.  The bound
+    depends on sizes and places only.  So these are compared first, once for all
+    documents that agree in them, then the classes found there, then documents.
     """
-    elements = work.save(documents.mapInPandas(_elements, "doc bigint, class bigint, size bigint, element bigint"), "elements")
-    common = elements.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
-    listed = elements.join(common, "element").groupBy("doc", "class", "size").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("common"))
-    # Shingles that no other document holds come first; they take places but lead to no pair.
-    own, last = F.col("size") - F.size("common"), F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1
-    early = listed.where(last > own).select("doc", "class", "size", own.alias("own"), F.posexplode(F.slice("common", F.lit(1), (last - own).cast("int"))))
-    early = work.save(early.select("doc", "class", "size", F.col("col.element").alias("element"), (F.col("own") + F.col("pos") + 1).alias("at")), "early")
-
-    places = early.select("element", "class", "size", "at").distinct()
-    keys = ["class", "size", "at"]
-    one, other = (places.select("element", *[F.col(k).alias(f"{k}_{side}") for k in keys]) for side in "ab")
+    early = work.save(early_shingles(documents, shingle_counts(documents, work), similarity), "early")
+    spot, keys = ["element", "size", "at"], ["element", "class", "size", "at"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("element", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "element"])
+
+    spots = early.groupBy(*spot).agg(F.min("class").alias("low"), F.max("class").alias("high"))
     overlap = 1 + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
     enough = overlap + 1e-6 >= (F.col("size_a") + F.col("size_b")) * (similarity / (1 + similarity))
-    fitting = one.join(other, "element").where((F.col("class_a") < F.col("class_b")) & enough)
-    for side in "ab":
-        members = early.select("element", F.col("doc").alias(side), *[F.col(k).alias(f"{k}_{side}") for k in keys])
-        fitting = fitting.join(members, ["element", *[f"{k}_{side}" for k in keys]])
+    # Each pair of classes is wanted once, the smaller one as a.
+    fitting = side(spots, "a").join(side(spots, "b"), "element").where(enough & (F.col("low_a") < F.col("high_b"))).drop("low_a", "high_a", "low_b", "high_b")
+    places = early.select(*keys).distinct()
+    for name in "ab":
+        fitting = fitting.join(side(places, name), ["element", f"size_{name}", f"at_{name}"])
+    fitting = fitting.where("class_a < class_b")
+    for name in "ab":
+        members = side(early.select(*keys, "doc"), name).withColumnRenamed(f"doc_{name}", name)
+        fitting = fitting.join(members, ["element", *[f"{k}_{name}" for k in keys[1:]]])
     return fitting.select("a", "b").distinct()
 
 

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from fieldbook.llm import near_duplicates as nd
+from fieldbook.operators.materialize import Workspace
 
 SCHEMA = "doc_id bigint, text string, class string"
 
@@ -88,6 +89,19 @@ def test_a_large_group_of_loosely_related_copies_equals_brute_force(spark, few):
     assert {r.doc_id: r.class_id for r in got.collect()} == brute_force(rows)
 
 
+def test_texts_that_share_a_long_passage_are_compared_by_few_shingles(spark):
+    """Every text is a class of its own here; only three of them have a near duplicate."""
+    passage, texts = made_up(50, 100), {}
+    for number in range(60):
+        texts[number] = passage + made_up(100 + number, 50)
+    texts |= {100 + n: texts[n][:-1] + ["changed"] for n in range(3)}
+    rows = [(n, n, np.sort(nd.Shingler().shingles([w.encode() for w in words]).astype(np.uint32)).tobytes()) for n, words in texts.items()]
+    work = Workspace(spark, "pairs-test")
+    pairs = nd.pairs_by_rare_shingles(spark.createDataFrame(rows, "doc bigint, class bigint, shingles binary"), work, 0.8)
+    assert sorted(map(tuple, pairs.collect())) == [(n, 100 + n) for n in range(3)]
+    assert sum(work.read(name).count() for name in work.names) < sum(map(len, texts.values())) / 2
+
+
 @pytest.fixture(scope="module")
 def odd_rows(spark):
     long = " ".join(made_up(9, 30_000))
