@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
-# A word of Latin letters, and the marks that may follow it; the tokenizer always separates the two.
-_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+# ASCII marks that may follow a word's letters; the tokenizer always separates the two.
+_MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and b != ord("'"))
 
 
 def byte_characters() -> list[str]:
@@ -41,6 +40,7 @@ class WordTokenizer(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.spell = self.tokenizer.model.tokenize
         self.table = dict(enumerate(byte_characters()))
+        self.packed = [n.to_bytes(4, "little") for n in range(max(self.tokenizer.get_vocab().values()) + 1)]
         self.most_words = most_words
         self.older: dict[bytes, bytes] = {}
 
@@ -48,20 +48,24 @@ class WordTokenizer(dict):
         if word in self.older:
             self[word] = found = self.older[word]
             return found
-        text = word.decode()
-        parts = _WORD.fullmatch(text)
-        if parts and parts[2]:
-            found = self[parts[1].encode()] + self[parts[2].encode()]
-        elif text.isalpha() and max(text) < "ɐ" and "İ" not in text:
-            found = self._ids(text.lower().encode())
+        letters = word.rstrip(_MARKS)
+        if letters.isalpha():  # of ASCII only, which stand for themselves in the vocabulary
+            found = self[letters] + self[word[len(letters):]] if len(letters) < len(word) else self._ids(word.lower().decode())
         else:
-            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            found = self._other(word, letters.decode(), word[len(letters):])
         self[word] = found
         return found
 
-    def _ids(self, letters: bytes) -> bytes:
+    def _other(self, word: bytes, letters: str, marks: bytes) -> bytes:
+        if letters.isalpha() and marks:
+            return self[letters.encode()] + self[marks]
+        if letters.isalpha() and max(letters) < "ɐ" and "İ" not in letters:
+            return self._ids(letters.lower().encode().decode("latin-1").translate(self.table))
+        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _ids(self, characters: str) -> bytes:
         """Ids of letters that need no normalising, straight from the model."""
-        return np.array([t.id for t in self.spell(letters.decode("latin-1").translate(self.table))], dtype="<u4").tobytes()
+        return b"".join([self.packed[t.id] for t in self.spell(characters)])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text, one text at a time."""

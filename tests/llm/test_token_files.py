@@ -1,6 +1,7 @@
 """Token files: exact round trip, random access in place, odd rows."""
 
 import os
+import sys
 import zlib
 
 import numpy as np
@@ -27,12 +28,22 @@ def plain_ids(tokenizer, text):
 
 
 def test_known_words_give_the_tokenizers_ids(tokenizer, tokenizer_file):
-    texts = ["It's a TEST, don't!! x² ½ 12ab", "É Straßé İstanbul ῼ <|endoftext|> <|ENDOFTEXT|>", "a b\x1cc \x85 d", "", "***", "naïve,, naïve"]
+    texts = ["It's a TEST, don't!! x² ½ 12ab", "É Straßé İstanbul ῼ <|endoftext|> <|ENDOFTEXT|>", "a b\x1cc \x85 d", "", "***", "naïve,, naïve", "é_ ½. word_^ o'clock. ß-"]
     words = word_tokenizer(open(tokenizer_file, encoding="utf-8").read())
     for text, ids in zip(texts * 2, words.encode(texts * 2)):
         assert np.frombuffer(ids, "<u4").tolist() == plain_ids(tokenizer, text)[:-1]
 
 
+def test_a_new_word_takes_few_calls(tokenizer, tokenizer_file):
+    words, calls = WordTokenizer(open(tokenizer_file, encoding="utf-8").read()), []
+    text = " ".join(f"{a}{b}new{c}" for a in "bcdfgh" for b in "aeiou" for c in ("", "ing"))
+    sys.setprofile(lambda frame, event, arg: calls.append(event) if event.endswith("call") else None)
+    found = list(words.encode([text]))
+    sys.setprofile(None)
+    assert np.frombuffer(found[0], "<u4").tolist() == plain_ids(tokenizer, text)[:-1]
+    assert len(calls) < 12 * len(text.split())
+
+
 def test_a_process_keeps_the_words_in_use_only(tokenizer, tokenizer_file):
     words = WordTokenizer(open(tokenizer_file, encoding="utf-8").read(), most_words=100)
     texts = [f"usual word{i} other{i}" for i in range(200)]
