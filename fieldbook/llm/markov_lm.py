@@ -11,10 +11,10 @@ its words in proportion to their counts.
    words; the others are joined with the vocabulary.  No frequent word takes part
    in that join.
 3. Each Baum-Welch pass runs over all training texts, as sequences of at most
-   ``stretch`` tokens.  Tasks return expected counts by word and state, which a
-   shuffle sums.  Probabilities of the words that tasks don't hold stay in a
-   table, which is joined with the texts for the next pass.  States start from
-   clusters of a bounded sample of texts.
+   ``stretch`` tokens.  Tasks return expected counts by word and state, many
+   words to a row, which are summed after a shuffle.  Probabilities of the words
+   that tasks don't hold stay in a table, which is joined with the texts for the
+   next pass.  States start from clusters of a bounded sample of texts.
 4. The scaled forward recursion gives the exact likelihood of each whole text.
 
 Tokens are words between ASCII white space, A-Z in lower case, and one end token
@@ -30,13 +30,14 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +50,8 @@ END = b""  # no word is empty
 RARE = 1 << 20  # added to the class of each word that tasks don't hold
 
 
-def tokens(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").lower().split()
+def tokens(text: bytes | None) -> list[bytes]:
+    return (text or b"").lower().split()
 
 
 @dataclass
@@ -111,21 +112,23 @@ def expected_counts(codes: list[np.ndarray], model: HiddenMarkov) -> tuple[np.nd
     codes = sorted(codes, key=len, reverse=True)
     at, alive = _time_major(np.array([len(c) for c in codes]))
     flat = np.concatenate(codes)[at]
-    seen, ends = model.emit[flat], np.cumsum(alive)
+    seen, ends, states = model.emit[flat], np.cumsum(alive), len(model.start)
     begins = ends - alive
     forward, scale = np.empty_like(seen), np.empty(len(seen))
     for t, (a, b) in enumerate(zip(begins, ends)):
         now = seen[a:b] * (forward[begins[t - 1]:begins[t - 1] + b - a] @ model.move if t else model.start)
-        scale[a:b] = now.sum(axis=1)
-        forward[a:b] = now / scale[a:b, None]
+        scale[a:b] = now @ np.ones(states)
+        np.divide(now, scale[a:b, None], out=forward[a:b])
     backward, moves = np.ones_like(seen), np.zeros_like(model.move)
+    seen /= scale[:, None]
     for t in range(len(alive) - 1, 0, -1):
         a, b, before = begins[t], ends[t], begins[t - 1]
-        later = seen[a:b] * backward[a:b] / scale[a:b, None]
+        later = seen[a:b] * backward[a:b]
         moves += forward[before:before + b - a].T @ later
-        backward[before:before + b - a] = later @ model.move.T
+        np.matmul(later, model.move.T, out=backward[before:before + b - a])
     share = forward * backward
-    emitted = np.stack([np.bincount(flat, share[:, k], len(model.emit)) for k in range(share.shape[1])], axis=1)
+    cells = flat[:, None] * np.int64(states) + np.arange(states)
+    emitted = np.bincount(cells.ravel(), share.ravel(), model.emit.size).reshape(-1, states)
     return share[:alive[0]].sum(axis=0), moves * model.move, emitted
 
 
@@ -198,7 +201,7 @@ def count_words(documents: DataFrame, most_words: int = 500_000) -> DataFrame:
             seen[END] += len(batch)
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
-    return documents.select("text").mapInPandas(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return documents.select(F.col("text").cast("binary")).mapInPandas(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def frequent_words(vocabulary: DataFrame, most: int = 100_000, least: int = 5) -> Classes:
@@ -218,62 +221,97 @@ def encode_texts(documents: DataFrame, learns: Column, classes: Classes, ends: i
     """Texts as class numbers, with what the counts of frequent words add and the list of rare words."""
     shared = documents.sparkSession.sparkContext.broadcast((classes, classes.by_number(), np.log10(classes.counts + 1)))
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, by_number, logs = shared.value
-        part, row = TaskContext.get().partitionId() << 33, 0
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            out = []
-            for doc, text, learn in zip(batch["doc_id"], batch["text"], batch["learns"]):
-                words = tokens(text)
-                number = np.fromiter(map(classes.frequent.get, words, repeat(-1)), np.int64, len(words))
-                code = np.full(len(words) + 1, classes.total - 1, dtype=np.int32)
-                known = number >= 0
-                code[:-1][known] = by_number[number[known]]
-                rare = [words[i] for i in np.flatnonzero(~known)]
-                code[:-1][~known] = [RARE + classes.own + zlib.crc32(w[-3:]) % classes.shared for w in rare]
-                out.append((part + row, doc, learn, len(words) + 1, int(known.sum()) + (ends > 0),
-                            float(logs[number[known]].sum() + np.log10(ends + 1)), code.tobytes(), rare))
-                row += 1
-            yield pd.DataFrame(out, columns=["row", "doc_id", "learns", "n_tokens", "known", "log_counts", "codes", "rare"])
-
-    return documents.select("doc_id", "text", learns.alias("learns")).mapInPandas(
+            texts = [tokens(text) for text in batch.column("text").to_pylist()]
+            sizes = np.array([len(words) for words in texts], dtype=np.int64)
+            words, of = list(chain.from_iterable(texts)), np.repeat(np.arange(len(texts)), sizes)
+            number = np.fromiter(map(classes.frequent.get, words, repeat(-1)), np.int64, len(words))
+            known = number >= 0
+            rare = list(compress(words, (~known).tolist()))
+            code = np.empty(len(words), dtype=np.int32)
+            code[known] = by_number[number[known]]
+            code[~known] = RARE + classes.own + np.fromiter((zlib.crc32(w[-3:]) for w in rare), np.int64, len(rare)) % classes.shared
+            code = np.insert(code, np.cumsum(sizes), classes.total - 1)
+            found = np.bincount(of[known], minlength=len(texts))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.arange(row, row + len(texts))), batch.column("doc_id"), batch.column("learns"), pa.array(sizes + 1), pa.array(found + (ends > 0)),
+                pa.array(np.bincount(of[known], logs[number[known]], len(texts)) + np.log10(ends + 1)),
+                pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(_offsets(4 * (sizes + 1))), pa.py_buffer(code)]),
+                pa.ListArray.from_arrays(pa.array(_offsets(sizes - found)), pa.array(rare, pa.binary()))],
+                ["row", "doc_id", "learns", "n_tokens", "known", "log_counts", "codes", "rare"])
+            row += len(texts)
+
+    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), learns.alias("learns")).mapInArrow(
         encoded, "row bigint, doc_id bigint, learns boolean, n_tokens bigint, known bigint, log_counts double, codes binary, rare array<binary>")
 
 
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+
+
+def _emission(states: int) -> np.dtype:
+    return np.dtype([("number", "<i8"), ("by_state", "<f4", (states,))])
+
+
+def packed_emissions(words: DataFrame, states: int, by_state: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
+    """number, and as bytes number and the probabilities that ``by_state`` gives for the word."""
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            emissions = np.empty(len(batch), dtype=_emission(states))
+            emissions["number"], emissions["by_state"] = batch["number"], by_state(batch)
+            yield pd.DataFrame({"number": batch["number"], "emit": [e.tobytes() for e in emissions]})
+
+    return words.mapInPandas(packed, "number bigint, emit binary")
+
+
 def with_emissions(texts: DataFrame, rare: DataFrame, emissions: DataFrame) -> DataFrame:
-    """``texts`` with the emissions of their own words that tasks don't hold: place among the text's rare words, number, probability by state."""
+    """``texts`` with the emissions of their own words that tasks don't hold, and their places among the text's rare words."""
     # Dealing out plain rows is cheaper than dealing out lists of one or two, which a grouping alone would do.
-    found = rare.join(emissions, "number").repartition("row").groupBy("row").agg(F.collect_list(F.struct("at", "number", "emit")).alias("own"))
-    return texts.join(found, "row", "left").select(
-        *texts.columns, F.col("own.at").alias("own_at"), F.col("own.number").alias("own_number"), F.flatten("own.emit").alias("own_emit"))
+    found = (rare.join(emissions.hint("shuffle_hash"), "number").select("row", "at", "emit").repartition("row")
+             .groupBy("row").agg(F.collect_list(F.struct("at", "emit")).alias("own")))
+    return texts.join(found, "row", "left").select(*texts.columns, F.col("own.at").alias("own_at"), F.col("own.emit").alias("own_emit"))
 
 
 def with_own_rows(batch: pd.DataFrame, model: HiddenMarkov) -> tuple[list[np.ndarray], HiddenMarkov, np.ndarray]:
     """The batch's texts, the model with a further row for each word that came with them, and these words' numbers."""
-    codes = [np.frombuffer(c, dtype=np.int32) for c in batch["codes"]]
-    ends = np.cumsum([len(c) for c in codes])
-    flat = np.concatenate(codes)
+    ends = np.cumsum(batch["codes"].str.len().to_numpy() // 4)
+    flat = np.frombuffer(b"".join(batch["codes"]), dtype=np.int32)
     places = np.flatnonzero(flat >= RARE)
-    flat %= RARE
+    flat = flat & (RARE - 1)
     first = np.searchsorted(places, np.concatenate([[0], ends[:-1]]))
-    own = [(a + f, n, e) for a, n, e, f in zip(batch["own_at"], batch["own_number"], batch["own_emit"], first) if a is not None]
-    numbers = np.zeros(0, np.int64)
+    own = [(a + f, e) for a, e, f in zip(batch["own_at"], batch["own_emit"], first) if a is not None]
+    emissions = np.frombuffer(b"".join(chain.from_iterable(e for _, e in own)), dtype=_emission(len(model.start)))
+    numbers, one, back = np.unique(emissions["number"], return_index=True, return_inverse=True)
     if own:
-        at, number, emit = map(np.concatenate, zip(*own))
-        numbers, one, back = np.unique(number, return_index=True, return_inverse=True)
-        flat[places[at]] = len(model.emit) + back
-        model = replace(model, emit=np.vstack([model.emit, emit.reshape(-1, len(model.start))[one]]))
-    return np.split(flat, ends[:-1]), model, numbers
+        flat[places[np.concatenate([a for a, _ in own])]] = len(model.emit) + back
+    return np.split(flat, ends[:-1]), replace(model, emit=np.vstack([model.emit, emissions["by_state"][one]])), numbers
 
 
-def baum_welch(texts: DataFrame, model: HiddenMarkov, stretch: int = 256) -> DataFrame:
+def _summed(at: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts by state, added up for each value of ``at``."""
+    keys, back = np.unique(np.concatenate(at), return_inverse=True)
+    rows = np.concatenate(counts)
+    return keys, np.stack([np.bincount(back, rows[:, k], len(keys)) for k in range(rows.shape[1])], axis=1)
+
+
+def baum_welch(texts: DataFrame, model: HiddenMarkov, stretch: int = 256, blocks: int = 256) -> DataFrame:
     """Expected counts by state of one pass over ``texts``.
 
     ``at`` is a class, then the states moved from, then the start; -1 - number for a word that tasks don't hold.
+    Nearly every task has counts for every class, so they are shuffled in ``blocks`` and not one by one.
     """
     states, classes = len(model.start), len(model.emit)
     names = [f"s{k}" for k in range(states)]
 
+    def in_blocks(at: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+        order = np.argsort(at % blocks, kind="stable")
+        used, first = np.unique(at[order] % blocks, return_index=True)
+        return pd.DataFrame({"block": used, "at": [a.tobytes() for a in np.split(at[order], first[1:])][:len(used)],
+                             "counts": [c.tobytes() for c in np.split(counts[order], first[1:])][:len(used)]})
+
     def expected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((classes + states + 1, states))
         for batch in _grouped(batches, 400_000):
@@ -282,14 +320,26 @@ def baum_welch(texts: DataFrame, model: HiddenMarkov, stretch: int = 256) -> Dat
             pieces = [c[i:i + stretch] for c in codes for i in range(0, len(c), stretch)]
             for part in range(0, len(pieces), 800):  # a pass holds five numbers for each token and state
                 start, moves, emitted = expected_counts(pieces[part:part + 800], own)
-                total += np.vstack([emitted[:classes], moves, start])
+                total[:classes] += emitted[:classes]
+                total[classes:] += np.vstack([moves, start])
                 further += emitted[classes:]
-            yield pd.DataFrame({"at": -1 - numbers} | {n: further[:, k] for k, n in enumerate(names)})
+            yield in_blocks(-1 - numbers, further)
         used = np.flatnonzero(total.any(axis=1))
-        yield pd.DataFrame({"at": used} | {n: total[used, k] for k, n in enumerate(names)})
+        yield in_blocks(used, total[used])
 
-    rows = texts.select("codes", "own_at", "own_number", "own_emit").mapInPandas(expected, "at bigint, " + ", ".join(f"{n} double" for n in names))
-    return rows.groupBy("at").agg(*[F.sum(n).alias(n) for n in names])
+    def added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, counts, distinct = [np.zeros(0, np.int64)], [np.zeros((0, states))], 0
+        for batch in batches:
+            at.append(np.frombuffer(b"".join(batch["at"]), dtype=np.int64))
+            counts.append(np.frombuffer(b"".join(batch["counts"])).reshape(-1, states))
+            if sum(map(len, at)) > 2 * distinct + 500_000:
+                at, counts = ([x] for x in _summed(at, counts))
+                distinct = len(at[0])
+        keys, sums = _summed(at, counts)
+        yield pd.DataFrame({"at": keys} | {n: sums[:, k] for k, n in enumerate(names)})
+
+    rows = texts.select("codes", "own_at", "own_emit").mapInPandas(expected, "block int, at binary, counts binary")
+    return rows.repartition("block").mapInPandas(added, "at bigint, " + ", ".join(f"{n} double" for n in names))
 
 
 def score_documents(documents: DataFrame, learns: Column, states: int = 8, passes: int = 3, sample_rows: int = 1000,
@@ -310,7 +360,7 @@ def score_documents(documents: DataFrame, learns: Column, states: int = 8, passe
     ends, train_tokens, train_words = end_row["n"] if end_row else 0, sums[0] or 0, sums[1]
     classes = frequent_words(vocabulary, held_words, least)
     texts = work.save(encode_texts(documents, learns, classes, ends), "texts")
-    rare = work.save(texts.select("row", "learns", F.posexplode("rare").alias("at", "word")).join(vocabulary, "word").drop("word"), "rare")
+    rare = work.save(texts.select("row", "learns", F.posexplode("rare").alias("at", "word")).join(vocabulary.hint("shuffle_hash"), "word").drop("word"), "rare")
 
     shared = documents.sparkSession.sparkContext.broadcast(classes)
 
@@ -336,7 +386,8 @@ def score_documents(documents: DataFrame, learns: Column, states: int = 8, passe
     sample = [np.frombuffer(c, dtype=np.int32) % RARE for c in bounded_sample(learning, "row", sample_rows).toPandas().sort_values("row")["codes"]]
     model = first_model(sample, usual, states)
     own = rare.where(F.col("n") >= least)
-    emissions = vocabulary.where(F.col("n") >= least).select("number", F.array_repeat((F.col("n") / everything).cast("float"), states).alias("emit"))
+    emissions = work.save(packed_emissions(vocabulary.where(F.col("n") >= least).select("number", "n"), states,
+                                           lambda words: np.repeat(words[["n"]].to_numpy() / everything, states, axis=1)), "emissions-0")
     names = [f"s{k}" for k in range(states)]
     for turn in range(passes):
         done = [f"counts-{turn}-{part}" for part in range(parts)]
@@ -352,11 +403,14 @@ def score_documents(documents: DataFrame, learns: Column, states: int = 8, passe
         sizes = total[:classes.total].sum(axis=0) + np.array([x or 0 for x in further.agg(*[F.sum(n) for n in names]).first()])
         smoothing = Smoothing(sizes, rows)
         model = updated(total[-1], total[-states - 1:-1], total[:classes.total], usual, smoothing)
-        n = F.round(sum(F.col(name) for name in names)) + 1  # a word's expected counts add up to its count
-        last = turn == passes - 1
-        emissions = further.select((-1 - F.col("at")).alias("number"), F.array(*[
-            ((F.col(name) + float(one) + 20 * n / float(everything)) / float(whole) / (n if last else 1)).cast("float")
-            for name, one, whole in zip(names, smoothing.one, smoothing.whole)]).alias("emit"))
+
+        def by_state(words: pd.DataFrame, smoothing: Smoothing = smoothing, last: bool = turn == passes - 1) -> np.ndarray:
+            counts = words[names].to_numpy()
+            n = np.round(counts.sum(axis=1)) + 1  # a word's expected counts add up to its count
+            return smoothing.emissions(counts, n / everything) / (n[:, None] if last else 1)
+
+        emissions = work.save(packed_emissions(further.select((-1 - F.col("at")).alias("number"), *names), states, by_state), f"emissions-{turn + 1}")
+        work.drop(f"emissions-{turn}")
     final = replace(model, emit=model.emit / mass[:, None])
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

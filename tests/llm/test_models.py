@@ -79,6 +79,37 @@ def test_training_handles_a_part_of_the_texts_at_a_time(spark, monkeypatch):
     assert parts == pytest.approx(whole, rel=1e-5)
 
 
+def shuffled_rows(frame):
+    """Rows written by the shuffles of a frame that has been collected."""
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind == "ShuffleQueryStageExec":
+            return below(node.plan())
+        metrics, children = node.metrics(), node.children()
+        own = metrics.apply("shuffleRecordsWritten").value() if metrics.contains("shuffleRecordsWritten") else 0
+        return own + sum(below(children.apply(i)) for i in range(children.size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+def test_expected_counts_are_shuffled_many_to_a_row(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    emit = rng.dirichlet(np.ones(3000), 2).T
+    model = markov_lm.HiddenMarkov(np.array([0.4, 0.6]), np.array([[0.9, 0.1], [0.2, 0.8]]), emit)
+    codes = [rng.integers(0, 3000, 200).astype(np.int32) for _ in range(200)]
+    spark.createDataFrame([(c.tobytes(),) for c in codes], "codes binary").repartition(4).write.parquet(str(tmp_path / "texts"))
+    texts = spark.read.parquet(str(tmp_path / "texts")).withColumns(
+        {"own_at": F.lit(None).cast("array<int>"), "own_number": F.lit(None).cast("array<bigint>"), "own_emit": F.lit(None).cast("array<binary>")})
+    counts = markov_lm.baum_welch(texts, model)
+    got = {r["at"]: (r.s0, r.s1) for r in counts.collect()}
+    start, moves, emitted = markov_lm.expected_counts(codes, model)
+    assert emitted.sum() == pytest.approx(200 * 200) and moves.sum() == pytest.approx(200 * 199)
+    assert np.array([got[i] for i in range(3003)]) == pytest.approx(np.vstack([emitted, moves, start]))
+    assert shuffled_rows(counts) < 3000  # a row for each word would make at least 3,003
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the and thing with where every", "de": "der und nicht schön wenn jeder", "es": "el los qué donde señor cada"}
     rng = random.Random(4)
