@@ -126,7 +126,7 @@ def expected_counts(codes: list[np.ndarray], model: HiddenMarkov) -> tuple[np.nd
         later = seen[a:b] * backward[a:b]
         moves += forward[before:before + b - a].T @ later
         np.matmul(later, model.move.T, out=backward[before:before + b - a])
-    share = forward * backward
+    share = np.multiply(forward, backward, out=backward)
     cells = flat[:, None] * np.int64(states) + np.arange(states)
     emitted = np.bincount(cells.ravel(), share.ravel(), model.emit.size).reshape(-1, states)
     return share[:alive[0]].sum(axis=0), moves * model.move, emitted
@@ -302,6 +302,7 @@ def baum_welch(texts: DataFrame, model: HiddenMarkov, stretch: int = 256, blocks
 
     ``at`` is a class, then the states moved from, then the start; -1 - number for a word that tasks don't hold.
     Nearly every task has counts for every class, so they are shuffled in ``blocks`` and not one by one.
+    A task adds up the counts of the other words too, and passes them on whenever they outgrow twice the classes.
     """
     states, classes = len(model.start), len(model.emit)
     names = [f"s{k}" for k in range(states)]
@@ -314,6 +315,7 @@ def baum_welch(texts: DataFrame, model: HiddenMarkov, stretch: int = 256, blocks
 
     def expected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((classes + states + 1, states))
+        words, sums = np.zeros(0, np.int64), np.zeros((0, states))
         for batch in _grouped(batches, 400_000):
             codes, own, numbers = with_own_rows(batch, model)
             further = np.zeros((len(numbers), states))
@@ -323,7 +325,11 @@ def baum_welch(texts: DataFrame, model: HiddenMarkov, stretch: int = 256, blocks
                 total[:classes] += emitted[:classes]
                 total[classes:] += np.vstack([moves, start])
                 further += emitted[classes:]
-            yield in_blocks(-1 - numbers, further)
+            words, sums = _summed([words, numbers], [sums, further])
+            if len(words) > 2 * classes:
+                yield in_blocks(-1 - words, sums)
+                words, sums = words[:0], sums[:0]
+        yield in_blocks(-1 - words, sums)
         used = np.flatnonzero(total.any(axis=1))
         yield in_blocks(used, total[used])
 
@@ -389,11 +395,14 @@ def score_documents(documents: DataFrame, learns: Column, states: int = 8, passe
     emissions = work.save(packed_emissions(vocabulary.where(F.col("n") >= least).select("number", "n"), states,
                                            lambda words: np.repeat(words[["n"]].to_numpy() / everything, states, axis=1)), "emissions-0")
     names = [f"s{k}" for k in range(states)]
+    # Each task of a pass sends counts for most classes, however few texts it has: 40 tokens for each class make up for that.
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, -(-train_tokens // (40 * classes.total * parts)))
     for turn in range(passes):
         done = [f"counts-{turn}-{part}" for part in range(parts)]
         for part, name in enumerate(done):
             mine = F.col("row") % parts == part
-            work.save(baum_welch(with_emissions(learning.where(mine), own.where(mine & F.col("learns")).select("row", "at", "number"), emissions), model), name)
+            found = with_emissions(learning.where(mine), own.where(mine & F.col("learns")).select("row", "at", "number"), emissions)
+            work.save(baum_welch(found.coalesce(tasks), model), name)
         counts = work.save(reduce(DataFrame.unionByName, map(work.read, done)).groupBy("at").agg(*[F.sum(n).alias(n) for n in names]), f"counts-{turn}")
         work.drop(*done, *([f"counts-{turn - 1}"] if turn else []))
         held = counts.where("at >= 0").toPandas()  # one row for each class and state

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.llm import language_id, markov_lm, packing, topk_search, toxicity
-from fieldbook.operators.materialize import Workspace
+from fieldbook.operators.materialize import Workspace, setting
 
 SCHEMA = "doc_id bigint, text string, score string"
 
@@ -85,7 +85,7 @@ def shuffled_rows(frame):
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
             return below(node.executedPlan())
-        if kind == "ShuffleQueryStageExec":
+        if kind in ("ShuffleQueryStageExec", "ResultQueryStageExec"):
             return below(node.plan())
         metrics, children = node.metrics(), node.children()
         own = metrics.apply("shuffleRecordsWritten").value() if metrics.contains("shuffleRecordsWritten") else 0
@@ -110,6 +110,37 @@ def test_expected_counts_are_shuffled_many_to_a_row(spark, tmp_path):
     assert shuffled_rows(counts) < 3000  # a row for each word would make at least 3,003
 
 
+def test_a_task_sends_the_counts_of_a_word_once(spark, tmp_path):
+    # Two tasks with several batches of texts, each text with one word that tasks don't hold.
+    model = markov_lm.HiddenMarkov(np.array([0.4, 0.6]), np.array([[0.9, 0.1], [0.2, 0.8]]), np.array([[0.6, 0.1], [0.3, 0.5], [0.1, 0.4]]))
+    codes = np.tile(np.array([0, 1, 2, 1], dtype=np.int32), 1000)
+    codes[7] += markov_lm.RARE
+    emission = [np.array([(number, (0.2, 0.3))], dtype=markov_lm._emission(2)).tobytes() for number in range(3)]
+    rows = [(codes.tobytes(), [0], [emission[i % 3]]) for i in range(660)]
+    spark.createDataFrame(rows, "codes binary, own_at array<int>, own_emit array<binary>").repartition(2).write.parquet(str(tmp_path / "texts"))
+    counts = markov_lm.baum_welch(spark.read.parquet(str(tmp_path / "texts")), model)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "50"):
+        got = {r["at"]: r.s0 + r.s1 for r in counts.collect()}
+    assert [got[-1 - number] for number in range(3)] == pytest.approx([220] * 3)
+    assert sum(got[c] for c in range(3)) == pytest.approx(660 * 3999)
+    assert shuffled_rows(counts) == 2 * (3 + 6)  # the words, then classes, states and start
+
+
+def test_training_takes_no_more_tasks_than_texts_need(spark, monkeypatch):
+    tasks, one_pass = [], markov_lm.baum_welch
+
+    def watched(texts, model):
+        tasks.append(texts.rdd.getNumPartitions())
+        return one_pass(texts, model)
+
+    monkeypatch.setattr(markov_lm, "baum_welch", watched)
+    rows = [(i, f"some words of text {i % 5}") for i in range(40)]
+    with (setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"), setting(spark, "spark.sql.shuffle.partitions", "16"),
+          setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")):
+        markov_lm.score_documents(documents(spark, rows), F.lit(True), states=2, passes=1, parts=1)
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the and thing with where every", "de": "der und nicht schön wenn jeder", "es": "el los qué donde señor cada"}
     rng = random.Random(4)
