Annual call report: count each number once before it is put on the levels

Symptom: calls_annual_report wrote 186 MB of shuffle for 0.02 GB of input.
Evidence: Every row was first put on three levels and then repeated for each of three distinct counts: 2.9 million shuffled rows (58 MB) from 343,000. The exact median shuffled all its values twice more, once for running counts and once for a join with the rows before each partition.
Fix: Incidents, calls and dispatches are each folded by place first and then dealt out by their number, so the three levels need no further shuffle of rows. Dispatches are stored once, for their count and their median. The median reads the rows before each partition as one more row at its head instead of joining them.
Effect: at 1 GB of input CPU 427 -> 452 s, shuffle 2.05 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.35 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 445 -> 302 MB; at 6 GB of input CPU 2246 -> 1518 s, shuffle 9.87 -> 4.26 GB, spill 3.00 -> 1.45 GB, read 1.47 -> 2.41 GB, longest task 69 -> 36 s, peak JVM execution memory of a task 1208 -> 1476 MB; with hot keys, at 1 GB of input CPU 443 -> 404 s, shuffle 2.02 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.35 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 445 -> 302 MB.

@@ -82,20 +82,20 @@ def grouped_exact_median(df: DataFrame, keys: Sequence[str], value: str,
          - F.col("_pc")).alias("_off"),
         F.sum("_pc").over(by_group).alias("_n"),
     )
-    in_part = Window.partitionBy(*keys, "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select(*keys, "_p", "_v", "_c", F.sum("_c").over(in_part).alias("_run"))
-    joined = local.join(offsets, null_safe_condition(local, offsets, keys + ["_p"]))
-    cols = [local[k].alias(k) for k in keys]
-    end = offsets["_off"] + local["_run"]
-    start = end - local["_c"]
-    n = offsets["_n"]
+    # The rows before a partition stand at its head as one row without a value, so running counts are ranks.
+    in_part = Window.partitionBy(*keys, "_p").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    heads = offsets.select(*keys, "_p", F.lit(None).cast(ranged.schema["_v"].dataType).alias("_v"), F.col("_off").alias("_c"), "_n")
+    ranked = ranged.withColumn("_n", F.lit(None).cast("bigint")).unionByName(heads).select(
+        *keys, "_v", "_c", F.sum("_c").over(in_part).alias("_end"), F.max("_n").over(in_part).alias("_n"))
+    end, n = F.col("_end"), F.col("_n")
+    start = end - F.col("_c")
     low = F.floor((n + 1) / 2)
     high = F.floor(n / 2) + 1
-    hits = joined.select(
-        *cols,
-        n.alias("_n"),
-        F.when((start < low) & (low <= end), local["_v"]).alias("_lo"),
-        F.when((start < high) & (high <= end), local["_v"]).alias("_hi"),
+    hits = ranked.select(
+        *keys,
+        "_n",
+        F.when((start < low) & (low <= end), F.col("_v")).alias("_lo"),
+        F.when((start < high) & (high <= end), F.col("_v")).alias("_hi"),
     ).where(F.col("_lo").isNotNull() | F.col("_hi").isNotNull())
     out = hits.groupBy(*keys).agg(
         F.max("_n").alias("_n"),

@@ -10,6 +10,7 @@ scan of the typed table.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -260,18 +261,24 @@ def calls_annual_report(spark: SparkSession, tables_dir: str, typed_dir: str | N
     Repeated rows are folded before each row is counted on its three levels.  On every level a dispatch
     counts once, with its largest delay.
     """
-    rows = typed_calls(spark, tables_dir, typed_dir).where(F.col("CallDate").isNotNull())
-    where = ["CallYear", "Battalion", "StationArea"]
-    folded = rows.groupBy(F.year("CallDate").alias("CallYear"), *where[1:], "IncidentNumber", "CallNumber", "RowID").agg(F.max("Delay").alias("Delay"))
+    rows = typed_calls(spark, tables_dir, typed_dir).where(F.col("CallDate").isNotNull()).withColumn("CallYear", F.year("CallDate"))
     none = [F.lit(None).cast("string").alias("Battalion"), F.lit(None).cast("int").alias("StationArea")]
     levels = F.array(F.struct(F.lit("station").alias("level"), "Battalion", "StationArea"),
                      F.struct(F.lit("battalion").alias("level"), "Battalion", none[1]), F.struct(F.lit("total").alias("level"), *none))
-    counted = folded.select("CallYear", F.inline(levels), "IncidentNumber", "CallNumber", "RowID", "Delay")
     keys = ["CallYear", "level", "Battalion", "StationArea"]
-    counts = counted.groupBy(*keys).agg(F.count_distinct("IncidentNumber").alias("incidents"), F.count_distinct("CallNumber").alias("calls"),
-                                        F.count_distinct("RowID").alias("dispatches"))
-    settled = counted.groupBy(*keys, "RowID").agg(F.max("Delay").alias("Delay"))
-    medians = grouped_exact_median(settled, keys, "Delay", "median_delay")
+    largest = F.max("Delay").alias("Delay")
+
+    def once_a_group(number: str) -> DataFrame:
+        """One row for each group and value of ``number``; all rows of a value are in one partition before they are put on the levels."""
+        folded = rows.groupBy("CallYear", "Battalion", "StationArea", number).agg(largest).repartition(number)
+        return folded.select("CallYear", F.inline(levels), number, "Delay").groupBy(*keys, number).agg(largest)
+
+    dispatches = materialize(once_a_group("RowID"), "annual_dispatches")
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                   [x.drop("Delay") for x in (dispatches, once_a_group("IncidentNumber"), once_a_group("CallNumber"))])
+    counts = every.groupBy(*keys).agg(F.count("IncidentNumber").alias("incidents"), F.count("CallNumber").alias("calls"),
+                                      F.count("RowID").alias("dispatches"))
+    medians = grouped_exact_median(dispatches, keys, "Delay", "median_delay")
     joined = counts.join(medians, null_safe_condition(counts, medians, keys), "left")
     return joined.select(*[counts[k] for k in keys], "incidents", "calls", "dispatches", "median_delay")
 

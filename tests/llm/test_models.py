@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fieldbook.llm import language_id, markov_lm, packing, topk_search, toxicity
 from fieldbook.operators.materialize import Workspace, setting
 
+from ..helpers import shuffled_rows
+
 SCHEMA = "doc_id bigint, text string, score string"
 
 
@@ -79,21 +81,6 @@ def test_training_handles_a_part_of_the_texts_at_a_time(spark, monkeypatch):
     assert parts == pytest.approx(whole, rel=1e-5)
 
 
-def shuffled_rows(frame):
-    """Rows written by the shuffles of a frame that has been collected."""
-    def below(node):
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            return below(node.executedPlan())
-        if kind in ("ShuffleQueryStageExec", "ResultQueryStageExec"):
-            return below(node.plan())
-        metrics, children = node.metrics(), node.children()
-        own = metrics.apply("shuffleRecordsWritten").value() if metrics.contains("shuffleRecordsWritten") else 0
-        return own + sum(below(children.apply(i)) for i in range(children.size()))
-
-    return below(frame._jdf.queryExecution().executedPlan())
-
-
 def test_expected_counts_are_shuffled_many_to_a_row(spark, tmp_path):
     rng = np.random.default_rng(5)
     emit = rng.dirichlet(np.ones(3000), 2).T
